@@ -8,10 +8,22 @@ wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roverwx.plans import reports
+from roverwx import session
+from roverwx.plans import archive, climate, quality, reports
+from roverwx.plans import consolidate as cons
+from roverwx.plans import optimize as opt
 from roverwx.sources import tables as tb
+from roverwx.sources.sinks import write_clustered, write_csv_export
+from roverwx.streaming import daily
+from roverwx.streaming.ingest import FolderIngest, run_ingest
+from roverwx.streaming.rollup import file_stream
+
+log = logging.getLogger(__name__)
 
 
 def pressure_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +117,326 @@ def sol_profile(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness of four variables for the twenty candidate sols."""
     return reports.sensor_coverage(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder))
+
+
+# ------------------------------------------------------------- stored tables
+
+def _both(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"derived_env": tb.derived_env(spark, folder), "calibrated_env": tb.calibrated_env(spark, folder)}
+
+
+def column_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null count, minimum and maximum of every numeric column of both stored tables."""
+    return quality.column_extremes(_both(spark, folder))
+
+
+def fused_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The derived and calibrated tables merged into one observation table on (clock, sol)."""
+    return quality.fused_observations(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder))
+
+
+def sols_in_one_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Sols present in only one of the two stored tables."""
+    return quality.sols_in_one_table(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder))
+
+
+def season_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct sols of each stored table per season."""
+    return quality.season_row_counts(_both(spark, folder), tb.season_calendar(spark, folder))
+
+
+def rds_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Radiation channels as one row per reading, tagged by orientation."""
+    return quality.rds_long(tb.calibrated_env(spark, folder))
+
+
+def sample_derived_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded uniform sample of 2,000,000 derived rows (all rows when fewer)."""
+    return quality.sample_derived_rows(tb.derived_env(spark, folder))
+
+
+def daily_means_derived(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol mean and count of every derived measurement."""
+    return quality.daily_means_derived(tb.derived_env(spark, folder))
+
+
+def daily_means_calibrated(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol mean air temperature and pooled sky and horizon irradiance."""
+    return quality.daily_means_calibrated(tb.calibrated_env(spark, folder))
+
+
+def coverage_all_sols(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of rows carrying each derived measurement, per sol."""
+    return quality.coverage_by_sol(tb.derived_env(spark, folder))
+
+
+def duplicate_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock ticks repeated within a sol of the derived table, and whether copies agree."""
+    return quality.duplicate_ticks(tb.derived_env(spark, folder))
+
+
+def preview_derived(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 derived rows in sol and clock order."""
+    return quality.preview(tb.derived_env(spark, folder))
+
+
+def profile_derived(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, type and non-null count of every derived column."""
+    return quality.profile_table(tb.derived_env(spark, folder))
+
+
+def profile_calibrated(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, type and non-null count of every calibrated column."""
+    return quality.profile_table(tb.calibrated_env(spark, folder))
+
+
+def distinct_ticks_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct clock ticks per sol of each stored table."""
+    return quality.distinct_ticks_approx(_both(spark, folder))
+
+
+def sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than a minute between consecutive ticks of each derived sol."""
+    return quality.sampling_gaps(tb.derived_env(spark, folder))
+
+
+# ------------------------------------------------------------------ climate
+
+def season_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics of pressure, humidity, surface temperature and wind speed per season."""
+    return climate.season_box_summary(tb.derived_env(spark, folder), tb.season_calendar(spark, folder))
+
+
+def variable_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """100-bin histograms of every derived measurement."""
+    return climate.variable_histograms(tb.derived_env(spark, folder))
+
+
+def seasonal_climate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, min and max of pressure, air temperature, humidity and wind speed per season."""
+    return climate.seasonal_climate_summary(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder),
+                                            tb.season_calendar(spark, folder))
+
+
+def diurnal_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean pressure, surface temperature and wind per season and solar hour."""
+    return climate.diurnal_cycle(tb.derived_env(spark, folder), tb.season_calendar(spark, folder))
+
+
+def year_over_year_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's mean pressure and air temperature, year 1 against year 2."""
+    return climate.year_over_year_seasons(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder),
+                                          tb.season_calendar(spark, folder))
+
+
+def daily_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol min, max and range of air temperature."""
+    return climate.daily_temperature_range(tb.calibrated_env(spark, folder))
+
+
+def daily_pressure_amplitude(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol min, max and amplitude of plausible pressures."""
+    return climate.daily_pressure_amplitude(tb.derived_env(spark, folder))
+
+
+def daily_pressure_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol sketch quartiles of plausible pressures."""
+    return climate.daily_pressure_quantiles_approx(tb.derived_env(spark, folder))
+
+
+def pressure_glitches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol counts of sentinel, zero and missing pressures."""
+    return climate.pressure_glitches(tb.derived_env(spark, folder))
+
+
+def season_temperature_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season sketch 1st, 50th and 99th percentiles of air temperature."""
+    return climate.season_temperature_percentiles_approx(tb.calibrated_env(spark, folder),
+                                                         tb.season_calendar(spark, folder))
+
+
+def radiation_energy_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol mean net longwave and sky irradiance over clock-matched readings."""
+    return climate.radiation_energy_balance(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder))
+
+
+# ------------------------------------------------------------------ archive
+
+def discover_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of product CSVs with sol, level, sensor and version from the names."""
+    return archive.discover_files(tb.product_files(spark, folder))
+
+
+def archive_size_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per level and sensor, in bytes and GiB."""
+    return archive.archive_size_report(tb.product_files(spark, folder))
+
+
+def header_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, extra and reordered header columns of each product file."""
+    return archive.header_conformance(tb.product_files(spark, folder))
+
+
+def clock_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw file counts of missing, unreadable and fractional clocks."""
+    raw = {**tb.raw_products(spark, folder, "DER"), **tb.raw_products(spark, folder, "CAL")}
+    return archive.clock_parse_failures(raw)
+
+
+def solar_time_parse_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per anchor file counts of valid true and mean solar times."""
+    return archive.solar_time_parse_summary([tb.load(spark, folder, "der_ancillary"),
+                                             tb.load(spark, folder, "cal_ats")])
+
+
+def file_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Folders with several versions of one product, and the version consolidation uses."""
+    return archive.file_version_conflicts(tb.product_files(spark, folder))
+
+
+def orphan_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """Companion files without an anchor in their folder and sol."""
+    return archive.orphan_companions(tb.product_files(spark, folder))
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Files delivered more than 30 days after the first file of their folder."""
+    return archive.late_deliveries(tb.product_files(spark, folder))
+
+
+def match_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """The companion file chosen for each anchor and sensor."""
+    return cons.match_companions(tb.product_files(spark, folder))
+
+
+# ----------------------------------------------------- consolidation and storage
+
+def _consolidate(spark: SparkSession, folder: str, level: str):
+    pf = tb.product_files(spark, folder)
+    raw = tb.raw_products(spark, folder, level)
+    result = cons.consolidate_derived(pf, raw) if level == "DER" else cons.consolidate_calibrated(pf, raw)
+    if result.anchors.limit(1).count() == 0:
+        raise ValueError(f"no {level} anchor file found in the archive listing")
+    return result
+
+
+def _materialise_consolidation(spark: SparkSession, folder: str, level: str, name: str):
+    """Runs consolidation, stores rows and rejects, writes the CSV export; returns the paths."""
+    result = _consolidate(spark, folder, level)
+    run = session.work_dir(spark, name)
+    result.rows.write.parquet(f"{run}/rows")
+    result.rejects.write.parquet(f"{run}/rejects")
+    rows = spark.read.parquet(f"{run}/rows")
+    columns = cons.DERIVED_COLUMNS if level == "DER" else cons.CALIBRATED_COLUMNS
+    write_csv_export(rows.select(*columns), f"{run}/export_csv")
+    if level == "CAL":
+        counts = cons.file_counts(tb.product_files(spark, folder)).first()
+        log.info("found %s anchor (ATS) files and %s radiation (RDS) files", counts[0], counts[1])
+    return run, rows, columns
+
+
+def consolidate_derived(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived anchors joined with their PS, RHS, TIRS and WS files on the clock."""
+    _, rows, columns = _materialise_consolidation(spark, folder, "DER", "consolidate_derived")
+    return rows.select(*columns)
+
+
+def derived_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen derived files that consolidation rejects, with the reason."""
+    return _consolidate(spark, folder, "DER").rejects
+
+
+def consolidate_calibrated(spark: SparkSession, folder: str) -> DataFrame:
+    """ATS anchors full-outer-joined with their RDS files on the clock."""
+    _, rows, columns = _materialise_consolidation(spark, folder, "CAL", "consolidate_calibrated")
+    return rows.select(*columns)
+
+
+def calibrated_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen calibrated files that consolidation rejects, with the reason."""
+    return _consolidate(spark, folder, "CAL").rejects
+
+
+def _optimize(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
+    run, rows, _ = _materialise_consolidation(spark, folder, level, name)
+    clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
+    columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
+    write_clustered(clean(rows), f"{run}/table")
+    report = archive.storage_report(spark, {"csv": f"{run}/export_csv", "parquet": f"{run}/table"})
+    for r in report.collect():
+        log.info("%s: %s files, %s bytes (%.6f GiB)", r["format"], r["n_files"], r["bytes"], r["gib"])
+    return spark.read.parquet(f"{run}/table").select(*columns)
+
+
+def optimize_derived(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated derived rows typed and stored as Parquet clustered by sol."""
+    return _optimize(spark, folder, "DER", "optimize_derived")
+
+
+def optimize_calibrated(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated calibrated rows typed and stored as one-schema Parquet."""
+    return _optimize(spark, folder, "CAL", "optimize_calibrated")
+
+
+def _delivery_id(product_files: DataFrame) -> str:
+    """A fingerprint of a delivery's file listing, independent of row order."""
+    row = product_files.agg(F.sum(F.xxhash64("path", "modified_at") % (1 << 40)).alias("h"),
+                            F.count(F.lit(1)).alias("n")).first()
+    return f"{row['n']}-{row['h']}"
+
+
+def _upsert(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
+    result = _consolidate(spark, folder, level)
+    clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
+    columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
+    target_name = "derived_env" if level == "DER" else "calibrated_env"
+    run = session.work_dir(spark, name)
+    table = f"{run}/{target_name}"
+    opt.store_by_sol(tb.load(spark, folder, target_name), table)
+    new_rows = clean(result.rows).select(*columns)
+    opt.upsert_sols(new_rows, table, _delivery_id(tb.product_files(spark, folder)))
+    existing = [c for c in columns if c in spark.read.parquet(table).columns]
+    return spark.read.parquet(table).select(*existing)
+
+
+def upsert_derived_sols(spark: SparkSession, folder: str) -> DataFrame:
+    """A derived delivery merged into a copy of the stored derived table, sol by sol."""
+    return _upsert(spark, folder, "DER", "upsert_derived_sols")
+
+
+def upsert_calibrated_sols(spark: SparkSession, folder: str) -> DataFrame:
+    """A calibrated delivery merged into a copy of the stored calibrated table, sol by sol."""
+    return _upsert(spark, folder, "CAL", "upsert_calibrated_sols")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _ingest(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
+    state = session.work_dir(spark, name)
+    ingest = FolderIngest(spark, tb.raw_products(spark, folder, level), state, level)
+    run_ingest(file_stream(spark, folder, "product_files"), ingest)
+    return ingest.table()
+
+
+def ingest_derived_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The derived table kept current from a stream of arriving product files."""
+    return _ingest(spark, folder, "DER", "ingest_derived_stream")
+
+
+def ingest_calibrated_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The calibrated table kept current from a stream of arriving product files."""
+    return _ingest(spark, folder, "CAL", "ingest_calibrated_stream")
+
+
+def pressure_cycle_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily pressure cycle kept current from a stream of derived rows."""
+    state = session.work_dir(spark, "pressure_cycle_stream")
+    daily.update_pressure_cycle(file_stream(spark, folder, "derived_env"), state)
+    return daily.pressure_cycle_view(spark, state, tb.season_calendar(spark, folder))
+
+
+def coverage_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-sol coverage kept current from a stream of derived rows."""
+    state = session.work_dir(spark, "coverage_stream")
+    daily.update_coverage(file_stream(spark, folder, "derived_env"), state)
+    return daily.coverage_view(spark, state)
