@@ -392,11 +392,10 @@ def _upsert(spark: SparkSession, folder: str, level: str, name: str) -> DataFram
     target_name = "derived_env" if level == "DER" else "calibrated_env"
     run = session.work_dir(spark, name)
     table = f"{run}/{target_name}"
-    opt.store_by_sol(tb.load(spark, folder, target_name), table)
     new_rows = clean(result.rows).select(*columns)
+    opt.store_by_sol(opt.conform(tb.load(spark, folder, target_name), new_rows.schema), table)
     opt.upsert_sols(new_rows, table, _delivery_id(tb.product_files(spark, folder)))
-    existing = [c for c in columns if c in spark.read.parquet(table).columns]
-    return spark.read.parquet(table).select(*existing)
+    return spark.read.parquet(table).select(*columns)
 
 
 def upsert_derived_sols(spark: SparkSession, folder: str) -> DataFrame:

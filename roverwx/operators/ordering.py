@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roverwx.session import require_checkpoint_dir
+
 
 def with_positions(df: DataFrame, order_by: list[Column], name: str = "pos") -> DataFrame:
     """Adds a 1-based position in ``order_by`` order; ties are numbered in any order.
@@ -24,6 +26,7 @@ def with_positions(df: DataFrame, order_by: list[Column], name: str = "pos") ->
     per-partition counts and the numbered rows come from the same layout, even
     if an executor is lost between the two passes.
     """
+    require_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order_by)
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))

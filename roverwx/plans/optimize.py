@@ -5,8 +5,8 @@
 read as a small integer (-1 when unknown), measurements narrowed to single
 precision.  The clock stays double, because single precision would merge
 neighbouring ticks.  ``upsert_sols`` merges a new delivery into a stored
-table by replacing whole sols with dynamic partition overwrite, which is in
-place and gives the same table when rerun.
+table by rewriting only the partitions of the delivered sols with dynamic
+partition overwrite, which is in place and gives the same table when rerun.
 """
 
 from __future__ import annotations
@@ -84,31 +84,70 @@ def narrow_integers(df: DataFrame, columns: list[str] | None = None, fixed: dict
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df`` with exactly the fields of ``schema``: cast by name, typed nulls for absent ones."""
+    present = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
 PART = "_part"
+LAYOUT = "_layout"
+# Rows aimed at per stored partition when choosing how many sols share one.
+ROWS_PER_PARTITION = 4_000_000
+MAX_SOLS_PER_PARTITION = 1024
 
 
-def _partition_key(delivery: str | None):
+def _partition_key(sols_per_partition: int, delivery: str | None):
     sol = F.col("sol").cast("int")
     unknown = F.lit("unknown") if delivery is None else F.lit(f"unknown-{delivery}")
-    return F.when(sol == -1, unknown).otherwise(sol.cast("string"))
+    group = F.concat(F.lit("g"), F.floor(sol / F.lit(sols_per_partition)).cast("string"))
+    return F.when(sol == -1, unknown).otherwise(group)
 
 
-def store_by_sol(df: DataFrame, path: str) -> str:
-    """Stores a table with one partition per sol, ready for sol-level merges."""
-    return write_clustered(df.withColumn(PART, _partition_key(None)), path, partition_by=[PART])
+def sols_per_partition(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """How many consecutive sols share a stored partition so partitions hold about
+    ``rows_per_partition`` rows: one sol each at archive scale, many in small tables."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("sol").alias("s")).first()
+    per_sol = row["n"] / max(row["s"], 1)
+    return int(min(MAX_SOLS_PER_PARTITION, max(1, rows_per_partition // max(per_sol, 1))))
 
 
-def upsert_sols(new_rows: DataFrame, path: str, delivery: str) -> str:
-    """Replaces every sol of ``new_rows`` in the table at ``path`` and adds the rest.
+def store_by_sol(df: DataFrame, path: str, group: int | None = None) -> str:
+    """Stores a table partitioned by sol groups, ready for sol-level merges.
 
-    Only the partitions of sols present in the delivery are rewritten (dynamic
-    partition overwrite), so untouched sols are not read or written, and a
-    rerun rewrites the same partitions with the same rows.  Rows with an
-    unknown sol (-1) never replace stored ones: they go to a partition named
-    after the delivery, which a rerun of the same delivery overwrites.
+    The group size is recorded under ``_layout`` (ignored by table readers) so
+    later merges use the same partitioning.
     """
-    return write_clustered(new_rows.withColumn(PART, _partition_key(delivery)), path, partition_by=[PART])
+    spark = df.sparkSession
+    group = group or sols_per_partition(df)
+    spark.createDataFrame([(group,)], "sols_per_partition int").write.mode("overwrite").parquet(
+        f"{path.rstrip('/')}/{LAYOUT}")
+    return write_clustered(df.withColumn(PART, _partition_key(group, None)), path, partition_by=[PART])
 
 
-def read_by_sol(spark, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def upsert_sols(new_rows: DataFrame, path: str, delivery: str) -> str:
+    """Replaces every sol of ``new_rows`` in the table at ``path`` and adds the rest.
+
+    Only the partitions holding a delivered sol are rewritten (dynamic
+    partition overwrite): their surviving rows are the stored rows of other
+    sols, read from just those partitions, plus the new rows.  When each sol
+    has its own partition nothing old is read.  A rerun rewrites the same
+    partitions with the same rows.  Rows with an unknown sol (-1) never
+    replace stored ones: they go to a partition named after the delivery,
+    which a rerun of the same delivery overwrites.
+    """
+    spark = new_rows.sparkSession
+    group = spark.read.parquet(f"{path.rstrip('/')}/{LAYOUT}").first()["sols_per_partition"]
+    new = new_rows.withColumn(PART, _partition_key(group, delivery))
+    if group == 1:
+        return write_clustered(new, path, partition_by=[PART])
+    new = new.persist()
+    try:
+        parts = [r[0] for r in new.select(PART).distinct().collect()]
+        new_sols = new.select(F.col("sol").cast("int").alias("_sol")).distinct()
+        old = spark.read.parquet(path).where(F.col(PART).isin(parts))
+        old = old.join(F.broadcast(new_sols), F.col("sol").cast("int") == F.col("_sol"), "left_anti")
+        return write_clustered(old.select(*new.columns).unionByName(new), path, partition_by=[PART])
+    finally:
+        new.unpersist()

@@ -3,13 +3,15 @@
 Jobs that cut lineage or keep streaming state write under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder must be on shared
 storage so it survives the loss of an executor.  ``work_dir`` never invents a
-machine-local folder: when the setting is missing it raises, and only
-``ensure_checkpoint_dir`` (used by tests and local runs) fills it in.
+machine-local folder on a cluster: when the setting is missing it raises,
+except in local mode, where everything runs on one machine anyway and a
+scratch folder is used.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,10 +68,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; in local mode (one machine) a scratch folder if unset."""
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if is_local(spark):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="roverwx-"))
+    raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that materialise data need a shared folder")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; jobs that materialise data need a shared folder")
+    root = require_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/roverwx/{name}/{uuid.uuid4().hex}"
