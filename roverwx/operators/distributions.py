@@ -59,17 +59,29 @@ def quantiles(df: DataFrame, keys: list[str], value: str,
 def quantiles_approx(df: DataFrame, keys: list[str], value: str,
                      probs: tuple[float, ...] = (0.25, 0.5, 0.75),
                      names: tuple[str, ...] = ("q1", "median", "q3"),
-                     accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles with a bounded-memory sketch; ``n`` is exact.
-
-    Each reported quantile is an observed value whose rank is within
-    ``n / accuracy`` of the exact one.  Groups without values have no row
-    unless ``keys`` is empty, where one row with ``n = 0`` is returned.
+                     accuracy: int = 10_000, exact_below: int = 10_000,
+                     bounded_groups: bool = True) -> DataFrame:
+    """Quantiles per group from a bounded-memory sketch; ``n`` is exact.
+
+    A sketch answer is an observed value whose rank is within ``n / accuracy``
+    of the exact rank, which is tight for large groups; a group of at most
+    ``exact_below`` values gets the exact interpolated quantile instead, whose
+    memory is small by construction.  Group sizes are counted first (one row
+    per group, broadcast when ``bounded_groups``), so a large group never
+    feeds the exact aggregate.  With no ``keys`` one row is always returned,
+    with ``n = 0`` and null quantiles when there are no values.
     """
     v = F.col(value)
-    agg = df.where(v.isNotNull()).groupBy(*keys).agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, list(probs), accuracy).alias("_q"))
+    vals = df.where(v.isNotNull())
+    group = keys or ["_all"]
+    if not keys:
+        vals = vals.withColumn("_all", F.lit(0))
+    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    sized = vals.join(_maybe_broadcast(sizes, bounded_groups), group)
+    small = F.col("_n") <= exact_below
+    q = F.coalesce(F.percentile(F.when(small, v), list(probs)),
+                   F.percentile_approx(F.when(~small, v), list(probs), accuracy))
+    agg = sized.groupBy(*keys).agg(F.count(v).alias("n"), q.alias("_q"))
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 

@@ -134,22 +134,22 @@ def temperature_profile_density(calibrated: DataFrame, sols: tuple[int, int] = D
 
 def temperature_profile_quartiles(calibrated: DataFrame,
                                   sols: tuple[int, int] = D.SECOND_WINTER) -> DataFrame:
-    """Exact quartiles; one row with n = 0 and null quartiles when there are no values."""
-    temps = _winter_temps(calibrated, sols)
-    v = F.col("temp_c")
-    return temps.agg(F.count(v).alias("n"),
-                     F.percentile(v, [0.25, 0.5, 0.75]).alias("_q")).select(
-        "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    """Exact quartiles; one row with n = 0 and null quartiles when there are no values.
+
+    Values are first reduced to distinct values with counts (a distributed
+    group-by), so the final percentile holds distinct temperatures, not rows.
+    """
+    wv = dist.weighted_values(_winter_temps(calibrated, sols), [], "temp_c")
+    agg = wv.agg(F.coalesce(F.sum(dist.WEIGHT), F.lit(0)).cast("long").alias("n"),
+                 F.percentile(F.col("temp_c"), [0.25, 0.5, 0.75], F.col(dist.WEIGHT)).alias("_q"))
+    return agg.select("n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 
 def temperature_profile_quartiles_approx(calibrated: DataFrame,
                                          sols: tuple[int, int] = D.SECOND_WINTER,
                                          accuracy: int = 10_000) -> DataFrame:
-    temps = _winter_temps(calibrated, sols)
-    v = F.col("temp_c")
-    return temps.agg(F.count(v).alias("n"),
-                     F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("_q")).select(
-        "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    """Sketch quartiles (exact for small inputs); one row with n = 0 when there are no values."""
+    return dist.quantiles_approx(_winter_temps(calibrated, sols), [], "temp_c", accuracy=accuracy)
 
 
 def temperature_profile_sample(calibrated: DataFrame, sols: tuple[int, int] = D.SECOND_WINTER,
