@@ -17,6 +17,7 @@ from roverwx import session
 from roverwx.plans import archive, climate, quality, reports
 from roverwx.plans import consolidate as cons
 from roverwx.plans import optimize as opt
+from roverwx.sources import archive_csv
 from roverwx.sources import tables as tb
 from roverwx.sources.sinks import write_clustered, write_csv_export
 from roverwx.streaming import daily
@@ -357,6 +358,18 @@ def calibrated_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _consolidate(spark, folder, "CAL").rejects
 
 
+def consolidate_archive(spark: SparkSession, root: str, level: str) -> cons.Consolidation:
+    """Consolidation straight from a tree of product CSV files under ``root``.
+
+    The tree is listed and read under each file's own header (see
+    ``roverwx.sources.archive_csv``); ``level`` is ``DER`` or ``CAL``.
+    """
+    listing, raw = archive_csv.read_archive(spark, root, level)
+    if level == "DER":
+        return cons.consolidate_derived(listing, raw)
+    return cons.consolidate_calibrated(listing, raw)
+
+
 def _optimize(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
     run, rows, _ = _materialise_consolidation(spark, folder, level, name)
     clean = opt.clean_derived if level == "DER" else opt.clean_calibrated

@@ -27,21 +27,6 @@ def discover_files(product_files: DataFrame) -> DataFrame:
                          F.col("modified_at").cast("timestamp_ntz").alias("modified_at"))
 
 
-def list_archive(spark, root: str, pattern: str = "*") -> DataFrame:
-    """File listing of a real archive tree: ``(path, dir, file_name, bytes, modified_at)``.
-
-    Uses the binary-file source for the listing only: selecting path, length
-    and modification time prunes the content column, so no file is read.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(root)
-             .select("path", "length", "modificationTime"))
-    return files.select(
-        "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"),
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-        F.col("length").alias("bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
-
-
 def archive_size_report(product_files: DataFrame) -> DataFrame:
     """Files and bytes per (level, sensor), and one 'other' row for everything else."""
     cols = manifest_columns(F.col("file_name"))
