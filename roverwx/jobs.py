@@ -110,6 +110,11 @@ def wind_rose_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return reports.wind_rose_by_season(tb.derived_env(spark, folder), tb.season_calendar(spark, folder))
 
 
+def wind_gusts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sol's strongest wind reading with its direction sector."""
+    return reports.wind_gusts(tb.derived_env(spark, folder))
+
+
 def sol_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sol 75's temperature, humidity, wind and downward irradiance in clock order."""
     return reports.sol_profile(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder))
@@ -171,6 +176,11 @@ def coverage_all_sols(spark: SparkSession, folder: str) -> DataFrame:
     return quality.coverage_by_sol(tb.derived_env(spark, folder))
 
 
+def sensor_dropouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol and companion sensor, anchor ticks lacking the sensor's readings."""
+    return quality.sensor_dropouts(tb.derived_env(spark, folder))
+
+
 def duplicate_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Clock ticks repeated within a sol of the derived table, and whether copies agree."""
     return quality.duplicate_ticks(tb.derived_env(spark, folder))

@@ -60,6 +60,40 @@ def coverage_by_sol(df: DataFrame, columns: list[str] = D.DERIVED_MEASUREMENTS)
                        (F.lit(100.0) * F.col("n_present") / F.col("n_rows")).alias("pct"))
 
 
+# Measurement columns each companion sensor fills in the derived table.
+COMPANION_COLUMNS = {
+    "PS": ["PRESSURE"],
+    "RHS": ["LOCAL_RELATIVE_HUMIDITY", "HUMIDITY_LOCAL_TEMP"],
+    "TIRS": D.TIRS_MEASUREMENTS,
+    "WS": ["HORIZONTAL_WIND_SPEED", "WIND_DIRECTION"],
+}
+
+
+def sensor_dropouts(derived: DataFrame, sensors: dict[str, list[str]] = COMPANION_COLUMNS) -> DataFrame:
+    """``(sol, sensor, n_ticks, n_missing, pct_missing, status)`` per sol and companion sensor.
+
+    A tick misses a sensor when none of the sensor's columns holds a reading
+    (NaN counts as missing).  ``status`` is ``absent`` when every tick of the
+    sol misses it (no usable file was delivered, or the sensor was off all
+    sol), ``partial`` when only some do (gaps inside a delivered file) and
+    ``complete`` otherwise.  One aggregate per sol, so a sol holding a large
+    share of the rows is reduced by map-side partial aggregation.
+    """
+    missing = {}
+    for sensor, cols in sensors.items():
+        none = F.lit(True)
+        for c in cols:
+            none = none & as_double(c).isNull()
+        missing[sensor] = none
+    counts = derived.groupBy(F.col("sol").cast("int").alias("sol")).agg(
+        F.count(F.lit(1)).alias("n_ticks"), *[F.count_if(m).alias(s) for s, m in missing.items()])
+    long = counts.unpivot(["sol", "n_ticks"], list(sensors), "sensor", "n_missing")
+    n, m = F.col("n_ticks"), F.col("n_missing")
+    status = F.when(m == n, F.lit("absent")).when(m > 0, F.lit("partial")).otherwise(F.lit("complete"))
+    return long.select("sol", "sensor", "n_ticks", m.cast("long").alias("n_missing"),
+                       (F.lit(100.0) * m / n).alias("pct_missing"), status.alias("status"))
+
+
 def duplicate_ticks(df: DataFrame) -> DataFrame:
     """Clock ticks repeated within a sol: copies counted, distinct whole rows counted.
 

@@ -240,6 +240,28 @@ def wind_rose_by_season(derived: DataFrame, calendar: DataFrame, sectors: int =
     return dist.wind_rose(labelled, ["season"], "speed", "direction", sectors, classes)
 
 
+def wind_gusts(derived: DataFrame, sectors: int = D.WIND_SECTORS) -> DataFrame:
+    """``(sol, n_readings, max_speed, direction, sector, SCLK)``: each sol's strongest wind.
+
+    Readings need both speed and direction.  Among readings at the top speed
+    the earliest clock wins, then the smallest direction; a missing clock
+    comes last.  The sector uses the wind rose's rule.  One aggregate per
+    sol (a minimum over a struct key), partially aggregated before the shuffle.
+    """
+    w = wind_readings(derived, ["sol", "SCLK"]).where(F.col("speed").isNotNull() & F.col("direction").isNotNull())
+    clock = F.col("SCLK").cast("double")
+    key = F.struct((-F.col("speed")).alias("_neg_speed"),
+                   F.coalesce(clock, F.lit(float("inf"))).alias("_clock_key"),
+                   F.col("direction").alias("direction"), clock.alias("SCLK"), F.col("speed").alias("speed"))
+    best = w.groupBy(F.col("sol").cast("int").alias("sol")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.min(key).alias("_g"))
+    width = 360.0 / sectors
+    sector = F.pmod(F.floor((F.col("_g.direction") + width / 2) / width), F.lit(sectors)).cast("int")
+    return best.select("sol", "n_readings", F.col("_g.speed").alias("max_speed"),
+                       F.col("_g.direction").alias("direction"), sector.alias("sector"),
+                       F.col("_g.SCLK").alias("SCLK"))
+
+
 # ----------------------------------------------------------------- one sol
 
 PROFILE_SCHEMA = T.StructType([

@@ -40,6 +40,12 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
