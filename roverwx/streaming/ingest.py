@@ -15,27 +15,96 @@ marker exists.  A replayed batch overwrites its own folders, and a batch
 that failed before its marker is ignored until Spark replays it, so a stop
 and restart neither loses nor repeats rows.  Spark's checkpoint records which
 listing files have been consumed.
+
+Raw rows come from a reader given the touched folders' files: either the
+stored raw tables (``stored_rows``), or the archive's CSV files themselves
+(``archive_rows``), which reads only those files, so a batch costs the size
+of its folders rather than the archive.  ``archive_listing_stream`` turns a
+growing archive tree into the listing stream.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roverwx.plans import consolidate as cons
 from roverwx.plans import optimize as opt
+from roverwx.sources import archive_csv
 
 LISTING_COLUMNS = ["file_id", "path", "dir", "file_name", "bytes", "modified_at", "header"]
+# Up to this many touched folders, stored raw rows are read through a pushed-down
+# path-prefix filter (row groups of other folders are skipped); above it a
+# semi-join on the file paths is used.
+PREFIX_FILTER_LIMIT = 256
+
+RawReader = Callable[[DataFrame], dict]
+
+
+def stored_rows(raw: dict[str, DataFrame], prefix_limit: int = PREFIX_FILTER_LIMIT) -> RawReader:
+    """Raw rows of the given files from stored raw tables keyed by sensor."""
+    def read(files: DataFrame) -> dict[str, DataFrame]:
+        paths = files.select("path")
+        dirs = [r[0] for r in files.select("dir").distinct().limit(prefix_limit + 1).collect()]
+        out = {}
+        for sensor, df in raw.items():
+            if len(dirs) <= prefix_limit:
+                near = F.lit(False)
+                for d in dirs:
+                    near = near | F.col("path").startswith(f"{d}/")
+                df = df.where(near)
+            out[sensor] = df.join(paths, "path", "left_semi")
+        return out
+    return read
+
+
+def archive_rows(spark: SparkSession, root: str, level: str) -> RawReader:
+    """Raw rows of the given files read from their CSV files under ``root``."""
+    sensors = [s for s, lv in archive_csv.PRODUCT_LEVEL.items() if lv == level]
+
+    def read(files: DataFrame) -> dict[str, DataFrame]:
+        return {s: archive_csv.read_product_rows(spark, root, files, s) for s in sensors}
+    return read
+
+
+def archive_listing_stream(spark: SparkSession, root: str, name_glob: str = "*.CSV",
+                           max_files: int | None = None) -> DataFrame:
+    """Arriving files of an archive tree as a listing stream (headers filled per batch).
+
+    File content is not read here: only path, size and time are selected.
+    ``file_id`` is a 64-bit hash of the relative path.  Streaming file scans
+    skip zero-length files, so an empty product file never arrives and
+    cannot displace an older version of the same product.
+    """
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length long, content binary")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(root)
+    rel = archive_csv.relative_path(F.col("path"), root)
+    return files.select(
+        F.xxhash64(rel).alias("file_id"), rel.alias("path"),
+        F.regexp_extract(rel, r"^(.*)/[^/]*$", 1).alias("dir"), F.regexp_extract(rel, r"[^/]*$", 0).alias("file_name"),
+        F.col("length").alias("bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.lit(None).cast("string").alias("header"))
 
 
 class FolderIngest:
     """Folder-level recomputation for one processing level (``DER`` or ``CAL``)."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], state_dir: str, level: str):
+    def __init__(self, spark: SparkSession, raw: Union[dict, RawReader], state_dir: str, level: str,
+                 archive_root: str | None = None):
+        """``raw``: stored raw tables by sensor, or a reader of the touched files' rows.
+
+        With ``archive_root`` the listing rows carry no header yet; each
+        batch reads the first line of its own files before recording them.
+        """
         self.spark = spark
-        self.raw = raw
+        self.read_raw: RawReader = stored_rows(raw) if isinstance(raw, dict) else raw
+        self.archive_root = archive_root
         self.state = state_dir.rstrip("/")
         self.level = level
         self.consolidate: Callable = cons.consolidate_derived if level == "DER" else cons.consolidate_calibrated
@@ -43,15 +112,16 @@ class FolderIngest:
         self.columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*LISTING_COLUMNS).persist()
+        batch = batch.select(*LISTING_COLUMNS)
+        if self.archive_root is not None:
+            batch = archive_csv.add_headers(self.spark, self.archive_root, batch)
+        batch = batch.persist()
         try:
             batch.write.mode("overwrite").parquet(f"{self.state}/arrived/batch_id={batch_id}")
             arrived = self.spark.read.parquet(f"{self.state}/arrived").where(F.col("batch_id") <= batch_id)
             dirs = batch.select("dir").distinct()
             files = arrived.join(dirs, "dir", "left_semi").drop("batch_id")
-            paths = files.select("path")
-            raw = {s: df.join(paths, "path", "left_semi") for s, df in self.raw.items()}
-            result = self.consolidate(files, raw)
+            result = self.consolidate(files, self.read_raw(files))
             rows = self.clean(result.rows, keep=["dir"])
             rows.write.mode("overwrite").parquet(f"{self.state}/table/batch_id={batch_id}")
             rejects = result.rejects.join(files.select("path", "dir"), "path")

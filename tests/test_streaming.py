@@ -73,3 +73,30 @@ def test_streaming_daily_aggregates_match_batch(spark, scratch):
     cov = {(r.sol, r.column_name): (r.n_rows, r.n_present) for r in
            daily.coverage_view(spark, cov_state, columns=["PRESSURE", "LOCAL_RELATIVE_HUMIDITY"]).collect()}
     assert cov[(1, "PRESSURE")] == (3, 2) and cov[(3, "LOCAL_RELATIVE_HUMIDITY")] == (2, 1)
+
+
+def test_archive_stream_reads_only_arrived_files(spark, sf0001, scratch):
+    from tests.test_archive_csv import _write_archive_from_tables
+    from roverwx.sources import archive_csv
+    from roverwx.sources.tables import RAW_DERIVED
+    from roverwx.streaming.ingest import archive_listing_stream, archive_rows
+
+    full = f"{scratch}/full"
+    _write_archive_from_tables(sf0001, full, RAW_DERIVED)
+    import os
+    import shutil
+    dirs = sorted({os.path.relpath(os.path.join(d), full) for d, _, files in os.walk(full) if files})
+    root, state = f"{scratch}/landing", f"{scratch}/state"
+    halves = [dirs[: len(dirs) // 2], dirs[len(dirs) // 2:]]
+    for part in halves:
+        for d in part:
+            shutil.copytree(os.path.join(full, d), os.path.join(root, d))
+        ingest = FolderIngest(spark, archive_rows(spark, root, "DER"), state, "DER", archive_root=root)
+        run_ingest(archive_listing_stream(spark, root, max_files=50), ingest)
+    got = FolderIngest(spark, archive_rows(spark, root, "DER"), state, "DER", archive_root=root).table()
+
+    listing = archive_csv.list_archive(spark, full).where(F.col("bytes") > 0)
+    raw = {s: archive_csv.read_product_rows(spark, full, listing, s) for s in RAW_DERIVED}
+    expected = opt.clean_derived(cons.consolidate_derived(listing, raw).rows)
+    assert got.count() > 0
+    assert _bag(got) == _bag(expected.select(*got.columns))
