@@ -19,7 +19,7 @@ from roverwx.plans import consolidate as cons
 from roverwx.plans import optimize as opt
 from roverwx.sources import archive_csv
 from roverwx.sources import tables as tb
-from roverwx.sources.sinks import write_clustered, write_csv_export
+from roverwx.sources.sinks import read_consolidated_csv, write_clustered, write_csv_export
 from roverwx.streaming import daily
 from roverwx.streaming.ingest import FolderIngest, run_ingest
 from roverwx.streaming.rollup import file_stream
@@ -391,6 +391,17 @@ def _optimize(spark: SparkSession, folder: str, level: str, name: str) -> DataFr
     return spark.read.parquet(f"{run}/table").select(*columns)
 
 
+def optimize_consolidated_csv(spark: SparkSession, csv_path: str, level: str, out_path: str) -> DataFrame:
+    """Types a consolidated CSV (one file or an export folder) and stores it clustered by sol.
+
+    ``level`` is ``DER`` or ``CAL``; returns the stored table read back.
+    """
+    clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
+    columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
+    write_clustered(clean(read_consolidated_csv(spark, csv_path)), out_path)
+    return spark.read.parquet(out_path).select(*columns)
+
+
 def optimize_derived(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated derived rows typed and stored as Parquet clustered by sol."""
     return _optimize(spark, folder, "DER", "optimize_derived")
