@@ -337,6 +337,7 @@ def _materialise_consolidation(spark: SparkSession, folder: str, level: str, nam
     run = session.work_dir(spark, name)
     result.rows.write.parquet(f"{run}/rows")
     result.rejects.write.parquet(f"{run}/rejects")
+    result.release()
     rows = spark.read.parquet(f"{run}/rows")
     columns = cons.DERIVED_COLUMNS if level == "DER" else cons.CALIBRATED_COLUMNS
     write_csv_export(rows.select(*columns), f"{run}/export_csv")

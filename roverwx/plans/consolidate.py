@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,11 +65,21 @@ REJECT_COLUMNS = ["path", "sol", "sensor", "reason"]
 
 @dataclass
 class Consolidation:
-    """Consolidated rows, rejected files, and the anchors that were found."""
+    """Consolidated rows, rejected files, and the anchors that were found.
+
+    ``checked`` (one row per chosen file with its reject reason) is kept in
+    memory while rows and rejects are computed; ``release`` frees it once
+    both are written.
+    """
 
     rows: DataFrame
     rejects: DataFrame
     anchors: DataFrame
+    checked: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.checked is not None:
+            self.checked.unpersist()
 
 
 def find_anchors(product_files: DataFrame, level: str, sensor: str, strict: bool = False) -> DataFrame:
@@ -155,7 +166,10 @@ def _checked_files(anchors: DataFrame, chosen: DataFrame, bad: DataFrame, anchor
     for sensor in sorted({anchor_sensor, *required, *any_of}):
         r = reject_reason(F.col("header"), required.get(sensor), any_of.get(sensor), F.col("_bad_clock"))
         reason = F.when(F.col("sensor") == sensor, r).otherwise(reason)
-    return files.select("anchor_path", "sensor", "path", "file_name", "header", reason.alias("reason"))
+    # One row per chosen file, read by both the rows and the rejects: kept so
+    # the clock check over every raw row runs once (lost blocks are recomputed).
+    return files.select("anchor_path", "sensor", "path", "file_name", "header",
+                        reason.alias("reason")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _rejects(checked: DataFrame) -> DataFrame:
@@ -197,7 +211,7 @@ def consolidate_derived(product_files: DataFrame, raw: dict[str, DataFrame]) ->
     out = rows.select(F.col("_clk").alias("SCLK"), "LTST", "SOLAR_ZENITHAL_ANGLE",
                       *[c for s in ("PS", "RHS", "TIRS", "WS") for c in DERIVED_FIELDS[s]],
                       F.col("sol_text").alias("sol"), "dir")
-    return Consolidation(out, _rejects(checked), anchors)
+    return Consolidation(out, _rejects(checked), anchors, checked)
 
 
 def consolidate_calibrated(product_files: DataFrame, raw: dict[str, DataFrame]) -> Consolidation:
@@ -231,7 +245,7 @@ def consolidate_calibrated(product_files: DataFrame, raw: dict[str, DataFrame])
     out = j.select(F.coalesce("_clk", "_c").alias("SCLK"), "LMST_ats", "LTST_ats", *ATS_FIELDS,
                    "LMST_rds", "LTST_rds", *RDS_FIELDS, F.coalesce("sol_text", "_sol").alias("sol"),
                    F.coalesce("dir", "_dir").alias("dir"))
-    return Consolidation(out, _rejects(checked), anchors)
+    return Consolidation(out, _rejects(checked), anchors, checked)
 
 
 def file_counts(product_files: DataFrame) -> DataFrame:

@@ -126,6 +126,7 @@ class FolderIngest:
             rows.write.mode("overwrite").parquet(f"{self.state}/table/batch_id={batch_id}")
             rejects = result.rejects.join(files.select("path", "dir"), "path")
             rejects.write.mode("overwrite").parquet(f"{self.state}/rejects/batch_id={batch_id}")
+            result.release()
             dirs.write.mode("overwrite").parquet(f"{self.state}/versions/batch_id={batch_id}")
         finally:
             batch.unpersist()
