@@ -100,3 +100,21 @@ def test_archive_stream_reads_only_arrived_files(spark, sf0001, scratch):
     expected = opt.clean_derived(cons.consolidate_derived(listing, raw).rows)
     assert got.count() > 0
     assert _bag(got) == _bag(expected.select(*got.columns))
+
+
+def test_stored_rows_prefix_filter_and_semi_join_agree(spark, sf0001):
+    from roverwx.sources import tables as tb
+    from roverwx.streaming.ingest import stored_rows
+
+    listing = tb.product_files(spark, sf0001)
+    derived_dirs = listing.where(F.col("file_name").contains("DER_ANCILLARY")).select("dir").distinct()
+    dirs = [r[0] for r in derived_dirs.orderBy("dir").limit(2).collect()]
+    files = listing.where(F.col("dir").isin(dirs))
+    raw = tb.raw_products(spark, sf0001, "DER")
+    narrow = stored_rows(raw)(files)
+    wide = stored_rows(raw, prefix_limit=0)(files)
+    for sensor in raw:
+        assert _bag(narrow[sensor]) == _bag(wide[sensor]), sensor
+        assert narrow[sensor].where(~F.col("path").startswith(dirs[0] + "/") &
+                                    ~F.col("path").startswith(dirs[1] + "/")).count() == 0
+    assert sum(df.count() for df in narrow.values()) > 0
