@@ -38,6 +38,17 @@ def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
     return F.broadcast(df) if bounded else df
 
 
+def one_group_key(df: DataFrame) -> Column:
+    """A zero for every row, as the key of a single group.
+
+    A literal key (or arithmetic that yields zero) is folded by the optimizer,
+    which turns joins against the group's one-row statistics into nested-loop
+    joins; the bitwise AND of a column's hash with zero is not folded, so they
+    stay broadcast hash joins on the key.
+    """
+    return F.hash(F.col(df.columns[0])).bitwiseAND(F.lit(0))
+
+
 def weighted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``(keys, value, _w)``: distinct non-null values per group with their counts."""
     return (df.where(F.col(value).isNotNull())
@@ -75,7 +86,7 @@ def quantiles_approx(df: DataFrame, keys: list[str], value: str,
     vals = df.where(v.isNotNull())
     group = keys or ["_all"]
     if not keys:
-        vals = vals.withColumn("_all", F.lit(0))
+        vals = vals.withColumn("_all", one_group_key(vals))
     sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     sized = vals.join(_maybe_broadcast(sizes, bounded_groups), group)
     small = F.col("_n") <= exact_below
@@ -236,6 +247,6 @@ def single_group(fn):
     statistics stay equi-joins on a one-row side.
     """
     def run(df: DataFrame, *args, **kwargs) -> DataFrame:
-        out = fn(df.withColumn("_all", F.lit(0)), ["_all"], *args, **kwargs)
+        out = fn(df.withColumn("_all", one_group_key(df)), ["_all"], *args, **kwargs)
         return out.drop("_all")
     return run
