@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from roverwx.llm.classifier import fit_quality, graded
 from roverwx.llm.common import table, words_of
 from roverwx.llm.decontamination import with_leaks
+from roverwx.llm.lm_scoring import scored
 from roverwx.llm.mixing import mix_sources
+from roverwx.llm.quality_rules import quality_verdicts
 from roverwx.llm.secrets import KINDS, secret_spans
 from roverwx.llm.sharding import shard_of, shuffle_into_shards
 from roverwx.llm.simhash import near_duplicates
@@ -64,3 +66,15 @@ def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item that they cover."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return with_leaks(docs, table(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document by models learned from four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    fifth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+    return scored(docs, held_out=fifth == 1)
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and the verdict of the quality rules."""
+    return quality_verdicts(table(spark, folder, "documents").select("doc_id", "lang", "source", "text"))
