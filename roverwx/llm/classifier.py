@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roverwx.llm.common import whole_row, with_results
+
 HASHES = 1 << 18
 #: Upper case to A, digits to 0, lower case and everything beyond ASCII to a.
 SHAPES = bytes(65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else 97 if 97 <= b <= 122 or b > 127 else b for b in range(256))
@@ -165,8 +167,8 @@ def graded(docs: DataFrame, model: QualityModel, least_tail: float = 0.8) -> Dat
     ``least_tail`` times that of a text without faults.  Input columns of
     these names are replaced.
     """
-    above = docs.withColumn("_above", model.above(F.col("text")))
-    return above.withColumns({
-        "expected_grade": F.aggregate("_above", F.lit(0.0), lambda total, p: total + p),
-        "top_grade_probability": F.element_at("_above", -1),
-    }).withColumn("kept", F.col("top_grade_probability") >= least_tail * model.faultless).drop("_above")
+    rows = docs.select(whole_row(docs).alias("row"), model.above(F.col("text")).alias("above"))
+    found = rows.select(
+        "row", F.aggregate("above", F.lit(0.0), lambda total, p: total + p).alias("expected_grade"), F.element_at("above", -1).alias("top_grade_probability"),
+    ).withColumn("kept", F.col("top_grade_probability") >= least_tail * model.faultless)
+    return with_results(found, "row", ["expected_grade", "top_grade_probability", "kept"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roverwx.llm.classifier import fit_quality, graded
 from roverwx.llm.common import table, words_of
 from roverwx.llm.decontamination import with_leaks
+from roverwx.llm.html_text import extracted_text
 from roverwx.llm.lm_scoring import scored
 from roverwx.llm.mixing import mix_sources
 from roverwx.llm.quality_rules import quality_verdicts
@@ -78,3 +79,9 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and the verdict of the quality rules."""
     return quality_verdicts(table(spark, folder, "documents").select("doc_id", "lang", "source", "text"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", extracted_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
