@@ -52,7 +52,7 @@ POSITIVE_FLOOR = 0.1
 
 # Sampling seed and caps.
 SEED = 42
-PRESSURE_SAMPLE_CAP = 2_000_000
+DERIVED_SAMPLE_ROWS = 2_000_000
 TEMPERATURE_SEASON_CAP = 200_000
 HUMIDITY_SEASON_CAP = 150_000
 RADIATION_SAMPLE_CAP = 250_000

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roverwx import session
-from roverwx.plans import archive, climate, quality, reports
+from roverwx.plans import archive, climate, dropouts, quality, reports, weather
 from roverwx.plans import consolidate as cons
 from roverwx.plans import optimize as opt
 from roverwx.sources import archive_csv
 from roverwx.sources import tables as tb
 from roverwx.sources.sinks import read_consolidated_csv, write_clustered, write_csv_export
 from roverwx.streaming import daily
-from roverwx.streaming.ingest import FolderIngest, run_ingest
+from roverwx.streaming.ingest import FolderIngest, deliveries, run_ingest
 from roverwx.streaming.rollup import file_stream
 
 log = logging.getLogger(__name__)
@@ -71,7 +72,7 @@ def temperature_profile_quartiles(spark: SparkSession, folder: str) -> DataFrame
 
 def temperature_profile_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based air-temperature quartiles of the second winter."""
-    return reports.temperature_profile_quartiles_approx(tb.calibrated_env(spark, folder))
+    return reports.temperature_profile_quartiles(tb.calibrated_env(spark, folder))
 
 
 def temperature_profile_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +253,7 @@ def daily_pressure_amplitude(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_pressure_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per sol sketch quartiles of plausible pressures."""
-    return climate.daily_pressure_quantiles_approx(tb.derived_env(spark, folder))
+    return climate.daily_pressure_quantiles(tb.derived_env(spark, folder))
 
 
 def pressure_glitches(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +263,7 @@ def pressure_glitches(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_temperature_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per season sketch 1st, 50th and 99th percentiles of air temperature."""
-    return climate.season_temperature_percentiles_approx(tb.calibrated_env(spark, folder),
+    return climate.season_temperature_percentiles(tb.calibrated_env(spark, folder),
                                                          tb.season_calendar(spark, folder))
 
 
@@ -337,7 +338,6 @@ def _materialise_consolidation(spark: SparkSession, folder: str, level: str, nam
     run = session.work_dir(spark, name)
     result.rows.write.parquet(f"{run}/rows")
     result.rejects.write.parquet(f"{run}/rejects")
-    result.release()
     rows = spark.read.parquet(f"{run}/rows")
     columns = cons.DERIVED_COLUMNS if level == "DER" else cons.CALIBRATED_COLUMNS
     write_csv_export(rows.select(*columns), f"{run}/export_csv")
@@ -381,17 +381,32 @@ def consolidate_archive(spark: SparkSession, root: str, level: str) -> cons.Cons
     return cons.consolidate_calibrated(listing, raw)
 
 
-def _optimize(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
+def _store_typed(spark: SparkSession, folder: str, level: str, name: str) -> tuple[str, list[str]]:
+    """Consolidates one level and stores it typed; returns the run's folder and the table's columns."""
     run, rows, _ = _materialise_consolidation(spark, folder, level, name)
     clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
-    columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
     write_clustered(clean(rows), f"{run}/table")
-    report = archive.storage_report(spark, {"csv": f"{run}/export_csv", "parquet": f"{run}/table"})
-    for r in report.collect():
-        log.info("%s: %s files, %s bytes (%.6f GiB)", r["format"], r["n_files"], r["bytes"], r["gib"])
+    return run, opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
+
+
+def _optimize(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
+    run, columns = _store_typed(spark, folder, level, name)
+    log.info("storage: %s", archive.storage_sizes(spark, {"csv": f"{run}/export_csv", "parquet": f"{run}/table"}).collect())
     return spark.read.parquet(f"{run}/table").select(*columns)
 
 
+def storage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and bytes of both consolidated tables, stored as CSV and as Parquet."""
+    parts = []
+    for name, level in (("derived", "DER"), ("calibrated", "CAL")):
+        run, _ = _store_typed(spark, folder, level, "storage_report")
+        sizes = archive.storage_sizes(spark, {"csv": f"{run}/export_csv", "parquet": f"{run}/table"})
+        rows = {"csv": spark.read.text(f"{run}/export_csv").count(), "parquet": spark.read.parquet(f"{run}/table").count()}
+        n_rows = F.when(F.col("format") == "csv", F.lit(rows["csv"])).otherwise(F.lit(rows["parquet"])).cast("long")
+        parts.append(sizes.select(F.lit(name).alias("table_name"), "format", n_rows.alias("n_rows"), "bytes", "gib"))
+    return parts[0].union(parts[1])
+
+
 def optimize_consolidated_csv(spark: SparkSession, csv_path: str, level: str, out_path: str) -> DataFrame:
     """Types a consolidated CSV (one file or an export folder) and stores it clustered by sol.
 
@@ -413,23 +428,19 @@ def optimize_calibrated(spark: SparkSession, folder: str) -> DataFrame:
     return _optimize(spark, folder, "CAL", "optimize_calibrated")
 
 
-def _delivery_id(product_files: DataFrame) -> str:
-    """A fingerprint of a delivery's file listing, independent of row order."""
-    row = product_files.agg(F.sum(F.xxhash64("path", "modified_at") % (1 << 40)).alias("h"),
-                            F.count(F.lit(1)).alias("n")).first()
-    return f"{row['n']}-{row['h']}"
-
-
 def _upsert(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
+    """Merges the folder's files into a managed copy of its stored table, made on the first call."""
     result = _consolidate(spark, folder, level)
     clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
     columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
-    target_name = "derived_env" if level == "DER" else "calibrated_env"
-    run = session.work_dir(spark, name)
-    table = f"{run}/{target_name}"
-    new_rows = clean(result.rows).select(*columns)
-    opt.store_by_sol(opt.conform(tb.load(spark, folder, target_name), new_rows.schema), table)
-    opt.upsert_sols(new_rows, table, _delivery_id(tb.product_files(spark, folder)))
+    target = tb.load(spark, folder, "derived_env" if level == "DER" else "calibrated_env")
+    table = session.state_dir(spark, name, f"{folder} {archive.table_version(target)}")
+    new_rows = clean(result.rows, keep=["anchor_path"]).withColumnRenamed("anchor_path", opt.SOURCE).select(*columns, opt.SOURCE)
+    try:
+        spark.read.parquet(table)
+    except AnalysisException:  # the first merge starts the managed table
+        opt.store_by_sol(opt.conform(target, new_rows.select(*columns).schema), table)
+    opt.upsert_sols(new_rows, table)
     return spark.read.parquet(table).select(*columns)
 
 
@@ -445,32 +456,69 @@ def upsert_calibrated_sols(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _ingest(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
-    state = session.work_dir(spark, name)
+def _ingest(spark: SparkSession, folder: str, level: str, state: str) -> DataFrame:
     ingest = FolderIngest(spark, tb.raw_products(spark, folder, level), state, level)
-    run_ingest(file_stream(spark, folder, "product_files"), ingest)
+    run_ingest(deliveries(tb.product_files(spark, folder), f"{state}/landing"), ingest)
     return ingest.table()
 
 
-def ingest_derived_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The derived table kept current from a stream of arriving product files."""
-    return _ingest(spark, folder, "DER", "ingest_derived_stream")
+def ingest_derived_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The derived table kept current from a stream of arriving product files.
+
+    ``state`` holds what has been processed; a later call with the same one
+    only takes what is new.  The default belongs to ``folder``.
+    """
+    return _ingest(spark, folder, "DER", state or session.state_dir(spark, "ingest_derived_stream", folder))
+
+
+def ingest_calibrated_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The calibrated table kept current from a stream of arriving product files; ``state`` as for the derived one."""
+    return _ingest(spark, folder, "CAL", state or session.state_dir(spark, "ingest_calibrated_stream", folder))
+
+
+def pressure_cycle_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The daily pressure cycle kept current from a stream of derived rows; ``state`` as for the ingest."""
+    state = state or session.state_dir(spark, "pressure_cycle_stream", folder)
+    return daily.pressure_cycle(file_stream(spark, folder, "derived_env"), tb.season_calendar(spark, folder), state)
+
+
+def coverage_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Per-sol coverage kept current from a stream of derived rows; ``state`` as for the ingest."""
+    return daily.coverage(file_stream(spark, folder, "derived_env"), state or session.state_dir(spark, "coverage_stream", folder))
+
+
+# ------------------------------------------------------------- weather analyses
+
+def diurnal_humidity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean relative humidity by hour of local true solar time in each season."""
+    return weather.diurnal_humidity(tb.derived_env(spark, folder), tb.season_calendar(spark, folder))
+
+
+def downsampled_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Both stored tables on one grid of ten-minute mean values."""
+    return weather.downsampled_weather(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder))
+
+
+def pressure_year_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sol's mean pressure and its departure from the fitted yearly curve."""
+    return weather.pressure_year_fit(tb.derived_env(spark, folder))
+
+
+def pressure_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Short drops in pressure against the minutes around them, the mark of passing dust devils."""
+    return weather.pressure_drops(tb.derived_env(spark, folder))
 
 
-def ingest_calibrated_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The calibrated table kept current from a stream of arriving product files."""
-    return _ingest(spark, folder, "CAL", "ingest_calibrated_stream")
+def nearest_air_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Every derived row with the air temperature read closest to it in time."""
+    return weather.nearest_air_temperature(tb.derived_env(spark, folder), tb.calibrated_env(spark, folder))
 
 
-def pressure_cycle_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily pressure cycle kept current from a stream of derived rows."""
-    state = session.work_dir(spark, "pressure_cycle_stream")
-    daily.update_pressure_cycle(file_stream(spark, folder, "derived_env"), state)
-    return daily.pressure_cycle_view(spark, state, tb.season_calendar(spark, folder))
+def dropout_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol and companion sensor, whether the archive holds a usable file with readings."""
+    return dropouts.dropout_files(tb.product_files(spark, folder), tb.raw_products(spark, folder, "DER"), tb.derived_env(spark, folder))
 
 
-def coverage_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-sol coverage kept current from a stream of derived rows."""
-    state = session.work_dir(spark, "coverage_stream")
-    daily.update_coverage(file_stream(spark, folder, "derived_env"), state)
-    return daily.coverage_view(spark, state)
+def lost_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per companion file, the readings that fall between the anchor's ticks."""
+    return dropouts.lost_readings(tb.product_files(spark, folder), tb.raw_products(spark, folder, "DER"))

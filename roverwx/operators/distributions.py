@@ -2,12 +2,10 @@
 kernel densities and wind roses.
 
 Input is a long table with group columns ``keys`` and one numeric value
-column.  Each statistic first reduces the rows to ``(keys, value, weight)``,
-the distinct values and how often they occur, with map-side partial
-aggregation.  Exact percentiles, box whiskers, bin counts and kernel sums are
-then computed from the weighted distinct values, so memory per group is bounded
-by its distinct values rather than its rows, and a hot group is pre-aggregated
-before it is shuffled.
+column.  Rows are reduced before they are shuffled: histograms, wind roses and
+box plots need each group's range or quartiles first, then count their few
+cells in place; quantiles count slices of the value range and look only into
+the slices that hold a wanted rank.  No task ever holds a group's values.
 
 Definitions (missing values are ignored everywhere):
 
@@ -27,15 +25,17 @@ Definitions (missing values are ignored everywhere):
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WEIGHT = "_w"
 
 
-def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
-    return F.broadcast(df) if bounded else df
+def _small(df: DataFrame, bounded_groups: bool) -> DataFrame:
+    """A table of one row per group, broadcast if the caller vouches that the groups are few."""
+    return F.broadcast(df) if bounded_groups else df
 
 
 def one_group_key(df: DataFrame) -> Column:
@@ -55,68 +55,65 @@ def weighted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(WEIGHT)))
 
 
+#: Slices of the value range per doubling of the value.
+SLICES = 512
+
+
 def quantiles(df: DataFrame, keys: list[str], value: str,
               probs: tuple[float, ...] = (0.25, 0.5, 0.75),
-              names: tuple[str, ...] = ("q1", "median", "q3"),
-              weighted: DataFrame | None = None) -> DataFrame:
-    """Exact quantiles per group: ``(keys, n, *names)``; groups without values have no row."""
-    wv = weighted if weighted is not None else weighted_values(df, keys, value)
-    agg = wv.groupBy(*keys).agg(
-        F.sum(WEIGHT).alias("n"),
-        F.percentile(F.col(value), list(probs), F.col(WEIGHT)).alias("_q"))
-    return agg.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-
-
-def quantiles_approx(df: DataFrame, keys: list[str], value: str,
-                     probs: tuple[float, ...] = (0.25, 0.5, 0.75),
-                     names: tuple[str, ...] = ("q1", "median", "q3"),
-                     accuracy: int = 10_000, exact_below: int = 10_000,
-                     bounded_groups: bool = True) -> DataFrame:
-    """Quantiles per group from a bounded-memory sketch; ``n`` is exact.
-
-    A sketch answer is an observed value whose rank is within ``n / accuracy``
-    of the exact rank, which is tight for large groups; a group of at most
-    ``exact_below`` values gets the exact interpolated quantile instead, whose
-    memory is small by construction.  Group sizes are counted first (one row
-    per group, broadcast when ``bounded_groups``), so a large group never
-    feeds the exact aggregate.  With no ``keys`` one row is always returned,
-    with ``n = 0`` and null quantiles when there are no values.
+              names: tuple[str, ...] = ("q1", "median", "q3"), bounded_groups: bool = False) -> DataFrame:
+    """Exact quantiles per group: ``(keys, n, *names)``; groups without values have no row.
+
+    The first pass counts rows per slice of the value range, fine relative to
+    the value itself, so outliers do not coarsen it.  The second counts values
+    inside the slices where the wanted ranks fall.
     """
     v = F.col(value)
-    vals = df.where(v.isNotNull())
-    group = keys or ["_all"]
-    if not keys:
-        vals = vals.withColumn("_all", one_group_key(vals))
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    sized = vals.join(_maybe_broadcast(sizes, bounded_groups), group)
-    small = F.col("_n") <= exact_below
-    q = F.coalesce(F.percentile(F.when(small, v), list(probs)),
-                   F.percentile_approx(F.when(~small, v), list(probs), accuracy))
-    agg = sized.groupBy(*keys).agg(F.count(v).alias("n"), q.alias("_q"))
-    return agg.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    part = F.coalesce(F.signum(v) * F.floor((F.log2(F.abs(v)) + 1100) * SLICES), F.lit(0.0))
+    rows = df.where(v.isNotNull()).select(*keys, v.alias("_v"), part.cast("int").alias("_slice"))
+    group = Window.partitionBy(*keys)
+    earlier = lambda w, c: F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    slices = rows.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_c")).select(
+        *keys, "_slice", "_c", F.sum("_c").over(group).alias("_n"), earlier(group.orderBy("_slice"), "_c").alias("_before"))
+    ranks = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    wanted = reduce(lambda a, b: a | b, [(F.col("_before") <= F.ceil(r)) & (F.col("_before") + F.col("_c") > F.floor(r)) for r in ranks])
+    near = rows.join(_small(slices.where(wanted).drop("_c"), bounded_groups), [*keys, "_slice"]).groupBy(
+        *keys, "_slice", "_before", "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    near = near.withColumn("_at", F.col("_before") + earlier(Window.partitionBy(*keys, "_slice").orderBy("_v"), "_c"))
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_at") <= rank) & (F.col("_at") + F.col("_c") > rank), F.col("_v")))
+
+    found = near.groupBy(*keys).agg(F.max("_n").alias("_n"), *[
+        value_at(side(r)).alias(f"_{i}{end}") for i, r in enumerate(ranks) for end, side in (("lo", F.floor), ("hi", F.ceil))])
+    return found.select(*keys, F.col("_n").alias("n"), *[
+        (F.col(f"_{i}lo") + (F.col(f"_{i}hi") - F.col(f"_{i}lo")) * (ranks[i] - F.floor(ranks[i]))).alias(name) for i, name in enumerate(names)])
+
+
+def overall_quantiles(df: DataFrame, value: str, probs: tuple[float, ...] = (0.25, 0.5, 0.75),
+                      names: tuple[str, ...] = ("q1", "median", "q3")) -> DataFrame:
+    """Exact quantiles of all values as one row, with ``n = 0`` and nulls if there are none."""
+    found = single_group(quantiles)(df, value, probs, names, bounded_groups=True)
+    return found.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *[F.max(name).alias(name) for name in names])
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
-              bounded_groups: bool = True) -> DataFrame:
+              bounded_groups: bool = False) -> DataFrame:
     """``(keys, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers)``.
 
     A value lies beyond its clamped whisker exactly when it lies beyond the
-    fence, so whiskers and outlier counts come from one pass over the weighted
-    values joined to the group quartiles.
+    fence, so whiskers and outlier counts come from one pass over the values
+    joined to the group quartiles.
     """
-    wv = weighted_values(df, keys, value)
-    q = quantiles(df, keys, value, weighted=wv)
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(*keys, "n", "q1", "median", "q3",
-                      (F.col("q1") - whisker * iqr).alias("_lo"),
-                      (F.col("q3") + whisker * iqr).alias("_hi"))
+    fences = quantiles(df, keys, value, bounded_groups=bounded_groups).select(
+        *keys, "n", "q1", "median", "q3", (F.col("q1") - whisker * iqr).alias("_lo"), (F.col("q3") + whisker * iqr).alias("_hi"))
     v = F.col(value)
-    joined = wv.join(_maybe_broadcast(fences, bounded_groups), keys)
+    joined = df.where(v.isNotNull()).select(*keys, value).join(_small(fences, bounded_groups), keys)
     box = joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("_wlo"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("_whi"),
-        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col(WEIGHT)).otherwise(0))
-         .cast("long").alias("n_outliers"))
+        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("n_outliers"))
     return box.select(*keys, "n", "q1", "median", "q3",
                       F.least(F.col("_wlo"), F.col("q1")).alias("whisker_lo"),
                       F.greatest(F.col("_whi"), F.col("q3")).alias("whisker_hi"),
@@ -124,12 +121,12 @@ def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
 
 
 def box_outliers(df: DataFrame, keys: list[str], value: str, box: DataFrame,
-                 bounded_groups: bool = True) -> DataFrame:
+                 bounded_groups: bool = False) -> DataFrame:
     """Rows of ``df`` whose value lies strictly beyond their group's whiskers."""
     w = box.select(*keys, "whisker_lo", "whisker_hi")
     v = F.col(value)
     return (df.where(v.isNotNull())
-              .join(_maybe_broadcast(w, bounded_groups), keys)
+              .join(_small(w, bounded_groups), keys)
               .where((v < F.col("whisker_lo")) | (v > F.col("whisker_hi")))
               .drop("whisker_lo", "whisker_hi"))
 
@@ -143,18 +140,17 @@ def _bin_index(v: Column, lo: Column, width: Column, bins: int) -> Column:
 
 
 def histogram(df: DataFrame, keys: list[str], value: str, bins: int = 100,
-              bounded_groups: bool = True) -> DataFrame:
+              bounded_groups: bool = False) -> DataFrame:
     """``(keys, bin, lo, hi, n)`` with every bin of every non-empty group."""
-    wv = weighted_values(df, keys, value)
-    rng = wv.groupBy(*keys).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
+    values = df.where(F.col(value).isNotNull()).select(*keys, value)
+    rng = values.groupBy(*keys).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
     same = F.col("_min") == F.col("_max")
     lo = F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min"))
     hi = F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max"))
-    edges = rng.select(*keys, lo.alias("_lo"), ((hi - lo) / bins).alias("_width"))
-    edges = _maybe_broadcast(edges, bounded_groups)
-    counts = (wv.join(edges, keys)
-                .withColumn("bin", _bin_index(F.col(value), F.col("_lo"), F.col("_width"), bins))
-                .groupBy(*keys, "bin").agg(F.sum(WEIGHT).alias("n")))
+    edges = _small(rng.select(*keys, lo.alias("_lo"), ((hi - lo) / bins).alias("_width")), bounded_groups)
+    counts = (values.join(edges, keys)
+                    .withColumn("bin", _bin_index(F.col(value), F.col("_lo"), F.col("_width"), bins))
+                    .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n")))
     grid = edges.select(*keys, "_lo", "_width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, keys + ["bin"], "left")
     return out.select(*keys, F.col("bin").cast("int").alias("bin"),
@@ -173,7 +169,7 @@ def _density_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def kde(df: DataFrame, keys: list[str], value: str, points: int = 100, cut: float = 2.0,
-        grid_from: str = "extended", bounded_groups: bool = True) -> DataFrame:
+        grid_from: str = "extended", bounded_groups: bool = False) -> DataFrame:
     """Gaussian kernel density on an even grid: ``(keys, i, x, density, _n, _min, _max)``.
 
     ``grid_from='extended'`` spans ``[min - cut*h, max + cut*h]``; ``'range'``
@@ -187,22 +183,18 @@ def kde(df: DataFrame, keys: list[str], value: str, points: int = 100, cut: floa
     else:
         start, stop = F.col("_min"), F.col("_max")
     st = st.select("*", start.alias("_start"), ((stop - start) / (points - 1)).alias("_step"))
-    grid = st.select(*keys, "_n", "_h", "_min", "_max", "_start", "_step",
-                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
-    grid = grid.withColumn("x", F.col("_start") + F.col("i") * F.col("_step"))
-    grid = _maybe_broadcast(grid, bounded_groups)
-    wv = weighted_values(df, keys, value)
-    z = (F.col("x") - F.col(value)) / F.col("_h")
-    terms = wv.join(grid, keys).select(*keys, "i", "x", "_n", "_h", "_min", "_max",
-                                       (F.col(WEIGHT) * F.exp(-0.5 * z * z)).alias("_k"))
+    wv = weighted_values(df, keys, value).join(_small(st, bounded_groups), keys)
+    x = lambda i: F.col("_start") + i * F.col("_step")
+    kernel = lambda i: F.col(WEIGHT) * F.exp(-0.5 * F.pow((x(i) - F.col(value)) / F.col("_h"), 2))
+    shape = ["_n", "_h", "_min", "_max", "_start", "_step"]
+    sums = wv.groupBy(*keys, *shape).agg(*[F.sum(kernel(i)).alias(f"_{i}") for i in range(points)])
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    dens = terms.groupBy(*keys, "i", "x", "_n", "_h", "_min", "_max").agg(F.sum("_k").alias("_s"))
-    return dens.select(*keys, F.col("i").cast("int").alias("i"), "x",
-                       (F.col("_s") / norm).alias("density"), "_n", "_min", "_max")
+    return sums.select(*keys, *shape, F.posexplode(F.array(*[f"_{i}" for i in range(points)])).alias("i", "_s")).select(
+        *keys, "i", x(F.col("i")).alias("x"), (F.col("_s") / norm).alias("density"), "_n", "_min", "_max")
 
 
 def wind_rose(df: DataFrame, keys: list[str], speed: str, direction: str, sectors: int = 16,
-              classes: int = 6, bounded_groups: bool = True) -> DataFrame:
+              classes: int = 6, bounded_groups: bool = False) -> DataFrame:
     """``(keys, sector, speed_class, speed_lo, speed_hi, n, pct)``; every cell of every group.
 
     Sector ``floor((direction + w/2) / w) mod sectors`` with ``w = 360 / sectors``;
@@ -213,10 +205,8 @@ def wind_rose(df: DataFrame, keys: list[str], speed: str, direction: str, sector
     s, d = F.col(speed), F.col(direction)
     used = df.where(s.isNotNull() & d.isNotNull())
     width = 360.0 / sectors
-    reduced = used.groupBy(*keys, speed, direction).agg(F.count(F.lit(1)).alias(WEIGHT))
-    rng = reduced.groupBy(*keys).agg(F.min(speed).alias("_min"), F.max(speed).alias("_max"),
-                                     F.sum(WEIGHT).alias("_total"))
-    rng = _maybe_broadcast(rng, bounded_groups)
+    rng = used.groupBy(*keys).agg(F.min(speed).alias("_min"), F.max(speed).alias("_max"), F.count(F.lit(1)).alias("_total"))
+    rng = _small(rng, bounded_groups)
     steps = classes - 1
 
     def edge(k):
@@ -224,9 +214,9 @@ def wind_rose(df: DataFrame, keys: list[str], speed: str, direction: str, sector
 
     speed_class = sum((F.when(s >= edge(k), 1).otherwise(0) for k in range(1, classes)), F.lit(0))
     sector = F.pmod(F.floor((d + width / 2) / width), F.lit(sectors)).cast("int")
-    counts = (reduced.join(rng, keys)
-                     .select(*keys, sector.alias("sector"), speed_class.alias("speed_class"), WEIGHT)
-                     .groupBy(*keys, "sector", "speed_class").agg(F.sum(WEIGHT).alias("n")))
+    counts = (used.join(rng, keys)
+                  .select(*keys, sector.alias("sector"), speed_class.alias("speed_class"))
+                  .groupBy(*keys, "sector", "speed_class").agg(F.count(F.lit(1)).alias("n")))
     grid = rng.select(*keys, "_min", "_max", "_total",
                       F.explode(F.sequence(F.lit(0), F.lit(sectors - 1))).alias("sector"))
     grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))).alias("speed_class"))

@@ -12,21 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table broadcast to every task; larger sides are shuffled instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large; a large side keeps a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def seasons(calendar: DataFrame, ords: list[int] | None = None) -> DataFrame:
     """Calendar rows ``(season, ord, sol_start, sol_end)``, optionally only some ords."""
     cal = calendar.select("season", F.col("ord").cast("int").alias("ord"),
@@ -40,10 +25,9 @@ def seasons(calendar: DataFrame, ords: list[int] | None = None) -> DataFrame:
 def sols_of_seasons(calendar: DataFrame, ords: list[int] | None = None) -> DataFrame:
     """One row per (season, ord, sol) for every sol inside a season's closed interval."""
     cal = seasons(calendar, ords)
-    expanded = cal.select(
+    return cal.select(
         "season", "ord",
         F.explode(F.sequence(F.col("sol_start"), F.col("sol_end"))).alias("sol"))
-    return bounded_broadcast(expanded)
 
 
 def label_seasons(df: DataFrame, calendar: DataFrame, ords: list[int] | None = None,

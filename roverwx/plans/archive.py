@@ -40,8 +40,8 @@ def archive_size_report(product_files: DataFrame) -> DataFrame:
     return agg.select("level", "sensor", "n_files", "bytes", (F.col("bytes") / float(1024 ** 3)).alias("gib"))
 
 
-def storage_report(spark, locations: dict[str, str]) -> DataFrame:
-    """Files and bytes of written datasets (e.g. the CSV export and the Parquet table)."""
+def storage_sizes(spark, locations: dict[str, str]) -> DataFrame:
+    """``(format, n_files, bytes, gib)`` of written datasets, e.g. the CSV export and the Parquet table."""
     out = None
     for label, path in locations.items():
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
@@ -53,6 +53,12 @@ def storage_report(spark, locations: dict[str, str]) -> DataFrame:
     return out.withColumn("gib", F.col("bytes") / float(1024 ** 3))
 
 
+def table_version(df: DataFrame) -> str:
+    """A fingerprint of the files behind a stored table; it changes when one is added or written anew."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.bit_xor(F.xxhash64("*"))).first()[0])
+
+
 def _expected(sensor: str) -> list[str]:
     return D.REQUIRED_COLUMNS[sensor]
 

@@ -9,7 +9,7 @@ reduced map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roverwx import defaults as D
@@ -29,44 +29,15 @@ def _plausible_pressure(limit: float = D.PRESSURE_READING_LIMIT):
     return F.when(below_in_type("PRESSURE", limit), p)
 
 
-def season_variable_values(derived: DataFrame, calendar: DataFrame,
-                           limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
-    """``(season, ord, variable, value, _w)``: weighted distinct values per season and variable.
-
-    Values are counted per (sol, variable, value) before the season join.
-    """
-    cells = F.array(
-        F.struct(F.lit("PRESSURE").alias("variable"), _plausible_pressure(limit).alias("value")),
-        F.struct(F.lit("LOCAL_RELATIVE_HUMIDITY").alias("variable"),
-                 as_double("LOCAL_RELATIVE_HUMIDITY").alias("value")),
-        F.struct(F.lit("SURFACE_TEMPERATURE").alias("variable"), as_double("SURFACE_TEMPERATURE").alias("value")),
-        F.struct(F.lit("HORIZONTAL_WIND_SPEED").alias("variable"),
-                 as_double("HORIZONTAL_WIND_SPEED").alias("value")))
-    long = _sol(derived).select("sol", F.inline(cells)).where(F.col("value").isNotNull())
-    per_sol = long.groupBy("sol", "variable", "value").agg(F.count(F.lit(1)).alias("_w"))
-    labelled = label_seasons(per_sol, calendar)
-    return labelled.groupBy("season", "ord", "variable", "value").agg(F.sum("_w").alias(dist.WEIGHT))
-
-
 def season_box_summary(derived: DataFrame, calendar: DataFrame,
                        limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
     """Box statistics of four variables per season over all rows (pressure below the limit)."""
-    wv = season_variable_values(derived, calendar, limit)
-    keys = ["season", "variable"]
-    wv = wv.drop("ord")
-    q = dist.quantiles(wv, keys, "value", weighted=wv)
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select(*keys, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"),
-                      (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    v = F.col("value")
-    box = wv.join(F.broadcast(fences), keys).groupBy(*keys, "n", "q1", "median", "q3").agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("_wlo"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("_whi"),
-        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col(dist.WEIGHT)).otherwise(0))
-         .cast("long").alias("n_outliers"))
-    return box.select(*keys, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                      F.least("_wlo", "q1").alias("whisker_lo"), F.greatest("_whi", "q3").alias("whisker_hi"),
-                      "n_outliers")
+    cells = F.array(
+        F.struct(F.lit("PRESSURE").alias("variable"), _plausible_pressure(limit).alias("value")),
+        *[F.struct(F.lit(c).alias("variable"), as_double(c).alias("value"))
+          for c in ("LOCAL_RELATIVE_HUMIDITY", "SURFACE_TEMPERATURE", "HORIZONTAL_WIND_SPEED")])
+    long = label_seasons(_sol(derived).select("sol", F.inline(cells)).where(F.col("value").isNotNull()), calendar)
+    return dist.box_stats(long, ["season", "variable"], "value", bounded_groups=True)
 
 
 def variable_histograms(derived: DataFrame, columns: list[str] = D.DERIVED_MEASUREMENTS,
@@ -74,7 +45,7 @@ def variable_histograms(derived: DataFrame, columns: list[str] = D.DERIVED_MEASU
     """100-bin histogram of every measurement column over the whole table."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), as_double(c).alias("value")) for c in columns])
     long = derived.select(F.inline(cells)).where(F.col("value").isNotNull())
-    return dist.histogram(long, ["column_name"], "value", bins)
+    return dist.histogram(long, ["column_name"], "value", bins, bounded_groups=True)
 
 
 def _season_stats(per_sol: DataFrame, calendar: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,21 +55,22 @@ def _season_stats(per_sol: DataFrame, calendar: DataFrame, keys: list[str]) -> D
         F.min("_lo").alias("min_value"), F.max("_hi").alias("max_value"))
 
 
-def _per_sol(df: DataFrame, variable: str, value) -> DataFrame:
-    v = value
-    return _sol(df).groupBy("sol").agg(
-        F.count(v).alias("_n"), F.sum(v).alias("_s"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
-    ).withColumn("variable", F.lit(variable))
+def _per_sol(df: DataFrame, variables: dict[str, Column]) -> DataFrame:
+    """Count, sum and extremes of each variable per sol, from one pass over ``df``."""
+    stats = {"_n": F.count, "_s": F.sum, "_lo": F.min, "_hi": F.max}
+    per_sol = _sol(df).groupBy("sol").agg(*[
+        F.struct(*[f(value).alias(name) for name, f in stats.items()]).alias(variable) for variable, value in variables.items()])
+    return per_sol.select("sol", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("variable"), *[F.col(v)[name].alias(name) for name in stats]) for v in variables])))
 
 
 def seasonal_climate_summary(derived: DataFrame, calibrated: DataFrame, calendar: DataFrame,
                              limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
     """Per season and variable: n, mean, min and max; pairs without values give n = 0."""
-    d = _sol(derived)
-    per_sol = (_per_sol(d, "pressure", _plausible_pressure(limit))
-               .unionByName(_per_sol(d, "humidity", as_double("LOCAL_RELATIVE_HUMIDITY")))
-               .unionByName(_per_sol(d, "wind_speed", as_double("HORIZONTAL_WIND_SPEED")))
-               .unionByName(_per_sol(calibrated, "temp_c", kelvin_to_celsius("ATS_LOCAL_TEMP1"))))
+    per_sol = _per_sol(derived, {
+        "pressure": _plausible_pressure(limit), "humidity": as_double("LOCAL_RELATIVE_HUMIDITY"),
+        "wind_speed": as_double("HORIZONTAL_WIND_SPEED"),
+    }).unionByName(_per_sol(calibrated, {"temp_c": kelvin_to_celsius("ATS_LOCAL_TEMP1")}))
     stats = _season_stats(per_sol, calendar, ["variable"])
     grid = seasons(calendar).select("season", "ord", F.explode(F.array(*[F.lit(v) for v in SUMMARY_VARIABLES]))
                                     .alias("variable"))
@@ -132,8 +104,8 @@ def diurnal_cycle(derived: DataFrame, calendar: DataFrame, limit: float = D.PRES
 def year_over_year_seasons(derived: DataFrame, calibrated: DataFrame, calendar: DataFrame,
                            limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
     """Each season's mean pressure and air temperature in year 1 and year 2, and their difference."""
-    per_sol = (_per_sol(derived, "pressure", _plausible_pressure(limit))
-               .unionByName(_per_sol(calibrated, "temp_c", kelvin_to_celsius("ATS_LOCAL_TEMP1"))))
+    per_sol = _per_sol(derived, {"pressure": _plausible_pressure(limit)}).unionByName(
+        _per_sol(calibrated, {"temp_c": kelvin_to_celsius("ATS_LOCAL_TEMP1")}))
     pattern = r"^(.*) Year ([0-9]+)$"
     cal = seasons(calendar).withColumn("season_name", F.regexp_extract("season", pattern, 1)).withColumn(
         "year", F.regexp_extract("season", pattern, 2).try_cast("int"))
@@ -168,32 +140,29 @@ def daily_pressure_amplitude(derived: DataFrame, limit: float = D.PRESSURE_READI
     return agg.where(F.col("n") > 0).withColumn("amplitude", F.col("max_pressure") - F.col("min_pressure"))
 
 
-def daily_pressure_quantiles_approx(derived: DataFrame, limit: float = D.PRESSURE_READING_LIMIT,
-                                    accuracy: int = 10_000) -> DataFrame:
-    """Per sol sketch quartiles of pressures strictly between 0 and the limit; n exact."""
+def daily_pressure_quantiles(derived: DataFrame, limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
+    """Per sol quartiles of pressures strictly between 0 and the limit."""
     p = as_double("PRESSURE")
     vals = _sol(derived).select("sol", F.when((p > 0) & below_in_type("PRESSURE", limit), p).alias("value"))
-    return dist.quantiles_approx(vals, ["sol"], "value", accuracy=accuracy)
+    return dist.quantiles(vals, ["sol"], "value")
 
 
 def pressure_glitches(derived: DataFrame, limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
     """Per sol counts of sentinel (at or above the limit), zero and missing pressures."""
-    p = F.col("PRESSURE")
+    p = as_double("PRESSURE")
     agg = _sol(derived).groupBy("sol").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(p >= F.lit(limit).cast("float")).alias("n_sentinel"),
+        F.count_if(p >= limit).alias("n_sentinel"),
         F.count_if(p == 0).alias("n_zero"),
         F.count_if(p.isNull()).alias("n_null"))
     return agg.where(F.col("n_sentinel") + F.col("n_zero") > 0)
 
 
-def season_temperature_percentiles_approx(calibrated: DataFrame, calendar: DataFrame,
-                                          accuracy: int = 100_000) -> DataFrame:
-    """Per season sketch 1st, 50th and 99th percentiles of air temperature in Celsius."""
+def season_temperature_percentiles(calibrated: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per season 1st, 50th and 99th percentiles of air temperature in Celsius."""
     t = _sol(calibrated).select("sol", kelvin_to_celsius("ATS_LOCAL_TEMP1").alias("value"))
     labelled = label_seasons(t.where(F.col("value").isNotNull()), calendar)
-    return dist.quantiles_approx(labelled, ["season"], "value", (0.01, 0.5, 0.99), ("p01", "p50", "p99"),
-                                 accuracy)
+    return dist.quantiles(labelled, ["season"], "value", (0.01, 0.5, 0.99), ("p01", "p50", "p99"), bounded_groups=True)
 
 
 def radiation_energy_balance(derived: DataFrame, calibrated: DataFrame) -> DataFrame:

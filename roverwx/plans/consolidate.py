@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from roverwx.functions.clock import is_bad_clock, parse_clock
 from roverwx.functions.names import header_names, manifest_columns, matches_product, sol_token
 from roverwx.functions.names import PRODUCT_PATTERN
 from roverwx.functions.units import clear_sentinel
+from roverwx.session import stored
 
 # Measurement columns each derived product contributes.
 DERIVED_FIELDS = {
@@ -65,21 +65,11 @@ REJECT_COLUMNS = ["path", "sol", "sensor", "reason"]
 
 @dataclass
 class Consolidation:
-    """Consolidated rows, rejected files, and the anchors that were found.
-
-    ``checked`` (one row per chosen file with its reject reason) is kept in
-    memory while rows and rejects are computed; ``release`` frees it once
-    both are written.
-    """
+    """Consolidated rows, rejected files, and the anchors that were found."""
 
     rows: DataFrame
     rejects: DataFrame
     anchors: DataFrame
-    checked: DataFrame | None = None
-
-    def release(self) -> None:
-        if self.checked is not None:
-            self.checked.unpersist()
 
 
 def find_anchors(product_files: DataFrame, level: str, sensor: str, strict: bool = False) -> DataFrame:
@@ -109,11 +99,14 @@ def choose_companions(product_files: DataFrame, anchors: DataFrame, level: str,
     companion_header, n_candidates)``; the companion is null when there is none.
     """
     a = anchors.select("anchor_path", "dir", "sol_text")
-    files = product_files.select("dir", "path", "file_name", "header")
-    cand = a.join(files, "dir").where(F.col("file_name").startswith(F.concat(F.lit("WE__"), F.col("sol_text"))))
+    # File names may go on after the sol token, so each file is offered under its first characters, as many as
+    # the anchors' tokens have; a folder with files of many sols then joins sol by sol.
+    lengths = sorted(r[0] for r in a.where(F.col("sol_text").isNotNull()).select(F.length("sol_text")).distinct().collect())
     cells = F.array(*[F.struct(F.lit(s).alias("sensor"), matches_product(F.col("file_name"), level, s).alias("_ok"))
                       for s in sensors])
-    cand = cand.select("anchor_path", "path", "file_name", "header", F.inline(cells)).where("_ok")
+    files = product_files.where(F.col("file_name").startswith("WE__")).select("dir", "path", "file_name", "header", F.inline(cells)).where("_ok")
+    tokens = F.array_distinct(F.array(*[F.substring("file_name", 5, n) for n in lengths]).cast("array<string>"))
+    cand = files.withColumn("sol_text", F.explode(tokens)).join(a, ["dir", "sol_text"])
     chosen = cand.groupBy("anchor_path", "sensor").agg(
         F.count(F.lit(1)).alias("n_candidates"),
         F.max(F.struct("file_name", "path", "header")).alias("_c"))
@@ -166,10 +159,9 @@ def _checked_files(anchors: DataFrame, chosen: DataFrame, bad: DataFrame, anchor
     for sensor in sorted({anchor_sensor, *required, *any_of}):
         r = reject_reason(F.col("header"), required.get(sensor), any_of.get(sensor), F.col("_bad_clock"))
         reason = F.when(F.col("sensor") == sensor, r).otherwise(reason)
-    # One row per chosen file, read by both the rows and the rejects: kept so
-    # the clock check over every raw row runs once (lost blocks are recomputed).
-    return files.select("anchor_path", "sensor", "path", "file_name", "header",
-                        reason.alias("reason")).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per chosen file, read by both the rows and the rejects: written
+    # out so the clock check over every raw row runs once.
+    return stored(files.select("anchor_path", "sensor", "path", "file_name", "header", reason.alias("reason")), "checked-files")
 
 
 def _rejects(checked: DataFrame) -> DataFrame:
@@ -182,17 +174,20 @@ def _masked(col: str, header: Column) -> Column:
     return F.when(F.array_contains(header_names(header), col), F.col(col))
 
 
-def consolidate_derived(product_files: DataFrame, raw: dict[str, DataFrame]) -> Consolidation:
-    """Derived consolidation: one wide row per anchor tick (plus repeats from companion ticks)."""
+def derived_files(product_files: DataFrame, raw: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The derived anchors, every chosen file with its reject reason, and the anchors that consolidation keeps."""
     anchors = find_anchors(product_files, "DER", "ANCILLARY")
     chosen = choose_companions(product_files, anchors, "DER", D.DERIVED_COMPANIONS)
-    bad = bad_clock_files(raw)
-    checked = _checked_files(anchors, chosen, bad, "ANCILLARY", DERIVED_REQUIRED,
-                             {"TIRS": D.TIRS_MEASUREMENTS})
-    usable = checked.where(F.col("reason").isNull())
+    checked = _checked_files(anchors, chosen, bad_clock_files(raw), "ANCILLARY", DERIVED_REQUIRED, {"TIRS": D.TIRS_MEASUREMENTS})
     broken = checked.where(F.col("reason").isNotNull() &
                            F.col("sensor").isin("ANCILLARY", *ANCHOR_BREAKING)).select("anchor_path")
-    good_anchors = anchors.join(broken, "anchor_path", "left_anti")
+    return anchors, checked, anchors.join(broken, "anchor_path", "left_anti")
+
+
+def consolidate_derived(product_files: DataFrame, raw: dict[str, DataFrame]) -> Consolidation:
+    """Derived consolidation: one wide row per anchor tick (plus repeats from companion ticks)."""
+    anchors, checked, good_anchors = derived_files(product_files, raw)
+    usable = checked.where(F.col("reason").isNull())
 
     anchor_rows = raw["ANCILLARY"].join(
         good_anchors.select(F.col("anchor_path").alias("path"), "anchor_path", "dir", "sol_text"), "path")
@@ -210,15 +205,16 @@ def consolidate_derived(product_files: DataFrame, raw: dict[str, DataFrame]) ->
         rows = rows.join(comp, cond, "left").drop("_a", "_c")
     out = rows.select(F.col("_clk").alias("SCLK"), "LTST", "SOLAR_ZENITHAL_ANGLE",
                       *[c for s in ("PS", "RHS", "TIRS", "WS") for c in DERIVED_FIELDS[s]],
-                      F.col("sol_text").alias("sol"), "dir")
-    return Consolidation(out, _rejects(checked), anchors, checked)
+                      F.col("sol_text").alias("sol"), "dir", "anchor_path")
+    return Consolidation(out, _rejects(checked), anchors)
 
 
 def consolidate_calibrated(product_files: DataFrame, raw: dict[str, DataFrame]) -> Consolidation:
     """Calibrated consolidation: the union of ATS and RDS ticks of each anchor.
 
-    LMST and LTST keep a suffix naming their side, also when a sol has no
-    radiation file, so the table has one schema.
+    Every column of the raw rows passes through.  A name that both sensors
+    carry gets a suffix naming its side, also when a sol has no radiation
+    file, so the table has one schema.
     """
     anchors = find_anchors(product_files, "CAL", "ATS")
     chosen = choose_companions(product_files, anchors, "CAL", D.CALIBRATED_COMPANIONS)
@@ -226,26 +222,23 @@ def consolidate_calibrated(product_files: DataFrame, raw: dict[str, DataFrame])
     checked = _checked_files(anchors, chosen, bad, "ATS", {}, {})
     usable = checked.where(F.col("reason").isNull())
     broken = checked.where(F.col("reason").isNotNull()).select("anchor_path")
-    good_anchors = anchors.join(broken, "anchor_path", "left_anti")
-
-    ats = raw["ATS"].join(
-        good_anchors.select(F.col("anchor_path").alias("path"), "anchor_path", "dir", "sol_text"), "path")
-    ats = ats.select("anchor_path", "dir", "sol_text", parse_clock(F.col("SCLK")).alias("_clk"),
-                     F.col("LMST").alias("LMST_ats"), F.col("LTST").alias("LTST_ats"),
-                     *[F.col(c).cast("double").alias(c) for c in ATS_FIELDS])
-    rds_files = usable.where(F.col("sensor") == "RDS").select(F.col("anchor_path").alias("_a"), "path")
-    rds_files = rds_files.join(good_anchors.select(F.col("anchor_path").alias("_a"),
-                                                   F.col("dir").alias("_dir"), F.col("sol_text").alias("_sol")), "_a")
-    rds = raw["RDS"].join(rds_files, "path").select(
-        "_a", "_dir", "_sol", parse_clock(F.col("SCLK")).alias("_c"),
-        F.col("LMST").alias("LMST_rds"), F.col("LTST").alias("LTST_rds"),
-        *[F.col(c).cast("double").alias(c) for c in RDS_FIELDS])
-    cond = (F.col("anchor_path") == F.col("_a")) & F.col("_clk").eqNullSafe(F.col("_c"))
-    j = ats.join(rds, cond, "full")
-    out = j.select(F.coalesce("_clk", "_c").alias("SCLK"), "LMST_ats", "LTST_ats", *ATS_FIELDS,
-                   "LMST_rds", "LTST_rds", *RDS_FIELDS, F.coalesce("sol_text", "_sol").alias("sol"),
-                   F.coalesce("dir", "_dir").alias("dir"))
-    return Consolidation(out, _rejects(checked), anchors, checked)
+    good_anchors = anchors.join(broken, "anchor_path", "left_anti").select("anchor_path", "dir", "sol_text")
+
+    def fields(sensor: str, other: str, suffix: str) -> list[Column]:
+        own = [c for c in raw[sensor].columns if c not in ("path", "SCLK")]
+        return [F.col(c).alias(f"{c}_{suffix}" if c in raw[other].columns else c) for c in own]
+
+    ats = raw["ATS"].withColumnRenamed("path", "anchor_path").join(good_anchors.select("anchor_path"), "anchor_path", "left_semi").select(
+        "anchor_path", parse_clock(F.col("SCLK")).alias("_clk"), *fields("ATS", "RDS", "ats"))
+    files = usable.where(F.col("sensor") == "RDS").select("anchor_path", "path").join(good_anchors.select("anchor_path"), "anchor_path", "left_semi")
+    rds = raw["RDS"].join(files, "path").select(
+        F.col("anchor_path").alias("_a"), parse_clock(F.col("SCLK")).alias("_c"), *fields("RDS", "ATS", "rds"))
+    j = ats.join(rds, (F.col("anchor_path") == F.col("_a")) & F.col("_clk").eqNullSafe(F.col("_c")), "full")
+    values = [c for c in ats.columns + rds.columns if c not in ("anchor_path", "_clk", "_a", "_c")]
+    out = j.select(F.coalesce("_clk", "_c").alias("SCLK"), *values, F.coalesce("anchor_path", "_a").alias("anchor_path")).join(
+        good_anchors.withColumnRenamed("sol_text", "sol"), "anchor_path")
+    first = [c for c in CALIBRATED_COLUMNS if c in out.columns]
+    return Consolidation(out.select(*first, *[c for c in values if c not in first], "dir", "anchor_path"), _rejects(checked), anchors)
 
 
 def file_counts(product_files: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from roverwx import defaults as D
 from roverwx.functions.names import sol_number
 from roverwx.functions.solartime import parse_lmst, parse_ltst
 from roverwx.plans.consolidate import ATS_FIELDS, RDS_FIELDS
+from roverwx.session import stored
 from roverwx.sources.sinks import write_clustered
 
 DERIVED_TABLE_COLUMNS = ["SCLK", *D.DERIVED_MEASUREMENTS, "sol", "LTST_datetime"]
@@ -27,7 +28,7 @@ CALIBRATED_TABLE_COLUMNS = ["SCLK", *ATS_FIELDS, *RDS_FIELDS, "sol", "LMST_ats_d
 
 def stored_sol(text_col: str = "sol"):
     """The sol token as smallint, -1 when missing or unreadable."""
-    return F.coalesce(sol_number(F.col(text_col).cast("string")), F.lit(-1)).cast("smallint")
+    return F.coalesce(sol_number(F.col(text_col).cast("string")).try_cast("smallint"), F.lit(-1).cast("smallint"))
 
 
 def clean_derived(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -58,30 +59,16 @@ def clean_calibrated(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *(keep or []))
 
 
-def narrow_integers(df: DataFrame, columns: list[str] | None = None, fixed: dict[str, str] | None = None) -> DataFrame:
-    """Integer columns to the narrowest of smallint, int and bigint that holds their values.
+def narrow_integers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Whole-number text or number ``columns`` as smallint if their greatest value is below 32767, else int.
 
-    One aggregate finds every column's global min and max; smallint is used
-    only when the maximum is strictly below 32767, as the stored tables do.
+    One aggregate finds the greatest values of the whole table.
     """
-    fixed = fixed or {}
-    ints = columns or [f.name for f in df.schema.fields
-                       if f.dataType.simpleString() in ("tinyint", "smallint", "int", "bigint") and f.name not in fixed]
-    if not ints:
-        return df.select(*[F.col(c).cast(fixed[c]).alias(c) if c in fixed else F.col(c) for c in df.columns])
-    bounds = df.agg(*[F.min(c).alias(f"lo_{i}") for i, c in enumerate(ints)],
-                    *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(ints)]).first()
-    types = {}
-    for i, c in enumerate(ints):
-        lo, hi = bounds[f"lo_{i}"], bounds[f"hi_{i}"]
-        if lo is None or (lo >= -32768 and hi < 32767):
-            types[c] = "smallint"
-        elif lo >= -(2 ** 31) and hi < 2 ** 31:
-            types[c] = "int"
-        else:
-            types[c] = "bigint"
-    types.update(fixed)
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+    if not columns:
+        return df
+    values = {c: F.col(c).cast("double").cast("int") for c in columns}
+    most = df.agg(*[F.max(v).alias(c) for c, v in values.items()]).first()
+    return df.withColumns({c: v.cast("smallint" if (most[c] or 0) < 32767 else "int") for c, v in values.items()})
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -91,63 +78,37 @@ def conform(df: DataFrame, schema) -> DataFrame:
                        for f in schema.fields])
 
 
-PART = "_part"
-LAYOUT = "_layout"
-# Rows aimed at per stored partition when choosing how many sols share one.
-ROWS_PER_PARTITION = 4_000_000
-MAX_SOLS_PER_PARTITION = 1024
+PART, SOURCE = "_part", "_source"
+SOLS_PER_PARTITION = 16
 
 
-def _partition_key(sols_per_partition: int, delivery: str | None):
-    sol = F.col("sol").cast("int")
-    unknown = F.lit("unknown") if delivery is None else F.lit(f"unknown-{delivery}")
-    group = F.concat(F.lit("g"), F.floor(sol / F.lit(sols_per_partition)).cast("string"))
-    return F.when(sol == -1, unknown).otherwise(group)
+def _partitioned(df: DataFrame) -> DataFrame:
+    """``df`` with the partition of each row: its group of sols, or one partition for unknown sols."""
+    group = F.concat(F.lit("g"), F.floor(F.col("sol") / SOLS_PER_PARTITION).cast("string"))
+    return df.withColumn(PART, F.when(F.col("sol") == -1, F.lit("unknown")).otherwise(group))
 
 
-def sols_per_partition(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """How many consecutive sols share a stored partition so partitions hold about
-    ``rows_per_partition`` rows: one sol each at archive scale, many in small tables."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("sol").alias("s")).first()
-    per_sol = row["n"] / max(row["s"], 1)
-    return int(min(MAX_SOLS_PER_PARTITION, max(1, rows_per_partition // max(per_sol, 1))))
+def store_by_sol(df: DataFrame, path: str) -> str:
+    """Stores a new table partitioned by groups of sols, ready for sol-level merges.
 
-
-def store_by_sol(df: DataFrame, path: str, group: int | None = None) -> str:
-    """Stores a table partitioned by sol groups, ready for sol-level merges.
-
-    The group size is recorded under ``_layout`` (ignored by table readers) so
-    later merges use the same partitioning.
+    ``path`` must not hold a table yet, so no old partition can remain in it.
     """
-    spark = df.sparkSession
-    group = group or sols_per_partition(df)
-    spark.createDataFrame([(group,)], "sols_per_partition int").write.mode("overwrite").parquet(
-        f"{path.rstrip('/')}/{LAYOUT}")
-    return write_clustered(df.withColumn(PART, _partition_key(group, None)), path, partition_by=[PART])
+    return write_clustered(_partitioned(df.withColumn(SOURCE, F.lit(None).cast("string"))), path, partition_by=[PART], mode="errorifexists")
 
 
-def upsert_sols(new_rows: DataFrame, path: str, delivery: str) -> str:
+def upsert_sols(new_rows: DataFrame, path: str) -> str:
     """Replaces every sol of ``new_rows`` in the table at ``path`` and adds the rest.
 
-    Only the partitions holding a delivered sol are rewritten (dynamic
-    partition overwrite): their surviving rows are the stored rows of other
-    sols, read from just those partitions, plus the new rows.  When each sol
-    has its own partition nothing old is read.  A rerun rewrites the same
-    partitions with the same rows.  Rows with an unknown sol (-1) never
-    replace stored ones: they go to a partition named after the delivery,
-    which a rerun of the same delivery overwrites.
+    ``new_rows`` carries the anchor file of each row as ``_source``.  Rows of an
+    unknown sol (-1) replace only those that the same file brought before, so
+    merging a file again, alone or in a larger delivery, repeats nothing.
+
+    Only the partitions that hold a delivered sol are rewritten (dynamic
+    partition overwrite), from their other rows and the new ones.
     """
-    spark = new_rows.sparkSession
-    group = spark.read.parquet(f"{path.rstrip('/')}/{LAYOUT}").first()["sols_per_partition"]
-    new = new_rows.withColumn(PART, _partition_key(group, delivery))
-    if group == 1:
-        return write_clustered(new, path, partition_by=[PART])
-    new = new.persist()
-    try:
-        parts = [r[0] for r in new.select(PART).distinct().collect()]
-        new_sols = new.select(F.col("sol").cast("int").alias("_sol")).distinct()
-        old = spark.read.parquet(path).where(F.col(PART).isin(parts))
-        old = old.join(F.broadcast(new_sols), F.col("sol").cast("int") == F.col("_sol"), "left_anti")
-        return write_clustered(old.select(*new.columns).unionByName(new), path, partition_by=[PART])
-    finally:
-        new.unpersist()
+    new = stored(_partitioned(new_rows), "merge-delivery")
+    key = F.when(F.col("sol") >= 0, F.concat(F.lit("sol "), F.col("sol"))).otherwise(F.concat(F.lit("file "), F.col(SOURCE)))
+    parts = [r[0] for r in new.select(PART).distinct().collect()]
+    old = new.sparkSession.read.parquet(path).where(F.col(PART).isin(parts)).withColumn("_key", key)
+    kept = old.join(new.select(key.alias("_key")).distinct(), "_key", "left_anti").select(*new.columns)
+    return write_clustered(kept.unionByName(new), path, partition_by=[PART])

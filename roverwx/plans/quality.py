@@ -54,7 +54,7 @@ def column_extremes(tables: dict[str, DataFrame]) -> DataFrame:
 def coverage_by_sol(df: DataFrame, columns: list[str] = D.DERIVED_MEASUREMENTS) -> DataFrame:
     """``(sol, column_name, n_rows, n_present, pct)``: percent of each sol's rows carrying a column."""
     counts = df.groupBy(F.col("sol").cast("int").alias("sol")).agg(
-        F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(c) for c in columns])
+        F.count(F.lit(1)).alias("n_rows"), *[F.count(as_double(c)).alias(c) for c in columns])
     long = unpivot_counts(counts, ["sol", "n_rows"], columns)
     return long.select("sol", "column_name", "n_rows", "n_present",
                        (F.lit(100.0) * F.col("n_present") / F.col("n_rows")).alias("pct"))
@@ -217,6 +217,6 @@ def sampling_gaps(derived: DataFrame, min_gap: float = 60.0) -> DataFrame:
     return consecutive_gaps(d, ["sol"], "SCLK", min_gap).select("sol", "gap_start", "gap_end", "gap_seconds")
 
 
-def sample_derived_rows(derived: DataFrame, n: int = D.PRESSURE_SAMPLE_CAP, seed: int = D.SEED) -> DataFrame:
+def sample_derived_rows(derived: DataFrame, n: int = D.DERIVED_SAMPLE_ROWS, seed: int = D.SEED) -> DataFrame:
     """A seeded uniform sample of ``n`` rows without replacement, all columns unchanged."""
     return sample_rows(derived, n, seed)

@@ -19,7 +19,7 @@ from roverwx.operators import distributions as dist
 from roverwx.operators.ordering import with_positions
 from roverwx.operators.reshape import unpivot_channels
 from roverwx.operators.sampling import sample_rows
-from roverwx.operators.seasons import label_seasons
+from roverwx.operators.seasons import in_span, label_seasons
 
 log = logging.getLogger(__name__)
 
@@ -48,28 +48,22 @@ def pressure_cycle(derived: DataFrame, calendar: DataFrame,
 
 # ---------------------------------------------------------- pressure distribution
 
-def pressure_readings(derived: DataFrame, cap: int = D.PRESSURE_SAMPLE_CAP, seed: int = D.SEED,
-                      limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
-    """Sampled rows first, then plausible pressure readings as double (``value``)."""
-    sampled = sample_rows(derived, cap, seed)
-    kept = sampled.where(F.col("PRESSURE").isNotNull() & below_in_type("PRESSURE", limit))
+def pressure_readings(derived: DataFrame, limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
+    """All plausible pressure readings as double (``value``)."""
+    kept = derived.where(F.col("PRESSURE").isNotNull() & below_in_type("PRESSURE", limit))
     return kept.select(as_double("PRESSURE").alias("value")).where(F.col("value").isNotNull())
 
 
-def pressure_distribution_histogram(derived: DataFrame, cap: int = D.PRESSURE_SAMPLE_CAP,
-                                    seed: int = D.SEED, limit: float = D.PRESSURE_READING_LIMIT,
+def pressure_distribution_histogram(derived: DataFrame, limit: float = D.PRESSURE_READING_LIMIT,
                                     bins: int = D.HISTOGRAM_BINS) -> DataFrame:
-    values = pressure_readings(derived, cap, seed, limit)
-    return dist.single_group(dist.histogram)(values, "value", bins)
+    return dist.single_group(dist.histogram)(pressure_readings(derived, limit), "value", bins, bounded_groups=True)
 
 
-def pressure_distribution_density(derived: DataFrame, cap: int = D.PRESSURE_SAMPLE_CAP,
-                                  seed: int = D.SEED, limit: float = D.PRESSURE_READING_LIMIT,
+def pressure_distribution_density(derived: DataFrame, limit: float = D.PRESSURE_READING_LIMIT,
                                   bins: int = D.HISTOGRAM_BINS,
                                   points: int = D.HISTOGRAM_DENSITY_POINTS) -> DataFrame:
     """Density on ``points`` points over [min, max], scaled to histogram counts."""
-    values = pressure_readings(derived, cap, seed, limit)
-    dens = dist.single_group(dist.kde)(values, "value", points, grid_from="range")
+    dens = dist.single_group(dist.kde)(pressure_readings(derived, limit), "value", points, grid_from="range", bounded_groups=True)
     width = (F.col("_max") - F.col("_min")) / bins
     return dens.select("i", "x", (F.col("_n") * width * F.col("density")).alias("count_density"))
 
@@ -97,15 +91,15 @@ def temperature_by_season_box(calibrated: DataFrame, calendar: DataFrame,
                               ords: list[int] = list(range(1, 9)),
                               cap: int = D.TEMPERATURE_SEASON_CAP, seed: int = D.SEED) -> DataFrame:
     temps = temperature_season_sample(calibrated, calendar, ords, cap, seed)
-    return dist.box_stats(temps, ["season", "ord"], "temp_c")
+    return dist.box_stats(temps, ["season", "ord"], "temp_c", bounded_groups=True)
 
 
 def temperature_by_season_outliers(calibrated: DataFrame, calendar: DataFrame,
                                    ords: list[int] = list(range(1, 9)),
                                    cap: int = D.TEMPERATURE_SEASON_CAP, seed: int = D.SEED) -> DataFrame:
     temps = temperature_season_sample(calibrated, calendar, ords, cap, seed)
-    box = dist.box_stats(temps, ["season", "ord"], "temp_c")
-    out = dist.box_outliers(temps, ["season", "ord"], "temp_c", box)
+    box = dist.box_stats(temps, ["season", "ord"], "temp_c", bounded_groups=True)
+    out = dist.box_outliers(temps, ["season", "ord"], "temp_c", box, bounded_groups=True)
     return out.select("season", "sol", "SCLK", "temp_c")
 
 
@@ -128,28 +122,14 @@ def _winter_temps(calibrated: DataFrame, sols: tuple[int, int]) -> DataFrame:
 def temperature_profile_density(calibrated: DataFrame, sols: tuple[int, int] = D.SECOND_WINTER,
                                 points: int = D.DENSITY_POINTS) -> DataFrame:
     temps = _winter_temps(calibrated, sols)
-    dens = dist.single_group(dist.kde)(temps, "temp_c", points)
+    dens = dist.single_group(dist.kde)(temps, "temp_c", points, bounded_groups=True)
     return dens.select("i", "x", "density")
 
 
 def temperature_profile_quartiles(calibrated: DataFrame,
                                   sols: tuple[int, int] = D.SECOND_WINTER) -> DataFrame:
-    """Exact quartiles; one row with n = 0 and null quartiles when there are no values.
-
-    Values are first reduced to distinct values with counts (a distributed
-    group-by), so the final percentile holds distinct temperatures, not rows.
-    """
-    wv = dist.weighted_values(_winter_temps(calibrated, sols), [], "temp_c")
-    agg = wv.agg(F.coalesce(F.sum(dist.WEIGHT), F.lit(0)).cast("long").alias("n"),
-                 F.percentile(F.col("temp_c"), [0.25, 0.5, 0.75], F.col(dist.WEIGHT)).alias("_q"))
-    return agg.select("n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-
-
-def temperature_profile_quartiles_approx(calibrated: DataFrame,
-                                         sols: tuple[int, int] = D.SECOND_WINTER,
-                                         accuracy: int = 10_000) -> DataFrame:
-    """Sketch quartiles (exact for small inputs); one row with n = 0 when there are no values."""
-    return dist.quantiles_approx(_winter_temps(calibrated, sols), [], "temp_c", accuracy=accuracy)
+    """Exact quartiles; one row with n = 0 and null quartiles when there are no values."""
+    return dist.overall_quantiles(_winter_temps(calibrated, sols), "temp_c")
 
 
 def temperature_profile_sample(calibrated: DataFrame, sols: tuple[int, int] = D.SECOND_WINTER,
@@ -163,58 +143,50 @@ def temperature_profile_sample(calibrated: DataFrame, sols: tuple[int, int] = D.
 # ------------------------------------------------------------ humidity by season
 
 def humidity_season_values(derived: DataFrame, calendar: DataFrame, ords: list[int] = [1, 2, 3, 4],
-                           floor: float = D.POSITIVE_FLOOR, cap: int = D.HUMIDITY_SEASON_CAP,
-                           seed: int = D.SEED) -> DataFrame:
-    """Filter first (non-null, above the floor in single precision), then sample per season."""
+                           floor: float = D.POSITIVE_FLOOR) -> DataFrame:
+    """``(season, ord, value)``: humidity above the floor in single precision, from the sols of the seasons."""
     h = F.col("LOCAL_RELATIVE_HUMIDITY")
-    rows = derived.where(h.isNotNull() & above_in_type(h, floor)).select("sol", "SCLK", h)
-    s = _season_sample(rows, calendar, ords, cap, seed,
-                       ["season", "ord", "sol", "SCLK", "LOCAL_RELATIVE_HUMIDITY"])
-    return s.select("season", "ord", as_double("LOCAL_RELATIVE_HUMIDITY").alias("value"))
+    rows = derived.where(in_span(calendar, ords) & h.isNotNull() & above_in_type(h, floor)).select("sol", as_double(h).alias("value"))
+    return label_seasons(rows, calendar, ords).select("season", "ord", "value")
 
 
 def humidity_by_season_density(derived: DataFrame, calendar: DataFrame, ords: list[int] = [1, 2, 3, 4],
-                               floor: float = D.POSITIVE_FLOOR, cap: int = D.HUMIDITY_SEASON_CAP,
-                               seed: int = D.SEED, points: int = D.DENSITY_POINTS) -> DataFrame:
-    values = humidity_season_values(derived, calendar, ords, floor, cap, seed)
-    dens = dist.kde(values, ["season"], "value", points)
+                               floor: float = D.POSITIVE_FLOOR, points: int = D.DENSITY_POINTS) -> DataFrame:
+    dens = dist.kde(humidity_season_values(derived, calendar, ords, floor), ["season"], "value", points, bounded_groups=True)
     return dens.select("season", "i", "x", "density")
 
 
 def humidity_by_season_box(derived: DataFrame, calendar: DataFrame, ords: list[int] = [1, 2, 3, 4],
                            floor: float = D.POSITIVE_FLOOR, cap: int = D.HUMIDITY_SEASON_CAP,
                            seed: int = D.SEED) -> DataFrame:
-    values = humidity_season_values(derived, calendar, ords, floor, cap, seed)
-    return dist.box_stats(values, ["season", "ord"], "value")
+    """Box statistics per season from at most ``cap`` sampled values each."""
+    values = humidity_season_values(derived, calendar, ords, floor)
+    return dist.box_stats(sample_rows(values, cap, seed, strata=["season", "ord"]), ["season", "ord"], "value", bounded_groups=True)
 
 
 # ---------------------------------------------------- radiation by orientation
 
 def radiation_readings(calibrated: DataFrame, sols: tuple[int, int] = D.FIRST_SUMMER,
-                       cap: int = D.RADIATION_SAMPLE_CAP, seed: int = D.SEED,
+                       cap: int | None = None, seed: int = D.SEED,
                        floor: float = D.POSITIVE_FLOOR) -> DataFrame:
-    """Sample rows first, then one reading per channel, drop missing, keep above the floor."""
-    rows = calibrated.where(F.col("sol").between(sols[0], sols[1]))
-    sampled = sample_rows(rows.select("sol", "SCLK", *D.RDS_CHANNELS), cap, seed)
-    long = unpivot_channels(sampled, value_name="reading")
+    """One row per channel reading above the floor, from all rows of the sols or ``cap`` sampled ones."""
+    rows = calibrated.where(F.col("sol").between(sols[0], sols[1])).select(*D.RDS_CHANNELS)
+    long = unpivot_channels(rows if cap is None else sample_rows(rows, cap, seed), value_name="reading")
     kept = long.where(above_in_type("reading", floor))
     return kept.select("orientation", as_double("reading").alias("value"))
 
 
 def radiation_by_orientation_density(calibrated: DataFrame, sols: tuple[int, int] = D.FIRST_SUMMER,
-                                     cap: int = D.RADIATION_SAMPLE_CAP, seed: int = D.SEED,
                                      floor: float = D.POSITIVE_FLOOR,
                                      points: int = D.DENSITY_POINTS) -> DataFrame:
-    values = radiation_readings(calibrated, sols, cap, seed, floor)
-    dens = dist.kde(values, ["orientation"], "value", points)
+    dens = dist.kde(radiation_readings(calibrated, sols, floor=floor), ["orientation"], "value", points, bounded_groups=True)
     return dens.select("orientation", "i", "x", "density")
 
 
 def radiation_by_orientation_quartiles(calibrated: DataFrame, sols: tuple[int, int] = D.FIRST_SUMMER,
                                        cap: int = D.RADIATION_SAMPLE_CAP, seed: int = D.SEED,
                                        floor: float = D.POSITIVE_FLOOR) -> DataFrame:
-    values = radiation_readings(calibrated, sols, cap, seed, floor)
-    return dist.quantiles(values, ["orientation"], "value")
+    return dist.quantiles(radiation_readings(calibrated, sols, cap, seed, floor), ["orientation"], "value", bounded_groups=True)
 
 
 # ------------------------------------------------------------------- wind rose
@@ -228,7 +200,7 @@ def wind_distribution(derived: DataFrame, sectors: int = D.WIND_SECTORS,
                       classes: int = D.WIND_SPEED_CLASSES) -> DataFrame:
     """Percent of all wind readings per direction sector and speed class (96 cells)."""
     rose = dist.single_group(dist.wind_rose)(wind_readings(derived), "speed", "direction",
-                                             sectors, classes)
+                                             sectors, classes, bounded_groups=True)
     return rose
 
 
@@ -237,7 +209,7 @@ def wind_rose_by_season(derived: DataFrame, calendar: DataFrame, sectors: int =
     readings = wind_readings(derived, ["sol"])
     readings = readings.where(F.col("speed").isNotNull() & F.col("direction").isNotNull())
     labelled = label_seasons(readings, calendar).drop("ord")
-    return dist.wind_rose(labelled, ["season"], "speed", "direction", sectors, classes)
+    return dist.wind_rose(labelled, ["season"], "speed", "direction", sectors, classes, bounded_groups=True)
 
 
 def wind_gusts(derived: DataFrame, sectors: int = D.WIND_SECTORS) -> DataFrame:
@@ -289,12 +261,6 @@ def _merge_sols(derived: DataFrame, calibrated: DataFrame) -> DataFrame:
                     "temp_c", *PROFILE_DERIVED, "LMST_ats_datetime")
 
 
-def sols_present(df: DataFrame, sols: list[int]) -> set[int]:
-    """Which of ``sols`` have rows; the sol predicate reaches the Parquet scan."""
-    rows = df.where(F.col("sol").isin(sols)).select(F.col("sol").cast("int")).distinct().collect()
-    return {r[0] for r in rows}
-
-
 def sol_profile(derived: DataFrame, calibrated: DataFrame, sol: int = D.PROFILE_SOL) -> DataFrame:
     """One sol's temperature, humidity, wind and downward irradiance in clock order.
 

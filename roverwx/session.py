@@ -13,24 +13,25 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "roverwx", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "roverwx", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
     partitions and turns joins into broadcasts only when the measured side is
-    small.  The UI is off: batch jobs do not need a web server.
+    small.  The UI is off: batch jobs do not need a web server.  The number of
+    shuffle partitions stays Spark's own unless the caller gives one.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,6 +39,8 @@ def build_session(master: str = "local[*]", app_name: str = "roverwx", shuffle_p
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -86,3 +89,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint folder."""
     root = require_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/roverwx/{name}/{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where job ``name`` keeps what it has processed of ``source``; the same on every call."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/roverwx/{name}/state-{zlib.crc32(source.rstrip('/').encode()):08x}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back.
+
+    Cuts the lineage: a lost executor costs a reread, not a recomputation.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

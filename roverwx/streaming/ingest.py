@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from typing import Callable, Union
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,31 +36,41 @@ from roverwx.plans import optimize as opt
 from roverwx.sources import archive_csv
 
 LISTING_COLUMNS = ["file_id", "path", "dir", "file_name", "bytes", "modified_at", "header"]
-# Up to this many touched folders, stored raw rows are read through a pushed-down
-# path-prefix filter (row groups of other folders are skipped); above it a
-# semi-join on the file paths is used.
-PREFIX_FILTER_LIMIT = 256
 
 RawReader = Callable[[DataFrame], dict]
 
 
-def stored_rows(raw: dict[str, DataFrame], prefix_limit: int = PREFIX_FILTER_LIMIT) -> RawReader:
-    """Raw rows of the given files from stored raw tables keyed by sensor."""
+def stored_rows(raw: dict[str, DataFrame]) -> RawReader:
+    """Raw rows of the given files from stored raw tables keyed by sensor.
+
+    The span of the files' paths reaches the Parquet scan, which skips what lies outside.
+    """
     def read(files: DataFrame) -> dict[str, DataFrame]:
-        paths = files.select("path")
-        dirs = [r[0] for r in files.select("dir").distinct().limit(prefix_limit + 1).collect()]
-        out = {}
-        for sensor, df in raw.items():
-            if len(dirs) <= prefix_limit:
-                near = F.lit(False)
-                for d in dirs:
-                    near = near | F.col("path").startswith(f"{d}/")
-                df = df.where(near)
-            out[sensor] = df.join(paths, "path", "left_semi")
-        return out
+        first, last = files.agg(F.min("path"), F.max("path")).first()
+        span = F.col("path").between(first, last)
+        return {sensor: df.where(span).join(files.select("path"), "path", "left_semi") for sensor, df in raw.items()}
     return read
 
 
+def deliveries(listing: DataFrame, landing: str, parts: int = 3) -> DataFrame:
+    """The file listing as a stream in ``modified_at`` order.
+
+    Files that ``landing`` does not hold yet are added to it in ``parts``
+    deliveries, oldest first, and the stream takes one delivery file at a time.
+    """
+    spark = listing.sparkSession
+    try:
+        waiting = listing.join(spark.read.parquet(landing).select("path"), "path", "left_anti")
+    except AnalysisException:  # nothing has landed yet
+        waiting = listing
+    age = F.unix_seconds(F.col("modified_at").cast("timestamp"))
+    cuts = waiting.agg(F.percentile_approx(age, [i / parts for i in range(1, parts)])).first()[0] or []
+    number = sum((F.when(age > cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))
+    for part in range(len(set(cuts)) + 1):
+        waiting.where(number == part).select(*LISTING_COLUMNS).write.mode("append").parquet(landing)
+    return spark.readStream.schema(listing.select(*LISTING_COLUMNS).schema).option("maxFilesPerTrigger", 1).parquet(landing)
+
+
 def archive_rows(spark: SparkSession, root: str, level: str) -> RawReader:
     """Raw rows of the given files read from their CSV files under ``root``."""
     sensors = [s for s, lv in archive_csv.PRODUCT_LEVEL.items() if lv == level]
@@ -115,9 +126,10 @@ class FolderIngest:
         batch = batch.select(*LISTING_COLUMNS)
         if self.archive_root is not None:
             batch = archive_csv.add_headers(self.spark, self.archive_root, batch)
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{self.state}/arrived/batch_id={batch_id}")
+        landed = f"{self.state}/arrived/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(landed)
+        batch = self.spark.read.parquet(landed)
+        if not batch.isEmpty():
             arrived = self.spark.read.parquet(f"{self.state}/arrived").where(F.col("batch_id") <= batch_id)
             dirs = batch.select("dir").distinct()
             files = arrived.join(dirs, "dir", "left_semi").drop("batch_id")
@@ -126,10 +138,7 @@ class FolderIngest:
             rows.write.mode("overwrite").parquet(f"{self.state}/table/batch_id={batch_id}")
             rejects = result.rejects.join(files.select("path", "dir"), "path")
             rejects.write.mode("overwrite").parquet(f"{self.state}/rejects/batch_id={batch_id}")
-            result.release()
             dirs.write.mode("overwrite").parquet(f"{self.state}/versions/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
 
     def _current(self, name: str) -> DataFrame:
         versions = self.spark.read.parquet(f"{self.state}/versions")

@@ -1,46 +1,39 @@
 """Keyed running aggregates kept current by Structured Streaming.
 
 ``run_rollup`` maintains per-key sums and counts with Spark's streaming
-aggregation (the state lives in the query's checkpoint), and in update mode
-writes each micro-batch's changed keys to ``<state>/updates/batch_id=<n>``.
-A batch folder is overwritten when Spark replays that batch after a failure,
-so the update log holds each batch exactly once.  ``latest`` reads the log
-and keeps, for every key, the row of the highest batch: the current value.
+aggregation, whose state lives in the query's checkpoint.  Every micro-batch
+replaces the one result table ``<state>/result``.  A batch that fails is
+replayed from the checkpoint and writes the table again, so a stop and restart
+neither loses nor counts twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def run_rollup(stream: DataFrame, keys: list[Column], aggs: list[Column], state_dir: str,
-               available_now: bool = True) -> None:
-    """Runs the streaming aggregate until all available input is processed."""
-    agg = stream.groupBy(*keys).agg(*aggs)
-    updates = f"{state_dir.rstrip('/')}/updates"
+def run_rollup(stream: DataFrame, keys: list[Column], aggs: list[Column], state_dir: str) -> DataFrame:
+    """Processes all input that is available now and returns the current value of every key."""
+    rollup = stream.groupBy(*keys).agg(*aggs)
+    result = f"{state_dir.rstrip('/')}/result"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(result)
 
-    writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    query.awaitTermination()
-
-
-def latest(spark: SparkSession, state_dir: str, keys: list[str]) -> DataFrame:
-    """The current row of every key: the one from the most recent batch."""
-    log = spark.read.parquet(f"{state_dir.rstrip('/')}/updates")
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    rollup.writeStream.outputMode("complete").foreachBatch(replace).option(
+        "checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    try:
+        return stream.sparkSession.read.schema(rollup.schema).parquet(result)
+    except AnalysisException:  # no row has arrived yet
+        return stream.sparkSession.createDataFrame([], rollup.schema)
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stored table of ``folder`` read as a stream of its Parquet files."""
+    """A stored table of ``folder``, one file or a folder of part files, read as a stream of its files."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A streaming source takes a single file only as the match of a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")

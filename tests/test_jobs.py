@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roverwx import jobs
@@ -20,19 +21,30 @@ def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.mark.parametrize("group", [1, 4])
-def test_upsert_replaces_whole_sols_and_is_idempotent(spark, scratch, group):
-    # invented rows: sols 1, 2 and unknown in the table; the delivery covers 2, 3 and unknown
-    target = spark.createDataFrame([(1.0, 1.0, 1), (2.0, 2.0, 2), (2.5, 2.5, 2), (9.0, 9.0, -1)], SCHEMA)
-    new = spark.createDataFrame([(20.0, 20.0, 2), (30.0, 30.0, 3), (90.0, 90.0, -1)], SCHEMA)
+def test_upsert_replaces_whole_sols_and_is_idempotent(spark, scratch):
+    # invented rows: sols 1, 2, 40 and unknown in the table; the deliveries cover 2, 3 and unknown
+    target = spark.createDataFrame([(1.0, 1.0, 1), (2.0, 2.0, 2), (2.5, 2.5, 2), (4.0, 4.0, 40), (9.0, 9.0, -1)], SCHEMA)
+    rows = [(20.0, 20.0, 2, "a"), (30.0, 30.0, 3, "a"), (90.0, 90.0, -1, "a"), (90.0, 90.0, -1, "a")]
+    new = lambda more: spark.createDataFrame(rows + more, SCHEMA + ", _source string")
     path = f"{scratch}/table"
-    opt.store_by_sol(target, path, group=group)
-    opt.upsert_sols(new, path, "d1")
-    once = _bag(spark.read.parquet(path).select("SCLK", "PRESSURE", "sol"))
-    opt.upsert_sols(new, path, "d1")
-    twice = _bag(spark.read.parquet(path).select("SCLK", "PRESSURE", "sol"))
-    expected = Counter([(1.0, 1.0, 1), (9.0, 9.0, -1), (20.0, 20.0, 2), (30.0, 30.0, 3), (90.0, 90.0, -1)])
-    assert once == expected and twice == expected
+    opt.store_by_sol(target, path)
+    kept = [(1.0, 1.0, 1), (4.0, 4.0, 40), (9.0, 9.0, -1)]
+    # the same delivery again, then a larger one that holds it
+    for more in ([], [], [(95.0, 95.0, -1, "b")]):
+        opt.upsert_sols(new(more), path)
+        assert _bag(spark.read.parquet(path).select("SCLK", "PRESSURE", "sol")) == Counter(kept + [r[:3] for r in rows + more])
+
+
+def test_a_table_is_not_stored_over_another(spark, scratch):
+    target = spark.createDataFrame([(1.0, 1.0, 1)], SCHEMA)
+    opt.store_by_sol(target, f"{scratch}/table")
+    with pytest.raises(AnalysisException):
+        opt.store_by_sol(target, f"{scratch}/table")
+
+
+def test_sols_beyond_the_small_integers_are_unknown(spark):
+    sols = spark.createDataFrame([("0075",), ("40000",), (None,), ("x",)], "sol string").select(opt.stored_sol().alias("s")).collect()
+    assert [r.s for r in sols] == [75, -1, -1, -1]
 
 
 def test_upsert_job_keeps_untouched_sols(spark, sf0001):

@@ -9,8 +9,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from roverwx import jobs
 from roverwx.plans import consolidate as cons
 from roverwx.plans import optimize as opt
+from roverwx.sources import tables as tb
 from roverwx.streaming import daily
 from roverwx.streaming.ingest import LISTING_COLUMNS, FolderIngest, run_ingest
 from tests.test_consolidate import Archive, anc
@@ -63,15 +65,13 @@ def test_streaming_daily_aggregates_match_batch(spark, scratch):
     state = f"{scratch}/cycle"
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(src)
-    daily.update_pressure_cycle(stream, state)
-    got = {(r.sol, r.season): (r.mean_pressure, r.n) for r in daily.pressure_cycle_view(spark, state, cal).collect()}
+    got = {(r.sol, r.season): (r.mean_pressure, r.n) for r in daily.pressure_cycle(stream, cal, state).collect()}
     assert got == {(1, "Spring Year 1"): (710.0, 2), (5, "Summer Year 1"): (650.0, 1)}
 
     cov_state = f"{scratch}/coverage"
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
-    daily.update_coverage(stream, cov_state, columns=["PRESSURE", "LOCAL_RELATIVE_HUMIDITY"])
     cov = {(r.sol, r.column_name): (r.n_rows, r.n_present) for r in
-           daily.coverage_view(spark, cov_state, columns=["PRESSURE", "LOCAL_RELATIVE_HUMIDITY"]).collect()}
+           daily.coverage(stream, cov_state, columns=["PRESSURE", "LOCAL_RELATIVE_HUMIDITY"]).collect()}
     assert cov[(1, "PRESSURE")] == (3, 2) and cov[(3, "LOCAL_RELATIVE_HUMIDITY")] == (2, 1)
 
 
@@ -102,19 +102,31 @@ def test_archive_stream_reads_only_arrived_files(spark, sf0001, scratch):
     assert _bag(got) == _bag(expected.select(*got.columns))
 
 
-def test_stored_rows_prefix_filter_and_semi_join_agree(spark, sf0001):
+def test_stored_rows_are_those_of_the_files(spark, sf0001):
     from roverwx.sources import tables as tb
     from roverwx.streaming.ingest import stored_rows
 
-    listing = tb.product_files(spark, sf0001)
-    derived_dirs = listing.where(F.col("file_name").contains("DER_ANCILLARY")).select("dir").distinct()
-    dirs = [r[0] for r in derived_dirs.orderBy("dir").limit(2).collect()]
-    files = listing.where(F.col("dir").isin(dirs))
+    listing = tb.product_files(spark, sf0001).where(F.col("file_name").contains("DER_")).orderBy("path").limit(3).cache()
+    paths = [r.path for r in listing.collect()]
     raw = tb.raw_products(spark, sf0001, "DER")
-    narrow = stored_rows(raw)(files)
-    wide = stored_rows(raw, prefix_limit=0)(files)
-    for sensor in raw:
-        assert _bag(narrow[sensor]) == _bag(wide[sensor]), sensor
-        assert narrow[sensor].where(~F.col("path").startswith(dirs[0] + "/") &
-                                    ~F.col("path").startswith(dirs[1] + "/")).count() == 0
-    assert sum(df.count() for df in narrow.values()) > 0
+    for sensor, rows in stored_rows(raw)(listing).items():
+        assert _bag(rows) == _bag(raw[sensor].where(F.col("path").isin(paths))), sensor
+
+
+def test_registered_streams_resume_on_tables_of_several_files(spark, sf0001, scratch):
+    """Part of each table arrives first; the rest is added before the job runs again with the same state."""
+    folder = f"{scratch}/tables"
+    for name in ("season_calendar", "der_ancillary", "der_ps", "der_rhs", "der_tirs", "der_ws"):
+        tb.load(spark, sf0001, name).write.parquet(f"{folder}/{name}.parquet")
+    derived, files = tb.derived_env(spark, sf0001), tb.product_files(spark, sf0001)
+    late = F.col("file_id") % 3 == 0
+    for number, (some, listed) in enumerate([(F.col("sol") % 2 == 0, ~late), (F.col("sol") % 2 != 0, late)]):
+        derived.where(some).repartition(3).write.mode("append").parquet(f"{folder}/derived_env.parquet")
+        files.where(listed).repartition(2).write.mode("append").parquet(f"{folder}/product_files.parquet")
+        cycle = jobs.pressure_cycle_stream(spark, folder, f"{scratch}/cycle")
+        coverage = jobs.coverage_stream(spark, folder, f"{scratch}/coverage")
+        table = jobs.ingest_derived_stream(spark, folder, f"{scratch}/ingest")
+        rounded = lambda df: Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+        assert rounded(cycle) == rounded(jobs.pressure_cycle(spark, folder)), number
+        assert rounded(coverage) == rounded(jobs.coverage_all_sols(spark, folder)), number
+        assert _bag(table.fillna(-99)) == _bag(jobs.optimize_derived(spark, folder).fillna(-99)), number
