@@ -323,22 +323,29 @@ def match_companions(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------- consolidation and storage
 
-def _consolidate(spark: SparkSession, folder: str, level: str):
-    pf = tb.product_files(spark, folder)
-    raw = tb.raw_products(spark, folder, level)
-    result = cons.consolidate_derived(pf, raw) if level == "DER" else cons.consolidate_calibrated(pf, raw)
-    if result.anchors.limit(1).count() == 0:
+def _with_anchors(result: cons.Consolidation, level: str) -> cons.Consolidation:
+    if result.anchors.isEmpty():
         raise ValueError(f"no {level} anchor file found in the archive listing")
     return result
 
 
-def _materialise_consolidation(spark: SparkSession, folder: str, level: str, name: str):
-    """Runs consolidation, stores rows and rejects, writes the CSV export; returns the paths."""
-    result = _consolidate(spark, folder, level)
+def _consolidate(spark: SparkSession, folder: str, level: str) -> cons.Consolidation:
+    pf = tb.product_files(spark, folder)
+    raw = tb.raw_products(spark, folder, level)
+    return _with_anchors(cons.consolidate_derived(pf, raw) if level == "DER" else cons.consolidate_calibrated(pf, raw), level)
+
+
+def _write_consolidation(spark: SparkSession, result: cons.Consolidation, name: str) -> tuple[str, DataFrame]:
+    """Stores rows and rejects in a folder of their own; returns it and the rows read back."""
     run = session.work_dir(spark, name)
-    result.rows.write.parquet(f"{run}/rows")
+    result.rows.drop("dir", "anchor_path").write.parquet(f"{run}/rows")
     result.rejects.write.parquet(f"{run}/rejects")
-    rows = spark.read.parquet(f"{run}/rows")
+    return run, spark.read.parquet(f"{run}/rows")
+
+
+def _materialise_consolidation(spark: SparkSession, folder: str, level: str, name: str):
+    """Runs consolidation, stores rows and rejects, writes the CSV export; returns the run's folder, rows and columns."""
+    run, rows = _write_consolidation(spark, _consolidate(spark, folder, level), name)
     columns = cons.DERIVED_COLUMNS if level == "DER" else cons.CALIBRATED_COLUMNS
     write_csv_export(rows.select(*columns), f"{run}/export_csv")
     if level == "CAL":
@@ -369,16 +376,20 @@ def calibrated_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _consolidate(spark, folder, "CAL").rejects
 
 
-def consolidate_archive(spark: SparkSession, root: str, level: str) -> cons.Consolidation:
+def consolidate_archive(spark: SparkSession, root: str, level: str, every_column: bool = False) -> DataFrame:
     """Consolidation straight from a tree of product CSV files under ``root``.
 
     The tree is listed and read under each file's own header (see
-    ``roverwx.sources.archive_csv``); ``level`` is ``DER`` or ``CAL``.
+    ``roverwx.sources.archive_csv``); ``level`` is ``DER`` or ``CAL``.  With
+    ``every_column`` a calibrated table keeps all columns that any file has.
+    Rows, rejected files and the CSV export are written like those of a
+    consolidation from stored tables.
     """
-    listing, raw = archive_csv.read_archive(spark, root, level)
-    if level == "DER":
-        return cons.consolidate_derived(listing, raw)
-    return cons.consolidate_calibrated(listing, raw)
+    listing, raw = archive_csv.read_archive(spark, root, level, every_column)
+    result = (cons.consolidate_derived if level == "DER" else cons.consolidate_calibrated)(listing, raw)
+    run, rows = _write_consolidation(spark, _with_anchors(result, level), "consolidate_archive")
+    write_csv_export(rows, f"{run}/export_csv")
+    return rows
 
 
 def _store_typed(spark: SparkSession, folder: str, level: str, name: str) -> tuple[str, list[str]]:
@@ -410,12 +421,17 @@ def storage_report(spark: SparkSession, folder: str) -> DataFrame:
 def optimize_consolidated_csv(spark: SparkSession, csv_path: str, level: str, out_path: str) -> DataFrame:
     """Types a consolidated CSV (one file or an export folder) and stores it clustered by sol.
 
-    ``level`` is ``DER`` or ``CAL``; returns the stored table read back.
+    ``level`` is ``DER`` or ``CAL``.  Number columns beyond those of the
+    consolidated table are kept, narrowed by their values.  Returns the stored
+    table read back.
     """
-    clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
-    columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
-    write_clustered(clean(read_consolidated_csv(spark, csv_path)), out_path)
-    return spark.read.parquet(out_path).select(*columns)
+    derived = level == "DER"
+    rows = read_consolidated_csv(spark, csv_path)
+    more = [c for c in rows.columns if c not in (cons.DERIVED_COLUMNS if derived else cons.CALIBRATED_COLUMNS)]
+    typed = (opt.clean_derived if derived else opt.clean_calibrated)(rows, keep=more)
+    write_clustered(opt.narrow_numbers(typed, more), out_path)
+    log.info("storage: %s", archive.storage_sizes(spark, {"csv": csv_path, "parquet": out_path}).collect())
+    return spark.read.parquet(out_path).select(*(opt.DERIVED_TABLE_COLUMNS if derived else opt.CALIBRATED_TABLE_COLUMNS), *more)
 
 
 def optimize_derived(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,16 +59,17 @@ def clean_calibrated(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *(keep or []))
 
 
-def narrow_integers(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Whole-number text or number ``columns`` as smallint if their greatest value is below 32767, else int.
+def narrow_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Number ``columns`` as smallint if all values are whole and below 32767, as int if whole, else as float.
 
-    One aggregate finds the greatest values of the whole table.
+    One aggregate over the whole table decides for every column.
     """
     if not columns:
         return df
-    values = {c: F.col(c).cast("double").cast("int") for c in columns}
-    most = df.agg(*[F.max(v).alias(c) for c, v in values.items()]).first()
-    return df.withColumns({c: v.cast("smallint" if (most[c] or 0) < 32767 else "int") for c, v in values.items()})
+    found = df.agg(*[F.struct(F.max(c).alias("most"), F.coalesce(F.bool_and(F.col(c) == F.floor(c)), F.lit(True)).alias("whole")).alias(c)
+                     for c in columns]).first()
+    kind = lambda v: "float" if not v.whole else "smallint" if (v.most or 0) < 32767 else "int"
+    return df.withColumns({c: F.col(c).cast(kind(found[c])) for c in columns})
 
 
 def conform(df: DataFrame, schema) -> DataFrame:

@@ -76,7 +76,8 @@ def archive_rows(spark: SparkSession, root: str, level: str) -> RawReader:
     sensors = [s for s, lv in archive_csv.PRODUCT_LEVEL.items() if lv == level]
 
     def read(files: DataFrame) -> dict[str, DataFrame]:
-        return {s: archive_csv.read_product_rows(spark, root, files, s) for s in sensors}
+        folders = [r[0] for r in files.select("dir").distinct().collect()]
+        return {s: archive_csv.read_product_rows(spark, root, files, s, folders=folders) for s in sensors}
     return read
 
 
