@@ -18,13 +18,13 @@ ANCHOR_OF_LEVEL = {"DER": "ANCILLARY", "CAL": "ATS"}
 COMPANIONS_OF_LEVEL = {"DER": D.DERIVED_COMPANIONS, "CAL": D.CALIBRATED_COMPANIONS}
 
 
-def discover_files(product_files: DataFrame) -> DataFrame:
-    """Manifest of product CSVs: ``(path, dir, sol, level, sensor, version, bytes, modified_at)``."""
+def discover_files(product_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Manifest of product CSVs: ``(path, dir, sol, level, sensor, version, bytes, modified_at)`` and columns to ``keep``."""
     parsed = product_files.where(F.col("file_name").rlike(PRODUCT_PATTERN))
     cols = manifest_columns(F.col("file_name"))
     return parsed.select("path", "dir", cols["sol"].alias("sol"), cols["level"].alias("level"),
                          cols["sensor"].alias("sensor"), cols["version"].alias("version"), "bytes",
-                         F.col("modified_at").cast("timestamp_ntz").alias("modified_at"))
+                         F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), *keep)
 
 
 def archive_size_report(product_files: DataFrame) -> DataFrame:
@@ -59,48 +59,29 @@ def table_version(df: DataFrame) -> str:
     return str(files.agg(F.bit_xor(F.xxhash64("*"))).first()[0])
 
 
-def _expected(sensor: str) -> list[str]:
-    return D.REQUIRED_COLUMNS[sensor]
-
-
 def header_conformance(product_files: DataFrame) -> DataFrame:
-    """Per product file: expected header names that are missing, extra names, and order."""
-    manifest = discover_files(product_files).where(F.col("sensor").isin(list(D.REQUIRED_COLUMNS)))
-    files = manifest.join(product_files.select("path", "header"), "path")
+    """Per product file: expected header names that are missing, extra names, and order.
+
+    A thermal file needs its clock and any one of its three measurements.
+    """
+    files = discover_files(product_files, keep=("header",)).where(F.col("sensor").isin(list(D.REQUIRED_COLUMNS)))
     names = header_names(F.col("header"))
-    parts = []
-    for sensor, expected in D.REQUIRED_COLUMNS.items():
-        exp = F.array(*[F.lit(c) for c in expected])
-        if sensor == "TIRS":
-            three = F.array(*[F.lit(c) for c in D.TIRS_MEASUREMENTS])
-            none_present = F.size(F.array_intersect(three, names)) == 0
-            missing = F.array_union(
-                F.when(~F.array_contains(names, "SCLK"), F.array(F.lit("SCLK"))).otherwise(F.array()),
-                F.when(none_present, three).otherwise(F.array()))
-            present = F.filter(exp, lambda c: F.array_contains(names, c))
-            complete = F.array_contains(names, "SCLK") & ~none_present
-        else:
-            missing = F.filter(exp, lambda c: ~F.array_contains(names, c))
-            present = exp
-            complete = F.size(missing) == 0
-        positions = F.transform(present, lambda c: F.array_position(names, c))
-        in_order = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(positions) - 1, F.lit(1))),
-                               F.lit(True),
-                               lambda acc, i: acc & F.coalesce(
-                                   F.get(positions, i - 1) < F.get(positions, i), F.lit(True)))
-        extra = F.filter(names, lambda c: ~F.array_contains(exp, c))
-        part = files.where(F.col("sensor") == sensor).select(
-            "path", "sensor",
-            F.when(F.col("header").isNull(), F.array_join(F.array_sort(exp), ","))
-             .otherwise(F.array_join(F.array_sort(missing), ",")).alias("missing"),
-            F.when(F.col("header").isNull(), F.lit("")).otherwise(F.array_join(F.array_sort(extra), ","))
-             .alias("extra"),
-            F.when(F.col("header").isNull(), F.lit(False)).otherwise(complete & ~in_order).alias("reordered"))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    literal = lambda values: F.array(*[F.lit(v) for v in values])
+    expected = F.coalesce(*[F.when(F.col("sensor") == s, literal(columns)) for s, columns in D.REQUIRED_COLUMNS.items()])
+    checked = files.select("path", "sensor", "header", names.alias("names"), expected.alias("expected")).select(
+        "*", F.filter("expected", lambda c: F.array_contains("names", c)).alias("present"))
+    thermal = F.col("sensor") == "TIRS"
+    measured = F.size(F.array_intersect("present", literal(D.TIRS_MEASUREMENTS))) > 0
+    absent = F.array_except("expected", "present")
+    missing = F.when(thermal & measured, F.array_except(absent, literal(D.TIRS_MEASUREMENTS))).otherwise(absent)
+    places = F.transform("present", lambda c: F.array_position("names", c))
+    extra = F.filter("names", lambda c: ~F.array_contains("expected", c))
+    listed = lambda values: F.array_join(F.array_sort(values), ",")
+    empty = F.col("header").isNull()
+    return checked.select(
+        "path", "sensor", listed(F.when(empty, F.col("expected")).otherwise(missing)).alias("missing"),
+        F.when(empty, "").otherwise(listed(extra)).alias("extra"),
+        F.when(empty, False).otherwise((F.size(missing) == 0) & (places != F.array_sort(places))).alias("reordered"))
 
 
 def clock_parse_failures(raw: dict[str, DataFrame]) -> DataFrame:
@@ -132,7 +113,7 @@ def solar_time_parse_summary(anchors: list[DataFrame]) -> DataFrame:
 
 def file_version_conflicts(product_files: DataFrame) -> DataFrame:
     """Folders holding several versions of one sol and sensor, and the version consolidation uses."""
-    m = discover_files(product_files).join(product_files.select("path", "file_name"), "path")
+    m = discover_files(product_files, keep=("file_name",))
     g = m.groupBy("dir", "sol", "level", "sensor").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.array_join(F.array_sort(F.collect_list("version")), ",").alias("versions"),
