@@ -160,7 +160,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, top: int, sample_rows: int
     return QualityModel(values, thresholds)
 
 
-def graded(docs: DataFrame, model: QualityModel, least_tail: float = 0.8) -> DataFrame:
+def graded(docs: DataFrame, model: QualityModel, least_tail: float = 0.7) -> DataFrame:
     """Add ``expected_grade``, ``top_grade_probability`` and ``kept`` to ``docs``.
 
     A document is kept if its probability of the top grade is at least

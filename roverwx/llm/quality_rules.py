@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roverwx.llm.common import let, stored, words_of
+from roverwx.llm.common import let, words_of
+from roverwx.session import stored
 
 #: Share of each group's rows that an estimate rests on.
 CORE = 0.75

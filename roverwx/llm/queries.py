@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roverwx.llm.classifier import fit_quality, graded
-from roverwx.llm.common import table, words_of
+from roverwx.llm.common import words_of
 from roverwx.llm.decontamination import with_leaks
 from roverwx.llm.html_text import extracted_text
 from roverwx.llm.lm_scoring import scored
@@ -15,13 +15,14 @@ from roverwx.llm.quality_rules import quality_verdicts
 from roverwx.llm.secrets import KINDS, secret_spans
 from roverwx.llm.sharding import shard_of, shuffle_into_shards
 from roverwx.llm.simhash import near_duplicates
+from roverwx.sources.tables import load
 
 SHARDS = 40
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources at target weights takes."""
-    docs = table(spark, folder, "documents").select("doc_id", "source", F.size(words_of(F.col("text"))).alias("words"))
+    docs = load(spark, folder, "documents").select("doc_id", "source", F.size(words_of(F.col("text"))).alias("words"))
     return mix_sources(docs, F.col("words")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
@@ -33,14 +34,14 @@ def document_ratings(labels: DataFrame) -> DataFrame:
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document and whether the quality classifier keeps it."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    model = fit_quality(docs, document_ratings(table(spark, folder, "labels")), top=2)
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(docs, document_ratings(load(spark, folder, "labels")), top=2)
     return graded(docs, model).drop("text")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts of the known formats and the places of all."""
-    found = table(spark, folder, "documents").select("doc_id", secret_spans(F.col("text")).alias("spans"))
+    found = load(spark, folder, "documents").select("doc_id", secret_spans(F.col("text")).alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     return found.select(
@@ -50,13 +51,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
-    groups = near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+    groups = near_duplicates(load(spark, folder, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and place of every document in a random order, and its shard if there were one more."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = load(spark, folder, "documents").select("doc_id", "text")
     return shuffle_into_shards(docs, SHARDS).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
@@ -65,23 +66,23 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item that they cover."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    return with_leaks(docs, table(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
+    docs = load(spark, folder, "documents").select("doc_id", "text")
+    return with_leaks(docs, load(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document by models learned from four fifths of them."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = load(spark, folder, "documents").select("doc_id", "text")
     fifth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
     return scored(docs, held_out=fifth == 1)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and the verdict of the quality rules."""
-    return quality_verdicts(table(spark, folder, "documents").select("doc_id", "lang", "source", "text"))
+    return quality_verdicts(load(spark, folder, "documents").select("doc_id", "lang", "source", "text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    pages = table(spark, folder, "pages").select("page_id", "url", extracted_text(F.col("html")).alias("text"))
+    pages = load(spark, folder, "pages").select("page_id", "url", extracted_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))

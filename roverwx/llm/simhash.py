@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roverwx.llm.common import stored, whole_row
+from roverwx.llm.common import whole_row
 from roverwx.llm.components import connected_components
+from roverwx.session import stored
 
 #: Greatest distance that the two segments and their halves can guarantee to find.
 MOST_BITS = 3
