@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roverwx.llm.classifier import fit_quality, graded
-from roverwx.llm.common import stored, table, words_of
+from roverwx.llm.common import words_of
 from roverwx.llm.decontamination import with_leaks
 from roverwx.llm.mixing import mix_sources, repeated
 from roverwx.llm.queries import SHARDS, document_ratings
 from roverwx.llm.sharding import shuffle_into_shards
 from roverwx.llm.simhash import one_of_each
+from roverwx.session import stored
+from roverwx.sources.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on the table ``labels``, rejects."""
-    model = fit_quality(docs, document_ratings(table(spark, folder, "labels")), top=2)
+    model = fit_quality(docs, document_ratings(load(spark, folder, "labels")), top=2)
     return graded(docs, model).filter("kept").select(docs.columns)
 
 
@@ -31,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
-    return with_leaks(docs, table(spark, folder, "benchmark")).filter(F.size("leaks") == 0).select(docs.columns)
+    return with_leaks(docs, load(spark, folder, "benchmark")).filter(F.size("leaks") == 0).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages on the table ``documents`` of ``folder``; the shards as one table."""
-    docs = table(spark, folder, "documents")
+    docs = load(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"corpus-{name}")
     return docs
