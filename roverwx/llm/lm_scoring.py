@@ -28,7 +28,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from roverwx.session import stored
@@ -71,6 +71,15 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[Row]:
+    """The words of ``counts`` above the least count that at most ``most`` words reach, most frequent first."""
+    reached = F.sum("words").over(Window.orderBy(F.desc("n")))
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("reached", reached)
+    least = by_count.filter(F.col("reached") <= most).agg(F.min("n")).first()[0]
+    rows = counts.filter(F.col("n") >= F.lit(least)).collect() if least else []
+    return sorted(rows, key=lambda r: (-r.n, r.word))
+
+
 def shared_class(word: bytes) -> int:
     """The class of a word that has none of its own, by its last two bytes."""
     return 1 + OWN + zlib.crc32(word[-2:]) % SHARED
@@ -218,8 +227,7 @@ def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
     texts = rows.filter("not held_out").select("text")
     counts = stored(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
-    lexicon = sc.broadcast(Lexicon({r.word.encode(): r.n for r in frequent}))
+    lexicon = sc.broadcast(Lexicon({r.word.encode(): r.n for r in frequent_words(counts, HELD_WORDS)}))
 
     @F.arrow_udf("int")
     def classes(words: pa.Array) -> pa.Array:
