@@ -121,4 +121,5 @@ def leaks_of(text: Column, held: Broadcast[Items]) -> Column:
     def leaks(texts: pa.Array) -> pa.Array:
         return pa.array([held.value.leaks(t.as_py()) for t in texts], LEAKS)
 
-    return leaks(text)
+    # Spark would repeat the call in filters that it derives from the result; it does not repeat a nondeterministic one.
+    return leaks.asNondeterministic()(text)
