@@ -55,6 +55,8 @@ def weighted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(WEIGHT)))
 
 
+#: Grid points of a density that are summed in one aggregate.
+BLOCK = 20
 #: Slices of the value range per doubling of the value.
 SLICES = 512
 
@@ -183,13 +185,16 @@ def kde(df: DataFrame, keys: list[str], value: str, points: int = 100, cut: floa
     else:
         start, stop = F.col("_min"), F.col("_max")
     st = st.select("*", start.alias("_start"), ((stop - start) / (points - 1)).alias("_step"))
-    wv = weighted_values(df, keys, value).join(_small(st, bounded_groups), keys)
+    # A row is repeated once per block of grid points and adds to all points of the block in one aggregate.
+    wv = weighted_values(df, keys, value).join(_small(st, bounded_groups), keys).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), F.lit(points - 1), F.lit(BLOCK))))
     x = lambda i: F.col("_start") + i * F.col("_step")
-    kernel = lambda i: F.col(WEIGHT) * F.exp(-0.5 * F.pow((x(i) - F.col(value)) / F.col("_h"), 2))
-    shape = ["_n", "_h", "_min", "_max", "_start", "_step"]
-    sums = wv.groupBy(*keys, *shape).agg(*[F.sum(kernel(i)).alias(f"_{i}") for i in range(points)])
+    kernel = lambda i: F.col(WEIGHT) * F.exp(-0.5 * F.pow((x(F.col("_block") + i) - F.col(value)) / F.col("_h"), 2))
+    shape = ["_n", "_h", "_min", "_max", "_start", "_step", "_block"]
+    sums = wv.groupBy(*keys, *shape).agg(*[F.sum(kernel(i)).alias(f"_{i}") for i in range(BLOCK)])
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return sums.select(*keys, *shape, F.posexplode(F.array(*[f"_{i}" for i in range(points)])).alias("i", "_s")).select(
+    return sums.select(*keys, *shape, F.posexplode(F.array(*[f"_{i}" for i in range(BLOCK)])).alias("_at", "_s")).withColumn(
+        "i", F.col("_block") + F.col("_at")).where(F.col("i") < points).select(
         *keys, "i", x(F.col("i")).alias("x"), (F.col("_s") / norm).alias("density"), "_n", "_min", "_max")
 
 

@@ -20,6 +20,7 @@ from roverwx.operators.ordering import with_positions
 from roverwx.operators.reshape import unpivot_channels
 from roverwx.operators.sampling import sample_rows
 from roverwx.operators.seasons import in_span, label_seasons
+from roverwx.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +84,9 @@ def temperature_season_sample(calibrated: DataFrame, calendar: DataFrame,
     """Per-season samples (missing temperatures included), then Celsius values."""
     s = _season_sample(calibrated, calendar, ords, cap, seed,
                        ["season", "ord", "sol", "SCLK", "ATS_LOCAL_TEMP1"])
-    return s.select("season", "ord", F.col("sol").cast("int").alias("sol"), "SCLK",
-                    kelvin_to_celsius("ATS_LOCAL_TEMP1").alias("temp_c"))
+    # The sample is read several times and has a fixed bound, so it is drawn once.
+    return stored(s.select("season", "ord", F.col("sol").cast("int").alias("sol"), "SCLK",
+                           kelvin_to_celsius("ATS_LOCAL_TEMP1").alias("temp_c")), "season-sample")
 
 
 def temperature_by_season_box(calibrated: DataFrame, calendar: DataFrame,
@@ -161,7 +163,8 @@ def humidity_by_season_box(derived: DataFrame, calendar: DataFrame, ords: list[i
                            seed: int = D.SEED) -> DataFrame:
     """Box statistics per season from at most ``cap`` sampled values each."""
     values = humidity_season_values(derived, calendar, ords, floor)
-    return dist.box_stats(sample_rows(values, cap, seed, strata=["season", "ord"]), ["season", "ord"], "value", bounded_groups=True)
+    sample = stored(sample_rows(values, cap, seed, strata=["season", "ord"]), "season-sample")
+    return dist.box_stats(sample, ["season", "ord"], "value", bounded_groups=True)
 
 
 # ---------------------------------------------------- radiation by orientation
@@ -186,7 +189,8 @@ def radiation_by_orientation_density(calibrated: DataFrame, sols: tuple[int, int
 def radiation_by_orientation_quartiles(calibrated: DataFrame, sols: tuple[int, int] = D.FIRST_SUMMER,
                                        cap: int = D.RADIATION_SAMPLE_CAP, seed: int = D.SEED,
                                        floor: float = D.POSITIVE_FLOOR) -> DataFrame:
-    return dist.quantiles(radiation_readings(calibrated, sols, cap, seed, floor), ["orientation"], "value", bounded_groups=True)
+    readings = stored(radiation_readings(calibrated, sols, cap, seed, floor), "radiation-sample")
+    return dist.quantiles(readings, ["orientation"], "value", bounded_groups=True)
 
 
 # ------------------------------------------------------------------- wind rose
