@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from roverwx.session import stored
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM, TARGET = "system", "assistant"
 #: Turn numbers and tokens that one task takes of a conversation at a time.
@@ -70,16 +72,17 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> Da
     ordered by role and text, those without number come last, null roles and
     texts are empty, and rows with a null ``conv_id`` form one conversation.
     """
-    rows = with_sums(turns.select(
+    texts = stored(with_sums(turns.select(
         F.col("conv_id").alias("conv"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("tokens", turn_tokens(F.col("text"))))
+    ).withColumn("tokens", turn_tokens(F.col("text")))), "chat-turns")
     leads = (F.col("place") == 0) & (F.col("role") == SYSTEM)
-    systems = rows.filter(leads).select(
+    systems = texts.filter(leads).select(
         F.col("conv").alias("of"), F.col("tokens").alias("system_tokens"), F.concat(head_of(F.col("role")), escaped(F.col("text")), F.lit(CLOSE + "\n")).alias("system"))
 
     # Turns of at most ``stretch`` tokens that start within one stretch fill twice its length at most.
     stretch = F.greatest(F.lit(1), F.floor((budget - history - F.coalesce("system_tokens", F.lit(0))) / 2))
-    placed = rows.join(systems.drop("system"), F.col("conv").eqNullSafe(F.col("of")), "left").drop("of").withColumn("stretch", stretch)
+    # Windows are laid out without the texts, which join again when it is settled where they go.
+    placed = texts.drop("text").join(systems.drop("system"), F.col("conv").eqNullSafe(F.col("of")), "left").drop("of").withColumn("stretch", stretch)
     placed = placed.withColumn("long", F.col("tokens") > F.col("stretch")).withColumn("part", F.floor(F.col("start") / F.col("stretch")))
     # A long turn splits its stretch; the turns on both sides of it are told apart by their order.
     in_part = W.partitionBy("conv", "part").orderBy("start")
@@ -95,8 +98,10 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> Da
     shared = (
         placed.withColumn("block", F.explode(near)).withColumn("later", F.when(leads, F.array().cast("array<bigint>")).otherwise(later))
         .filter(F.col("block") == block)
-        .select("conv", "role", "text", "start", "place", F.col("window").alias("own"),
-                F.explode(F.concat(F.array("window"), F.filter("later", lambda w: w != F.col("window")))).alias("window")))
+        .select(F.col("conv").alias("of"), F.col("place").alias("at"), F.col("window").alias("own"),
+                F.concat(F.array("window"), F.filter("later", lambda w: w != F.col("window"))).alias("windows"))
+        .join(texts, F.col("of").eqNullSafe(F.col("conv")) & (F.col("at") == F.col("place")))
+        .select("conv", "role", "text", "start", "place", "own", F.explode("windows").alias("window")))
 
     head, text = head_of(F.col("role")), escaped(F.col("text"))
     pieces = shared.withColumns({"head": head, "body": text, "new": F.col("own") == F.col("window")}).withColumn(
