@@ -1,25 +1,24 @@
 """Scoring texts with a log-bilinear language model trained on the corpus.
 
-The model predicts a token's class from the classes of the two tokens before
-it: their vectors, weighted by position, add up to a prediction that is
-multiplied with the vector of every class.  It is trained by noise-contrastive
-estimation, which needs no sums over all classes; for scoring, matrix products
-over batches of contexts give normalised log-probabilities.
-
-Frequent words and the end of text are classes of their own, other words share
-classes by their ending.  Within a class, words are told apart by their counts
-over the training texts, so every text has a proper probability, rare and
-unknown words included.
-
-All training texts take part.  The tasks reduce them to counts of class
-triples, whose number has a fixed bound; training draws its batches from these
-counts, so its cost does not depend on the size of the corpus.
+The vectors of the two tokens before a token, weighted by position, add up to a
+prediction.  Its products with the vectors of all classes give the class of the
+token, and its products with the vectors of the words in that class give the
+word; so probabilities are normalised without a sum over the whole vocabulary.
+
+The most frequent words and the end of text are classes of their own; all
+others are sorted by their endings and cut into classes of equal size.  Words
+too rare to be held by every worker have one vector in each class and are told
+apart by their counts, so every text has a proper probability, unknown words
+included.
+
+Training is noise-contrastive and takes every token of the training texts.  In
+each of several rounds the tasks take steps over their own texts, all from the
+same parameters, which are then averaged.
 """
 
 from __future__ import annotations
 
-import pickle
-import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
@@ -27,7 +26,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +36,21 @@ from roverwx.session import stored
 #: The token that ends every text; no word holds a line break.
 END = b"\n"
 #: Frequent words with a class of their own, and classes that the other words share.
-OWN, SHARED = 191, 64
+OWN, SHARED = 255, 256
 CLASSES = 1 + OWN + SHARED
 WIDTH = 32
-#: Most frequent words whose counts every worker holds; the counts of all others are joined.
+#: Most frequent words whose counts and vectors every worker holds; the counts of all others are joined.
 HELD_WORDS = 100_000
-#: Words or tokens that a task counts before it passes the counts on.
-COUNTED_WORDS, COUNTED_TOKENS = 300_000, 4_000_000
+#: Held words of a small corpus, and training tokens for each word of a larger one.
+FIRST_WORDS, TOKENS_A_WORD = 20_000, 1000
+#: Rounds of training, and tokens of one step.
+ROUNDS, BATCH = 4, 512
+#: Tokens that are scored together.
+SCORED_TOKENS = 300_000
+#: Rows of the parameters that are averaged together.
+BLOCK = 4096
+#: Words that a task counts before it passes the counts on, and tokens that it shuffles at a time for training.
+COUNTED_WORDS, SHUFFLED_TOKENS = 300_000, 4_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -80,136 +87,219 @@ def frequent_words(counts: DataFrame, most: int) -> list[Row]:
     return sorted(rows, key=lambda r: (-r.n, r.word))
 
 
-def shared_class(word: bytes) -> int:
-    """The class of a word that has none of its own, by its last two bytes."""
-    return 1 + OWN + zlib.crc32(word[-2:]) % SHARED
-
-
 class Lexicon:
-    """The most frequent words with their counts and classes."""
+    """Numbers of the most frequent words, 0 for the end, and behind them one number per shared class for its other words."""
 
     def __init__(self, counts: dict[bytes, int]):
-        own = {w: i for i, w in enumerate([w for w in counts if w != END][:OWN], 1)} | {END: 0}
-        self.place = {w: i for i, w in enumerate(counts)}
-        self.classes = np.array([own[w] if w in own else shared_class(w) for w in counts] + [0], np.int32)
-        self.logs = np.log10(np.array([*counts.values(), 1.0]) + 0.5)
-
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Class and held logarithm of the count of each token; the words not held, whose logarithm is 0 here."""
+        words = [END, *(w for w in counts if w != END)]
+        self.numbers = {w: i for i, w in enumerate(words) if w in counts}
+        self.held = len(words)
+        endings = sorted(w[::-1] for w in words[1 + OWN:])
+        self.bounds = [endings[len(endings) * i // SHARED] for i in range(1, SHARED)] if endings else []
+        self.counts = np.array([counts.get(w, 0) for w in words] + [0] * SHARED, np.float64)
+        self.logs = np.log10(self.counts + 0.5)
+        self.logs[self.held:] = 0.0
+        classes = [*range(min(self.held, 1 + OWN)), *(1 + OWN + self.shared(w) for w in words[1 + OWN:]), *range(1 + OWN, CLASSES)]
+        self.classes = np.array(classes, np.int32)
+
+    def shared(self, word: bytes) -> int:
+        """The shared class, from 0, of a word that has no class of its own."""
+        return bisect_right(self.bounds, word[::-1])
+
+    def read(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
+        """The number of each token, and the words not held."""
         words = tokens(text)
-        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
-        classes, logs = self.classes[places], self.logs[places]
-        rare = np.flatnonzero(places < 0)
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
+        rare = np.flatnonzero(numbers < 0)
         others = [words[i] for i in rare.tolist()]
-        classes[rare], logs[rare] = [0 if w == END else shared_class(w) for w in others], 0.0
-        return classes, logs, others
+        numbers[rare] = [self.held + self.shared(w) for w in others]
+        return numbers, others
 
 
-def triples(classes: np.ndarray) -> np.ndarray:
-    """Each token's class together with the two before it as one number; texts begin as if after an end."""
-    padded = np.concatenate([[0, 0], classes])
-    return (padded[:-2] * CLASSES + padded[1:-1]) * CLASSES + padded[2:]
+def together(texts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """The texts in runs of about ``SCORED_TOKENS``."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= SCORED_TOKENS:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
-def triple_counts(texts: DataFrame, lexicon: Broadcast[Lexicon]) -> DataFrame:
-    """Columns ``triple`` and ``n`` over the only column of ``texts``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_pydict({"triple": found.astype(np.int32), "n": n.astype(np.int64)})
-
-        waiting, size = [], 0
-        for batch in batches:
-            for text in batch[0]:
-                waiting.append(triples(lexicon.value.read(text.as_py())[0]).astype(np.int32))
-                size += len(waiting[-1])
-                if size >= COUNTED_TOKENS:
-                    yield rows()
-                    waiting, size = [], 0
-        if waiting:
-            yield rows()
-
-    return texts.mapInArrow(count, "triple int, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+def in_line(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array, each as if after two ends, and the places of their own tokens."""
+    lengths = np.array([len(text) for text in texts])
+    line = np.concatenate([part for text in texts for part in (np.zeros(2, np.int32), text)])
+    return line, np.arange(lengths.sum()) + np.repeat(2 * np.arange(1, len(texts) + 1), lengths)
 
 
 class LogBilinear:
-    """Vectors of the classes as context and as target, biases, and the weights of the two positions."""
+    """Vectors of the words as context, of the classes and of the words as targets, and the weights of the two positions.
 
-    def __init__(self, share: np.ndarray):
-        draw = np.random.default_rng(0).normal(0, 0.1, (2, CLASSES, WIDTH)).astype(np.float32)
-        self.context, self.target = draw
-        self.bias = np.log(share).astype(np.float32)
-        self.position = np.full((2, WIDTH), 0.5, np.float32)
+    All are rows of one array.  The last column holds the biases of targets,
+    which meet a 1 in every prediction.
+    """
+
+    def __init__(self, classes: np.ndarray, sizes: np.ndarray, rows: np.ndarray | None = None):
+        """``classes`` and ``sizes`` (counts above 0) of all words."""
+        self.classes, self.words = classes, len(classes)
+        of_class = np.bincount(classes, sizes, CLASSES) + 1e-9
+        self.shared = classes > OWN
+        self.shares = of_class / of_class.sum(), np.where(self.shared, sizes, 0) / sizes[self.shared].sum()
+        if rows is None:
+            rows = np.random.default_rng(0).normal(0, 0.1, (2 * self.words + CLASSES + 2, WIDTH + 1)).astype(np.float32)
+            rows[:, -1] = 0
+            rows[self.words:-2, -1] = np.log(np.concatenate([self.shares[0], np.maximum(self.shares[1], 1e-12)]))
+            rows[-2:, :-1] = 0.5
+        self.rows = rows
+
+    def predicted(self, second: np.ndarray, first: np.ndarray) -> np.ndarray:
+        found = self.rows.take(first, axis=0) * self.rows[-2] + self.rows.take(second, axis=0) * self.rows[-1]
+        found[:, -1] = 1
+        return found
 
     @cached_property
-    def log_probabilities(self) -> np.ndarray:
-        """Decimal logarithm of P(class | two classes before) for every triple."""
-        found = np.empty((CLASSES, CLASSES, CLASSES), np.float32)
-        for first in range(CLASSES):
-            scores = (self.context[first] * self.position[1] + self.context * self.position[0]) @ self.target.T + self.bias
+    def members(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """Target vectors of the words of each shared class, and each word's place among them."""
+        order = np.argsort(self.classes, kind="stable")
+        starts = np.searchsorted(self.classes[order], np.arange(CLASSES + 1))
+        place = np.empty(self.words, np.int64)
+        place[order] = np.arange(self.words) - starts[self.classes[order]]
+        targets = self.rows[self.words + CLASSES:-2]
+        return [targets[order[a:b]].T.copy() for a, b in zip(starts[1 + OWN:], starts[2 + OWN:])], place
+
+    def log_probabilities(self, second: np.ndarray, first: np.ndarray, then: np.ndarray) -> np.ndarray:
+        """Decimal logarithm of P(word | two words before)."""
+
+        def chosen(predicted: np.ndarray, targets: np.ndarray, places: np.ndarray) -> np.ndarray:
+            scores = predicted @ targets
             scores -= scores.max(axis=1, keepdims=True)
-            found[first] = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
-        return found.ravel()
+            own = scores[np.arange(len(places)), places]
+            return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        found, nodes = np.empty(len(then), np.float32), self.rows[self.words:self.words + CLASSES].T.copy()
+        of_class, place = self.members
+        order = np.argsort(self.classes[then], kind="stable")
+        classes = self.classes[then[order]]
+        for start in range(0, len(then), 2048):
+            part = slice(start, start + 2048)
+            found[part] = chosen(self.predicted(second[part], first[part]), nodes, self.classes[then[part]])
+        edges = np.searchsorted(classes, np.arange(1 + OWN, CLASSES + 1))
+        for targets, start, end in zip(of_class, edges, edges[1:]):
+            for at in range(start, end, 2048):
+                part = order[at:min(end, at + 2048)]
+                found[part] += chosen(self.predicted(second[part], first[part]), targets, place[then[part]])
+        return found / np.float32(np.log(10))
+
+
+    def scores(self, texts: list[np.ndarray], within: np.ndarray) -> np.ndarray:
+        """Decimal logarithm of each text's probability, less ``within`` for each of its words."""
+        line, places = in_line(texts)
+        found = self.log_probabilities(line[places - 2], line[places - 1], line[places]) - within[line[places]]
+        return np.add.reduceat(found, np.cumsum([0, *(len(text) for text in texts[:-1])]))
 
 
 class Trainer:
-    """Noise-contrastive estimation with AdaGrad steps; the noise follows the classes' shares."""
-
-    def __init__(self, share: np.ndarray, step: float = 0.1, noise: int = 32):
-        self.model, self.noise, self.step = LogBilinear(share), noise, step
-        self.reach, self.log_noise = np.cumsum(share), np.log(noise * share).astype(np.float32)
-        self.rng = np.random.default_rng(1)
-        self.past = {name: np.full(len(getattr(self.model, name)), 1e-2, np.float32) for name in ("context", "target", "bias", "position")}
-
-    def move(self, name: str, rows: np.ndarray, slopes: np.ndarray) -> None:
-        """Step the given rows of a parameter against their summed slopes."""
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-        slopes, rows = np.add.reduceat(slopes[order], starts, axis=0), rows[starts]
-        past = self.past[name]
-        past[rows] += (slopes ** 2).mean(axis=1) if slopes.ndim > 1 else slopes ** 2
-        scale = self.step / np.sqrt(past[rows])
-        getattr(self.model, name)[rows] -= slopes * (scale[:, None] if slopes.ndim > 1 else scale)
-
-    def learn(self, batch: np.ndarray) -> None:
-        """One step on a batch of triples."""
+    """Noise-contrastive estimation with AdaGrad steps; the noise follows the shares of classes and of words."""
+
+    def __init__(self, model: LogBilinear, past: np.ndarray, seed: int, step: float = 0.1, noise: int = 32):
+        self.model, self.past, self.noise, self.step = model, past, noise, step
+        self.reach = [np.cumsum(share) for share in model.shares]
+        self.log_noise = [np.log(noise * np.maximum(share, 1e-12)).astype(np.float32) for share in model.shares]
+        self.rng = np.random.default_rng(seed)
+        self.sums = np.zeros_like(model.rows)
+
+    def move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Step the given rows of the parameters against their summed slopes."""
+        width = slopes.shape[1]
+        np.add.at(self.sums.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), slopes.ravel())
+        slopes = self.sums.take(rows, axis=0)  # repeated rows get equal values from here on
+        self.sums[rows] = 0
+        past = self.past[rows] + np.einsum("ij,ij->i", slopes, slopes) / np.float32(width)
+        self.past[rows] = past
+        self.model.rows[rows] = self.model.rows.take(rows, axis=0) - slopes * (np.float32(self.step) / np.sqrt(past))[:, None]
+
+    def contrast(self, level: int, predicted: np.ndarray, then: np.ndarray) -> np.ndarray:
+        """Tell classes (level 0) or words (level 1) from noise; returns the slopes of the predictions."""
+        rows, log_noise, reach = self.model.rows, self.log_noise[level], self.reach[level]
+        first = self.model.words + CLASSES * level
+        noise = np.minimum(np.searchsorted(reach, self.rng.random(self.noise) * reach[-1], "right"), len(reach) - 1)
+        targets, others = rows.take(first + then, axis=0), rows.take(first + noise, axis=0)
+        sure = lambda scores: (1 + np.tanh(scores / 2)) / 2
+        real = sure(np.einsum("ij,ij->i", predicted, targets) - log_noise[then]) - 1
+        false = sure(predicted @ others.T - log_noise[noise])
+        slopes = real[:, None] * targets + false @ others
+        self.move(first + np.concatenate([then, noise]), np.concatenate([real[:, None] * predicted, false.T @ predicted]))
+        return slopes
+
+    def learn(self, second: np.ndarray, first: np.ndarray, then: np.ndarray) -> None:
+        """One step on a batch of words and the two before each."""
         m = self.model
-        second, first, then = batch // CLASSES ** 2, batch // CLASSES % CLASSES, batch % CLASSES
-        noise = np.minimum(np.searchsorted(self.reach, self.rng.random(self.noise)), CLASSES - 1)
-        near, far = m.context[first], m.context[second]
-        predicted = near * m.position[0] + far * m.position[1]
-        sure = lambda scores: 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-        real = sure(np.einsum("ij,ij->i", predicted, m.target[then]) + m.bias[then] - self.log_noise[then]) - 1
-        false = sure(predicted @ m.target[noise].T + m.bias[noise] - self.log_noise[noise])
-        slope = (real[:, None] * m.target[then] + false @ m.target[noise]) / len(batch)
-        vectors = np.concatenate([real[:, None] * predicted, false.T @ predicted]) / len(batch)
-        biases = np.concatenate([real, false.sum(axis=0)]) / len(batch)
-        places = np.stack([(slope * near).sum(axis=0), (slope * far).sum(axis=0)])
-        self.move("context", np.concatenate([first, second]), np.concatenate([slope * m.position[0], slope * m.position[1]]))
-        self.move("target", np.concatenate([then, noise]), vectors)
-        self.move("bias", np.concatenate([then, noise]), biases)
-        self.move("position", np.arange(2), places)
-
-
-def trained(found: np.ndarray, n: np.ndarray, share: np.ndarray, batches: int, size: int = 512) -> LogBilinear:
-    """The model after ``batches`` steps on triples drawn from their counts ``n``."""
-    trainer, reach = Trainer(share), np.cumsum(n)
-    for _ in range(batches if len(found) else 0):
-        trainer.learn(found[np.searchsorted(reach, trainer.rng.integers(0, reach[-1], size), "right")].astype(np.int64))
-    return trainer.model
-
-
-def fit_model(counts: DataFrame, share: np.ndarray, batches: int) -> LogBilinear:
-    """Train in one task on the triple counts, at most ``CLASSES`` ** 3 pairs of numbers."""
-
-    def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("triple")
-        return pa.table({"model": [pickle.dumps(trained(rows["triple"].to_numpy(), rows["n"].to_numpy(), share, batches))]})
-
-    done = counts.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(fit, "model binary").first()
-    return pickle.loads(done.model) if done else LogBilinear(share)
+        predicted, shared = m.predicted(second, first), np.flatnonzero(m.shared[then])
+        slopes = self.contrast(0, predicted, m.classes[then])
+        if len(shared):
+            slopes[shared] += self.contrast(1, predicted[shared], then[shared])
+        slopes[:, -1] = 0
+        near, far = slopes * m.rows[-2], slopes * m.rows[-1]
+        places = np.stack([np.einsum("ij,ij->j", slopes, m.rows.take(w, axis=0)) for w in (first, second)])
+        self.move(np.concatenate([first, second]), np.concatenate([near, far]))
+        self.move(len(m.rows) - np.array([2, 1]), places)
+
+    def read(self, texts: list[np.ndarray], passes: int) -> None:
+        """Steps over every token of ``texts`` in random order, ``passes`` times."""
+        line, places = in_line(texts)
+        for _ in range(passes):
+            self.rng.shuffle(places)
+            for start in range(0, len(places), BATCH):
+                at = places[start:start + BATCH]
+                self.learn(line[at - 2], line[at - 1], line[at])
+
+
+def fit_model(texts: DataFrame, lexicon: Broadcast[Lexicon], sizes: np.ndarray, total: int, batches: int) -> LogBilinear:
+    """Train on all ``total`` tokens of ``texts``; a corpus of fewer than ``batches`` steps is read several times, by one task."""
+    sc, model = texts.sparkSession.sparkContext, LogBilinear(lexicon.value.classes, sizes)
+    passes = max(1, -(-batches * BATCH // max(total, 1)))
+    rounds, tasks = (ROUNDS, min(sc.defaultParallelism, -(-total // SHUFFLED_TOKENS))) if passes == 1 else (1, 1)
+    rows, past = model.rows, np.ones(len(model.rows), np.float32)
+    width = rows.shape[1]
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        old, before = state.value
+        trainer = Trainer(LogBilinear(lexicon.value.classes, sizes, old.copy()), before.copy(), TaskContext.get().partitionId())
+        waiting, size = [], 0
+        for batch in batches:
+            for text in batch[0]:
+                waiting.append(lexicon.value.read(text.as_py())[0])
+                size += len(waiting[-1])
+                if size >= SHUFFLED_TOKENS:
+                    trainer.read(waiting, passes)
+                    waiting, size = [], 0
+        if waiting:
+            trainer.read(waiting, passes)
+        learned = np.column_stack([trainer.model.rows, trainer.past - before])
+        for start in range(0, len(learned), BLOCK):
+            yield pa.RecordBatch.from_pydict({"block": pa.array([start], pa.int32()), "rows": [learned[start:start + BLOCK].tobytes()]})
+
+    def average(found: pa.Table) -> pa.Table:
+        """Mean of the rows, weighted by how much each task learned about them, and the sum of these weights."""
+        mean, weights = 0, 0
+        for part in found["rows"]:
+            part = np.frombuffer(part.as_py(), np.float32).reshape(-1, width + 1).astype(np.float64)
+            weight = part[:, -1:] + 1e-9
+            mean, weights = mean + part[:, :-1] * weight, weights + weight
+        return pa.table({"block": found["block"][:1], "rows": [np.column_stack([mean / weights, weights]).astype(np.float32).tobytes()]})
+
+    for turn in range(rounds if total else 0):
+        state = sc.broadcast((rows, past))
+        own = texts.filter(F.pmod(F.xxhash64(texts.columns[0]), F.lit(rounds)) == turn).coalesce(tasks)
+        blocks = own.mapInArrow(train, "block int, rows binary").groupBy("block").applyInArrow(average, "block int, rows binary").collect()
+        found = np.concatenate([np.frombuffer(r.rows, np.float32).reshape(-1, width + 1) for r in sorted(blocks, key=lambda r: r.block)])
+        rows, past = found[:, :-1].copy(), past + found[:, -1]
+        state.unpersist()
+    return LogBilinear(lexicon.value.classes, sizes, rows)
 
 
 def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", batches: int = 8000) -> DataFrame:
@@ -220,42 +310,41 @@ def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
     ``base_score`` and ``score``: the decimal logarithms of the text's
     probability by smoothed word counts and by the log-bilinear model.  A null
     text is an empty one, which has just its end; a null ``held_out`` counts
-    as false.  Without training texts all tokens are unknown.
+    as false.  Without training texts all tokens are unknown.  ``batches`` is
+    the least number of training steps; larger corpora take more.
     """
     sc = docs.sparkSession.sparkContext
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = rows.filter("not held_out").select("text")
     counts = stored(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    lexicon = sc.broadcast(Lexicon({r.word.encode(): r.n for r in frequent_words(counts, HELD_WORDS)}))
+    held_words = min(HELD_WORDS, max(FIRST_WORDS, total // TOKENS_A_WORD))
+    lexicon = sc.broadcast(Lexicon({r.word.encode(): r.n for r in frequent_words(counts, held_words)}))
 
     @F.arrow_udf("int")
-    def classes(words: pa.Array) -> pa.Array:
+    def other(words: pa.Array) -> pa.Array:
+        """The shared class of a word that is not held."""
         held = lexicon.value
-        places = ((w, held.place.get(w)) for w in (x.as_py().encode() for x in words))
-        return pa.array([shared_class(w) if i is None else int(held.classes[i]) for w, i in places], pa.int32())
-
-    size = np.zeros((CLASSES, 2))
-    for r in counts.groupBy(classes("word").alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        size[r.c] = r.n, r.v
-    share = (size[:, 0] + 0.5) / (size[:, 0] + 0.5).sum()
-    model = sc.broadcast(fit_model(triple_counts(texts, lexicon), share, batches))
-    # Words with a class of their own need no count; others share theirs with one place for unknown words.
-    within = np.log10(size[:, 0] + 0.5 * (size[:, 1] + 1))
+        return pa.array([None if w in held.numbers else held.shared(w) for w in (x.as_py().encode() for x in words)], pa.int32())
+
+    # The words not held share a number in each class with one place for unknown words.
+    others = np.full(SHARED, 0.5)
+    for r in counts.groupBy(other("word").alias("c")).agg(F.sum(F.col("n") + 0.5).alias("n")).filter("c is not null").collect():
+        others[r.c] += r.n
+    sizes = np.concatenate([lexicon.value.counts[:-SHARED] + 0.5, others])
+    model = sc.broadcast(fit_model(texts, lexicon, sizes, total, batches))
+    within = np.concatenate([np.zeros(len(sizes) - SHARED), np.log10(others)])
     spread = float(np.log10(total + 0.5 * (distinct + 1)))
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, of_triple = lexicon.value, model.value.log_probabilities
+        held = lexicon.value
         for batch in rows:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                lengths, bases, scores, rare = [], [], [], []
-                for text in part["text"]:
-                    own, logs, others = held.read(text.as_py())
-                    shared = own > OWN
-                    lengths.append(len(own))
-                    bases.append(logs.sum() - len(own) * spread)
-                    scores.append(of_triple[triples(own)].sum(dtype=np.float64) + logs[shared].sum() - within[own[shared]].sum())
-                    rare.append([w.decode("utf-8", "replace") for w in others])
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                read = [held.read(text.as_py()) for text in part["text"]]
+                lengths = [len(own) for own, _ in read]
+                bases = [held.logs[own].sum() - len(own) * spread for own, _ in read]
+                scores = [score for some in together([own for own, _ in read]) for score in model.value.scores(some, within)]
+                rare = [[w.decode("utf-8", "replace") for w in others] for _, others in read]
                 yield pa.RecordBatch.from_arrays(
                     [part["key"], part["digest"], part["held_out"], pa.array(lengths, pa.int64()), pa.array(bases, pa.float64()),
                      pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.string()))],

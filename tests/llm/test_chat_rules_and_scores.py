@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from roverwx.llm.chat import CLOSE, OPEN, chat_windows, conversation_digests, turn_tokens, turns_of
-from roverwx.llm.lm_scoring import CLASSES, scored, tokens
+from roverwx.llm.lm_scoring import END, Lexicon, LogBilinear, Trainer, scored, tokens
 from roverwx.llm.quality_rules import quality_verdicts, text_statistics
 
 
@@ -104,8 +104,21 @@ def test_scores(spark):
 def test_model_is_normalised():
     import numpy as np
 
-    from roverwx.llm.lm_scoring import trained
-
-    share = np.full(CLASSES, 1 / CLASSES)
-    table = trained(np.array([5, 70_000], np.int32), np.array([3, 4]), share, 20).log_probabilities
-    assert np.allclose((10.0 ** table.reshape(-1, CLASSES)).sum(axis=1), 1, atol=1e-4)
+    lexicon = Lexicon({END: 50} | {f"w{i}".encode(): 2000 - i for i in range(1500)})
+    model = LogBilinear(lexicon.classes, lexicon.counts + 0.5)
+    trainer = Trainer(model, np.ones(len(model.rows), np.float32), 1)
+    trainer.read([lexicon.read(f"w{i} w{i * 7 % 1500} unheld{i}")[0] for i in range(1500)], 3)
+    every = np.arange(model.words)
+    for second, first in ((0, 0), (3, 1400), (model.words - 1, 700)):
+        logs = model.log_probabilities(np.full(len(every), second), np.full(len(every), first), every)
+        assert np.isclose((10.0 ** logs).sum(), 1, atol=1e-4)
+
+
+def test_context_of_every_frequent_word_counts(spark):
+    """800 words, far more than have a class of their own, each with one successor that only its own vector can tell."""
+    rng = random.Random(12)
+    pairs = [(f"a{i:03}x", f"b{i * 37 % 400:03}y") for i in range(400)]
+    rows = [(i, " ".join(w for pair in rng.choices(pairs, k=40) for w in pair)) for i in range(1500)]
+    got = scored(spark.createDataFrame(rows, "doc_id long, text string"), held_out=F.col("doc_id") % 5 == 1).filter("held_out").collect()
+    # By counts each word costs 2.9; knowing whose turn it is saves 0.3, and knowing the successor half of the rest.
+    assert sum(r.score for r in got) > 0.65 * sum(r.base_score for r in got)
