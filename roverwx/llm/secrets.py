@@ -25,34 +25,40 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "entropy")
 
+#: Characters of a window; a shorter string is one window.
 WINDOW = 20
 #: Runs that can hold a string of any character class below.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Character classes with the entropy in bits that a window of random characters of the class exceeds.
-CLASSES = ((re.compile(r"[0-9A-F]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.7))
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])")
-#: Strings that look random but are no secrets: UUIDs, paths of plain words, and sample credentials of manuals.
-ALLOWED = (r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}", r"/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]*", r".*EXAMPLE.*")
+#: Character classes, what a string of the class must hold, and the entropy in bits that a full window of random characters exceeds.
+CLASSES = (
+    (re.compile(r"[0-9A-F]{16,}"), re.compile(""), 3.0),
+    (re.compile(r"[a-z0-9]{16,}"), re.compile(r"(?=.*[0-9])(?=.*[a-z])"), 3.5),
+    (re.compile(r"[A-Z0-9]{16,}"), re.compile(r"(?=.*[0-9])(?=.*[A-Z])"), 3.5),
+    (re.compile(r"[A-Za-z0-9+/_=-]{16,}"), re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"), 3.7),
+)
+#: Strings that look random but are no secrets: UUIDs, paths of plain words, words with a number, and sample credentials of manuals.
+ALLOWED = (r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}", r"/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]*", r"[0-9]*([A-Z]?[a-z]+|[A-Z]+)[0-9]*", r".*EXAMPLE.*")
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
 def random_parts(text: str, least: float) -> list[tuple[int, int]]:
-    """The parts of ``text`` covered by windows whose entropy reaches ``least`` bits."""
+    """The parts of ``text`` covered by windows whose entropy reaches ``least`` bits, or less by what a shorter window can hold less."""
     counts: dict[str, int] = {}
-    share = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
+    window = min(WINDOW, len(text))
+    share = [0.0] + [n * log2(n) for n in range(1, window + 1)]
     total, parts = 0.0, []
     for i, char in enumerate(text):
         n = counts.get(char, 0)
         counts[char] = n + 1
         total += share[n + 1] - share[n]
-        if i >= WINDOW:
-            gone = text[i - WINDOW]
+        if i >= window:
+            gone = text[i - window]
             n = counts[gone]
             counts[gone] = n - 1
             total += share[n - 1] - share[n]
-        if i >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= least:
-            start = i - WINDOW + 1
+        if i >= window - 1 and log2(WINDOW) - total / window >= least:
+            start = i - window + 1
             if parts and start <= parts[-1][1]:
                 parts[-1] = (parts[-1][0], i + 1)
             else:
@@ -67,16 +73,20 @@ def secrets_in(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     known += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     runs = [m.span() for m in CANDIDATE.finditer(text)]
     known += [("hex", *m.span()) for run in runs for m in HEX.finditer(text, *run)]
-    added = set()
-    for strings, least in CLASSES:
-        for m in (m for run in runs for m in strings.finditer(text, *run)):
-            if (least > 3 and not MIXED.match(m[0])) or allowed.fullmatch(m[0]):
-                continue
-            for start, end in random_parts(m[0], least):
-                span = (m.start() + start, m.start() + end)
-                if not any(a < span[1] and span[0] < b for _, a, b in known):
-                    added.add(("entropy", *span))
-    return sorted(known + list(added), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    added: list[tuple[int, int]] = []
+    for run in runs:
+        if allowed.fullmatch(text, *run):
+            continue
+        found = [
+            (m.start() + start, m.start() + end) for strings, holds, least in CLASSES for m in strings.finditer(text, *run)
+            if holds.match(m[0]) and not allowed.fullmatch(m[0]) for start, end in random_parts(m[0], least)]
+        for start, end in sorted(found):
+            if added and start <= added[-1][1]:
+                added[-1] = (added[-1][0], max(end, added[-1][1]))
+            else:
+                added.append((start, end))
+    added = [span for span in added if not any(a < span[1] and span[0] < b for _, a, b in known)]
+    return sorted(known + [("entropy", *span) for span in added], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
