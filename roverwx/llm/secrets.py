@@ -10,6 +10,7 @@ candidate is on the allow-list.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from math import log2
 
@@ -74,18 +75,29 @@ def secrets_in(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     runs = [m.span() for m in CANDIDATE.finditer(text)]
     known += [("hex", *m.span()) for run in runs for m in HEX.finditer(text, *run)]
     added: list[tuple[int, int]] = []
+    covered: list[tuple[int, int]] = []
+    for _, a, b in sorted(known, key=lambda s: s[1]):
+        if not covered or a >= covered[-1][1]:
+            covered.append((a, b))
+        elif b > covered[-1][1]:
+            covered[-1] = (covered[-1][0], b)
     for run in runs:
         if allowed.fullmatch(text, *run):
             continue
+        # Only what known formats leave of a candidate is measured.
+        parts, at, i = [], run[0], bisect_left(covered, run[0], key=lambda span: span[1])
+        while i < len(covered) and covered[i][0] < run[1]:
+            parts.append((at, covered[i][0]))
+            at, i = covered[i][1], i + 1
+        parts.append((at, run[1]))
         found = [
-            (m.start() + start, m.start() + end) for strings, holds, least in CLASSES for m in strings.finditer(text, *run)
+            (m.start() + start, m.start() + end) for strings, holds, least in CLASSES for part in parts for m in strings.finditer(text, *part)
             if holds.match(m[0]) and not allowed.fullmatch(m[0]) for start, end in random_parts(m[0], least)]
         for start, end in sorted(found):
-            if added and start <= added[-1][1]:
+            if added and start < added[-1][1]:
                 added[-1] = (added[-1][0], max(end, added[-1][1]))
             else:
                 added.append((start, end))
-    added = [span for span in added if not any(a < span[1] and span[0] < b for _, a, b in known)]
     return sorted(known + [("entropy", *span) for span in added], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
