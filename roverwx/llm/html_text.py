@@ -8,8 +8,10 @@ multiplied; the paths that come near the best one hold running text.  The
 smallest element around them is the article, and all of its blocks are kept,
 headings and short paragraphs too, save lists of links.
 
-Elements whose name says that they are something else, such as ``nav``,
-``footer`` or a ``div`` of class ``comments``, never take part.
+Elements that are something else, such as ``nav`` or ``footer``, never take
+part.  Nor do those whose class, id or role says so, such as a ``div`` of class
+``comments``, unless they are articles or hold most of the page's running text:
+wrappers are often named after one of their parts.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ class Page:
     """The text blocks of one page, and the elements that hold them."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.paths, self.apart = ["root"], [0], [""], [False]
+        self.tags, self.parents, self.paths, self.apart, self.named = ["root"], [0], [""], [False], [False]
         self.open, self.blocks, self.text, self.links, self.in_link = [0], [], [], 0, False
         at = 0
         for mark in MARKUP.finditer(source):
@@ -70,6 +72,23 @@ class Page:
                 self.tag(mark[3].lower(), bool(mark[2]), mark[4])
         self.read(source[at:])
         self.close_block()
+        if any(self.named):
+            self.drop_named()
+
+    def drop_named(self) -> None:
+        """Drop the blocks of elements with a name of ``OTHER_NAMES``, save articles and what holds most of the running text."""
+        held = [0] * len(self.tags)
+        for element, text, links in self.blocks:
+            held[element] += len(text) * (links < LINKS and bool(MARKS.search(text)))
+        own, articles = held.copy(), "article" in self.tags
+        for element in range(len(held) - 1, 0, -1):
+            held[self.parents[element]] += held[element]
+        for element in range(1, len(held)):
+            # A single text beside an article wraps nothing, however short the article is.
+            small = 2 * held[element] <= held[0] or (articles and held[element] == own[element])
+            other = self.named[element] and self.tags[element] != "article" and small
+            self.apart[element] = self.apart[element] or self.apart[self.parents[element]] or other
+        self.blocks = [block for block in self.blocks if not self.apart[block[0]]]
 
     def read(self, text: str) -> None:
         if text and not self.apart[self.open[-1]]:
@@ -100,7 +119,8 @@ class Page:
             self.tags.append(name)
             self.parents.append(parent)
             self.paths.append(f"{self.paths[parent]}/{name}")
-            self.apart.append(self.apart[parent] or self.is_other(name, rest))
+            self.apart.append(self.apart[parent] or name in OTHER)
+            self.named.append(self.is_other(name, rest))
 
     def close(self, names: set[str], within: set[str]) -> None:
         """End the innermost open element of these names, unless one of ``within`` is further in."""
