@@ -6,7 +6,8 @@ share a path, and so do the entries of a menu.  Text length and punctuation
 per block are therefore averaged over each path, smoothed along the page and
 multiplied; the paths that come near the best one hold running text.  The
 smallest element around them is the article, and all of its blocks are kept,
-headings and short paragraphs too, save lists of links.
+headings and short paragraphs too.  Lists of links are left out unless they
+stand in an ``article`` element, where they are its sources.
 
 Elements that are something else, such as ``nav`` or ``footer``, never take
 part.  Nor do those whose class, id or role says so, such as a ``div`` of class
@@ -175,7 +176,8 @@ def main_text(source: str | None) -> str:
     best = max(scores.values())
     chains = [page.within(e) for e, _, _ in page.blocks if scores[page.paths[e]] >= NEAR_BEST * best]
     article = page.article_around([same[0] for same in zip(*chains) if len(set(same)) == 1][-1])
-    kept = [text for e, text, _ in page.blocks if article in page.within(e) and (link_share[page.paths[e]] < LINKS or page.tags[e] in HEADINGS)]
+    marked = page.tags[article] == "article"
+    kept = [text for e, text, _ in page.blocks if article in page.within(e) and (marked or link_share[page.paths[e]] < LINKS or page.tags[e] in HEADINGS)]
     return " ".join(kept)
 
 
