@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from roverwx.llm.classifier import fit_quality, graded
 from roverwx.llm.common import words_of
 from roverwx.llm.decontamination import with_leaks
+from roverwx.llm.filter_audit import filter_interactions, mask_counts
 from roverwx.llm.html_text import extracted_text
 from roverwx.llm.lm_scoring import scored
 from roverwx.llm.mixing import mix_sources
+from roverwx.llm.nearest import nearest_rows
 from roverwx.llm.quality_rules import quality_verdicts
 from roverwx.llm.secrets import KINDS, secret_spans
 from roverwx.llm.sharding import shard_of, shuffle_into_shards
@@ -86,3 +88,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = load(spark, folder, "pages").select("page_id", "url", extracted_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    docs = load(spark, folder, "documents").select("doc_id", "source", "text")
+    return filter_interactions(mask_counts(docs, load(spark, folder, "labels")), "ABCDE")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    return nearest_rows(load(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 100 == 0)
