@@ -1,19 +1,19 @@
 """Scoring texts with a log-bilinear language model trained on the corpus.
 
-The vectors of the two tokens before a token, weighted by position, add up to a
-prediction.  Its products with the vectors of all classes give the class of the
-token, and its products with the vectors of the words in that class give the
-word; so probabilities are normalised without a sum over the whole vocabulary.
-
-The most frequent words and the end of text are classes of their own; all
-others are sorted by their endings and cut into classes of equal size.  Words
-too rare to be held by every worker have one vector in each class and are told
-apart by their counts, so every text has a proper probability, unknown words
-included.
-
-Training is noise-contrastive and takes every token of the training texts.  In
-each of several rounds the tasks take steps over their own texts, all from the
-same parameters, which are then averaged.
+The vector of a word as context times the vector of a word as target, plus that
+word's bias, tells how well the second follows the first.  What these values
+add up to over the whole vocabulary depends on the context alone.  It is worked
+out once for every word, in large matrix products spread over the tasks, so
+that a normalised probability costs one small product for each token.
+
+The most frequent words have vectors of their own.  Words too rare to be held
+by every worker share vectors by their endings and are told apart by their
+counts, so every text has a proper probability, unknown words included.
+
+Training is noise-contrastive and takes every token of the training texts.  The
+texts are divided into groups by a hash of each row.  In each of several rounds some
+groups take steps from the same parameters, which are then averaged, so the
+result does not depend on how many tasks run at a time.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roverwx.session import stored
@@ -35,22 +34,18 @@ from roverwx.session import stored
 
 #: The token that ends every text; no word holds a line break.
 END = b"\n"
-#: Frequent words with a class of their own, and classes that the other words share.
-OWN, SHARED = 255, 256
-CLASSES = 1 + OWN + SHARED
-WIDTH = 32
+#: Vectors that the words not held share by their endings, and numbers in a vector.
+SHARED, WIDTH = 256, 24
 #: Most frequent words whose counts and vectors every worker holds; the counts of all others are joined.
 HELD_WORDS = 100_000
 #: Held words of a small corpus, and training tokens for each word of a larger one.
 FIRST_WORDS, TOKENS_A_WORD = 20_000, 1000
-#: Rounds of training, and tokens of one step.
-ROUNDS, BATCH = 4, 512
-#: Tokens that are scored together.
-SCORED_TOKENS = 300_000
-#: Rows of the parameters that are averaged together.
-BLOCK = 4096
-#: Words that a task counts before it passes the counts on, and tokens that it shuffles at a time for training.
-COUNTED_WORDS, SHUFFLED_TOKENS = 300_000, 4_000_000
+#: Rounds of training, about how many tokens one group has, and tokens of one step.
+ROUNDS, GROUP_TOKENS, BATCH = 4, 4_000_000, 1024
+#: Tokens that are scored together, context words that are normalised together, rows of the parameters that are averaged together.
+SCORED_TOKENS, CONTEXTS, ROWS = 300_000, 128, 512
+#: Words that a task counts before it passes the counts on.
+COUNTED_WORDS = 300_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -88,22 +83,20 @@ def frequent_words(counts: DataFrame, most: int) -> list[Row]:
 
 
 class Lexicon:
-    """Numbers of the most frequent words, 0 for the end, and behind them one number per shared class for its other words."""
+    """Numbers of the most frequent words, 0 for the end, and behind them the numbers that all other words share."""
 
     def __init__(self, counts: dict[bytes, int]):
         words = [END, *(w for w in counts if w != END)]
         self.numbers = {w: i for i, w in enumerate(words) if w in counts}
         self.held = len(words)
-        endings = sorted(w[::-1] for w in words[1 + OWN:])
+        endings = sorted(w[::-1] for w in words[1:])
         self.bounds = [endings[len(endings) * i // SHARED] for i in range(1, SHARED)] if endings else []
         self.counts = np.array([counts.get(w, 0) for w in words] + [0] * SHARED, np.float64)
         self.logs = np.log10(self.counts + 0.5)
         self.logs[self.held:] = 0.0
-        classes = [*range(min(self.held, 1 + OWN)), *(1 + OWN + self.shared(w) for w in words[1 + OWN:]), *range(1 + OWN, CLASSES)]
-        self.classes = np.array(classes, np.int32)
 
     def shared(self, word: bytes) -> int:
-        """The shared class, from 0, of a word that has no class of its own."""
+        """Which of the shared numbers, from 0, a word has that is not held."""
         return bisect_right(self.bounds, word[::-1])
 
     def read(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
@@ -130,123 +123,82 @@ def together(texts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
 
 
 def in_line(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, each as if after two ends, and the places of their own tokens."""
+    """All texts in one array, each behind an end, and the places of their own tokens."""
     lengths = np.array([len(text) for text in texts])
-    line = np.concatenate([part for text in texts for part in (np.zeros(2, np.int32), text)])
-    return line, np.arange(lengths.sum()) + np.repeat(2 * np.arange(1, len(texts) + 1), lengths)
+    line = np.concatenate([part for text in texts for part in (np.zeros(1, np.int32), text)])
+    return line, np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1), lengths)
 
 
 class LogBilinear:
-    """Vectors of the words as context, of the classes and of the words as targets, and the weights of the two positions.
+    """One row of parameters for each word as context and, behind all of these, for each word as target.
 
-    All are rows of one array.  The last column holds the biases of targets,
-    which meet a 1 in every prediction.
+    The last number of a target is its bias, which meets a 1 in every context.
     """
 
-    def __init__(self, classes: np.ndarray, sizes: np.ndarray, rows: np.ndarray | None = None):
-        """``classes`` and ``sizes`` (counts above 0) of all words."""
-        self.classes, self.words = classes, len(classes)
-        of_class = np.bincount(classes, sizes, CLASSES) + 1e-9
-        self.shared = classes > OWN
-        self.shares = of_class / of_class.sum(), np.where(self.shared, sizes, 0) / sizes[self.shared].sum()
+    def __init__(self, shares: np.ndarray, rows: np.ndarray | None = None):
+        """``shares`` of the words in all tokens, above 0."""
+        self.words, self.shares = len(shares), shares
         if rows is None:
-            rows = np.random.default_rng(0).normal(0, 0.1, (2 * self.words + CLASSES + 2, WIDTH + 1)).astype(np.float32)
-            rows[:, -1] = 0
-            rows[self.words:-2, -1] = np.log(np.concatenate([self.shares[0], np.maximum(self.shares[1], 1e-12)]))
-            rows[-2:, :-1] = 0.5
+            rows = np.random.default_rng(0).normal(0, 0.3, (2 * self.words, WIDTH + 1)).astype(np.float32)
+            rows[:self.words, -1], rows[self.words:, -1] = 1, np.log(shares)
         self.rows = rows
 
-    def predicted(self, second: np.ndarray, first: np.ndarray) -> np.ndarray:
-        found = self.rows.take(first, axis=0) * self.rows[-2] + self.rows.take(second, axis=0) * self.rows[-1]
-        found[:, -1] = 1
+    def log_sums(self, contexts: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the sum that makes the probabilities of all words after each of ``contexts`` add up to 1."""
+        found, targets = np.empty(len(contexts), np.float32), self.rows[self.words:].T.copy()
+        for at in range(0, len(contexts), CONTEXTS):
+            values = self.rows[contexts[at:at + CONTEXTS]] @ targets
+            most = values.max(axis=1, keepdims=True)
+            values -= most
+            found[at:at + CONTEXTS] = most[:, 0] + np.log(np.exp(values, out=values).sum(axis=1))
         return found
 
-    @cached_property
-    def members(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """Target vectors of the words of each shared class, and each word's place among them."""
-        order = np.argsort(self.classes, kind="stable")
-        starts = np.searchsorted(self.classes[order], np.arange(CLASSES + 1))
-        place = np.empty(self.words, np.int64)
-        place[order] = np.arange(self.words) - starts[self.classes[order]]
-        targets = self.rows[self.words + CLASSES:-2]
-        return [targets[order[a:b]].T.copy() for a, b in zip(starts[1 + OWN:], starts[2 + OWN:])], place
-
-    def log_probabilities(self, second: np.ndarray, first: np.ndarray, then: np.ndarray) -> np.ndarray:
-        """Decimal logarithm of P(word | two words before)."""
-
-        def chosen(predicted: np.ndarray, targets: np.ndarray, places: np.ndarray) -> np.ndarray:
-            scores = predicted @ targets
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(places)), places]
-            return own - np.log(np.exp(scores, out=scores).sum(axis=1))
-
-        found, nodes = np.empty(len(then), np.float32), self.rows[self.words:self.words + CLASSES].T.copy()
-        of_class, place = self.members
-        order = np.argsort(self.classes[then], kind="stable")
-        classes = self.classes[then[order]]
-        for start in range(0, len(then), 2048):
-            part = slice(start, start + 2048)
-            found[part] = chosen(self.predicted(second[part], first[part]), nodes, self.classes[then[part]])
-        edges = np.searchsorted(classes, np.arange(1 + OWN, CLASSES + 1))
-        for targets, start, end in zip(of_class, edges, edges[1:]):
-            for at in range(start, end, 2048):
-                part = order[at:min(end, at + 2048)]
-                found[part] += chosen(self.predicted(second[part], first[part]), targets, place[then[part]])
-        return found / np.float32(np.log(10))
-
-
-    def scores(self, texts: list[np.ndarray], within: np.ndarray) -> np.ndarray:
-        """Decimal logarithm of each text's probability, less ``within`` for each of its words."""
+
+class Scorer:
+    """A trained model with the sums of all contexts."""
+
+    def __init__(self, model: LogBilinear, log_sums: np.ndarray, within: np.ndarray):
+        """``within`` is taken from the decimal logarithm of each word's probability."""
+        self.model, self.log_sums, self.within = model, log_sums, within
+
+    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Decimal logarithm of each text's probability."""
         line, places = in_line(texts)
-        found = self.log_probabilities(line[places - 2], line[places - 1], line[places]) - within[line[places]]
+        before, word = line[places - 1], line[places]
+        found = np.einsum("ij,ij->i", self.model.rows.take(before, axis=0), self.model.rows.take(self.model.words + word, axis=0))
+        found = (found - self.log_sums[before]) / np.log(10) - self.within[word]
         return np.add.reduceat(found, np.cumsum([0, *(len(text) for text in texts[:-1])]))
 
 
 class Trainer:
-    """Noise-contrastive estimation with AdaGrad steps; the noise follows the shares of classes and of words."""
+    """Noise-contrastive estimation with AdaGrad steps; the noise follows the shares of the words."""
 
-    def __init__(self, model: LogBilinear, past: np.ndarray, seed: int, step: float = 0.1, noise: int = 32):
+    def __init__(self, model: LogBilinear, past: np.ndarray, seed: int, step: float = 0.3, noise: int = 32):
         self.model, self.past, self.noise, self.step = model, past, noise, step
-        self.reach = [np.cumsum(share) for share in model.shares]
-        self.log_noise = [np.log(noise * np.maximum(share, 1e-12)).astype(np.float32) for share in model.shares]
+        self.reach = np.cumsum(model.shares)
+        self.log_noise = np.log(noise * model.shares).astype(np.float32)
         self.rng = np.random.default_rng(seed)
-        self.sums = np.zeros_like(model.rows)
 
     def move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        """Step the given rows of the parameters against their summed slopes."""
-        width = slopes.shape[1]
-        np.add.at(self.sums.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), slopes.ravel())
-        slopes = self.sums.take(rows, axis=0)  # repeated rows get equal values from here on
-        self.sums[rows] = 0
-        past = self.past[rows] + np.einsum("ij,ij->i", slopes, slopes) / np.float32(width)
+        """Step the given rows of the parameters against their slopes; those of repeated rows add up."""
+        order = np.argsort(rows, kind="stable")
+        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        rows, slopes = rows[order[starts]], np.add.reduceat(slopes[order], starts, axis=0)
+        past = self.past[rows] + np.einsum("ij,ij->i", slopes, slopes) / np.float32(WIDTH)
         self.past[rows] = past
-        self.model.rows[rows] = self.model.rows.take(rows, axis=0) - slopes * (np.float32(self.step) / np.sqrt(past))[:, None]
-
-    def contrast(self, level: int, predicted: np.ndarray, then: np.ndarray) -> np.ndarray:
-        """Tell classes (level 0) or words (level 1) from noise; returns the slopes of the predictions."""
-        rows, log_noise, reach = self.model.rows, self.log_noise[level], self.reach[level]
-        first = self.model.words + CLASSES * level
-        noise = np.minimum(np.searchsorted(reach, self.rng.random(self.noise) * reach[-1], "right"), len(reach) - 1)
-        targets, others = rows.take(first + then, axis=0), rows.take(first + noise, axis=0)
-        sure = lambda scores: (1 + np.tanh(scores / 2)) / 2
-        real = sure(np.einsum("ij,ij->i", predicted, targets) - log_noise[then]) - 1
-        false = sure(predicted @ others.T - log_noise[noise])
+        self.model.rows[rows] -= slopes * (np.float32(self.step) / np.sqrt(past))[:, None]
+
+    def learn(self, before: np.ndarray, words: np.ndarray) -> None:
+        """One step: tell ``words`` from noise, given the word before each."""
+        noise = np.minimum(np.searchsorted(self.reach, self.rng.random(self.noise) * self.reach[-1], "right"), self.model.words - 1)
+        contexts, targets, others = (self.model.rows.take(r, axis=0) for r in (before, self.model.words + words, self.model.words + noise))
+        sure = lambda values: (1 + np.tanh(values / 2)) / 2
+        real = sure(np.einsum("ij,ij->i", contexts, targets) - self.log_noise[words]) - 1
+        false = sure(contexts @ others.T - self.log_noise[noise])
         slopes = real[:, None] * targets + false @ others
-        self.move(first + np.concatenate([then, noise]), np.concatenate([real[:, None] * predicted, false.T @ predicted]))
-        return slopes
-
-    def learn(self, second: np.ndarray, first: np.ndarray, then: np.ndarray) -> None:
-        """One step on a batch of words and the two before each."""
-        m = self.model
-        predicted, shared = m.predicted(second, first), np.flatnonzero(m.shared[then])
-        slopes = self.contrast(0, predicted, m.classes[then])
-        if len(shared):
-            slopes[shared] += self.contrast(1, predicted[shared], then[shared])
         slopes[:, -1] = 0
-        near, far = slopes * m.rows[-2], slopes * m.rows[-1]
-        places = np.stack([np.einsum("ij,ij->j", slopes, m.rows.take(w, axis=0)) for w in (first, second)])
-        self.move(np.concatenate([first, second]), np.concatenate([near, far]))
-        self.move(len(m.rows) - np.array([2, 1]), places)
+        self.move(np.concatenate([before, self.model.words + words, self.model.words + noise]),
+                  np.concatenate([slopes, real[:, None] * contexts, false.T @ contexts]))
 
     def read(self, texts: list[np.ndarray], passes: int) -> None:
         """Steps over every token of ``texts`` in random order, ``passes`` times."""
@@ -255,54 +207,79 @@ class Trainer:
             self.rng.shuffle(places)
             for start in range(0, len(places), BATCH):
                 at = places[start:start + BATCH]
-                self.learn(line[at - 2], line[at - 1], line[at])
+                self.learn(line[at - 1], line[at])
+
 
+def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean of each block of rows, weighted by how much each group learned about them, and the sum of these weights; blocks come in order."""
+    block, mean, weights = None, None, None
 
-def fit_model(texts: DataFrame, lexicon: Broadcast[Lexicon], sizes: np.ndarray, total: int, batches: int) -> LogBilinear:
-    """Train on all ``total`` tokens of ``texts``; a corpus of fewer than ``batches`` steps is read several times, by one task."""
-    sc, model = texts.sparkSession.sparkContext, LogBilinear(lexicon.value.classes, sizes)
-    passes = max(1, -(-batches * BATCH // max(total, 1)))
-    rounds, tasks = (ROUNDS, min(sc.defaultParallelism, -(-total // SHUFFLED_TOKENS))) if passes == 1 else (1, 1)
-    rows, past = model.rows, np.ones(len(model.rows), np.float32)
-    width = rows.shape[1]
+    def result() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "rows": [np.column_stack([mean / weights, weights]).astype(np.float32).tobytes()]})
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        old, before = state.value
-        trainer = Trainer(LogBilinear(lexicon.value.classes, sizes, old.copy()), before.copy(), TaskContext.get().partitionId())
-        waiting, size = [], 0
+    for batch in batches:
+        for number, rows in zip(batch["block"].to_pylist(), batch["rows"]):
+            rows = np.frombuffer(rows.as_py(), np.float32).reshape(-1, WIDTH + 2).astype(np.float64)
+            weight = rows[:, -1:] + 1e-9
+            if number != block:
+                if block is not None:
+                    yield result()
+                block, mean, weights = number, 0, 0
+            mean, weights = mean + rows[:, :-1] * weight, weights + weight
+    if block is not None:
+        yield result()
+
+
+def fit_model(texts: DataFrame, lexicon: Broadcast[Lexicon], shares: np.ndarray, total: int, steps: int) -> LogBilinear:
+    """Train on all ``total`` tokens of ``texts`` (``key``, ``text``); a corpus of fewer than ``steps`` steps is read several times."""
+    sc, model = texts.sparkSession.sparkContext, LogBilinear(shares)
+    passes, groups = max(1, -(-steps * BATCH // max(total, 1))), -(-total // GROUP_TOKENS)
+    rows, past = model.rows, np.full(len(model.rows), 100, np.float32)
+    digest = F.xxhash64("key", "text")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch[0]:
-                waiting.append(lexicon.value.read(text.as_py())[0])
-                size += len(waiting[-1])
-                if size >= SHUFFLED_TOKENS:
-                    trainer.read(waiting, passes)
-                    waiting, size = [], 0
-        if waiting:
-            trainer.read(waiting, passes)
+            numbers = pa.array([lexicon.value.read(text.as_py())[0].tobytes() for text in batch["text"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["part"], batch["digest"], numbers], ["part", "digest", "numbers"])
+
+    def train(group: pa.Table) -> pa.Table:
+        part, (old, before) = group["part"][0].as_py(), state.value
+        trainer = Trainer(LogBilinear(shares, old.copy()), before.copy(), part)
+        trainer.read([np.frombuffer(n.as_py(), np.int32) for n in group.sort_by("digest")["numbers"]], passes)
         learned = np.column_stack([trainer.model.rows, trainer.past - before])
-        for start in range(0, len(learned), BLOCK):
-            yield pa.RecordBatch.from_pydict({"block": pa.array([start], pa.int32()), "rows": [learned[start:start + BLOCK].tobytes()]})
-
-    def average(found: pa.Table) -> pa.Table:
-        """Mean of the rows, weighted by how much each task learned about them, and the sum of these weights."""
-        mean, weights = 0, 0
-        for part in found["rows"]:
-            part = np.frombuffer(part.as_py(), np.float32).reshape(-1, width + 1).astype(np.float64)
-            weight = part[:, -1:] + 1e-9
-            mean, weights = mean + part[:, :-1] * weight, weights + weight
-        return pa.table({"block": found["block"][:1], "rows": [np.column_stack([mean / weights, weights]).astype(np.float32).tobytes()]})
-
-    for turn in range(rounds if total else 0):
+        starts = range(0, len(learned), ROWS)
+        return pa.table({"block": pa.array(starts, pa.int32()), "part": pa.array([part] * len(starts), pa.int32()),
+                         "rows": [learned[start:start + ROWS].tobytes() for start in starts]})
+
+    for turn in range(min(ROUNDS, groups)):
         state = sc.broadcast((rows, past))
-        own = texts.filter(F.pmod(F.xxhash64(texts.columns[0]), F.lit(rounds)) == turn).coalesce(tasks)
-        blocks = own.mapInArrow(train, "block int, rows binary").groupBy("block").applyInArrow(average, "block int, rows binary").collect()
-        found = np.concatenate([np.frombuffer(r.rows, np.float32).reshape(-1, width + 1) for r in sorted(blocks, key=lambda r: r.block)])
-        rows, past = found[:, :-1].copy(), past + found[:, -1]
+        own = texts.select(F.pmod(digest, F.lit(groups)).cast("int").alias("part"), digest.alias("digest"), "text")
+        learned = own.filter(F.col("part") % ROUNDS == turn).mapInArrow(read, "part int, digest long, numbers binary").groupBy("part").applyInArrow(
+            train, "block int, part int, rows binary")
+        blocks = learned.repartition("block").sortWithinPartitions("block", "part").select("block", "rows").mapInArrow(averaged, "block int, rows binary").collect()
+        if blocks:
+            found = np.concatenate([np.frombuffer(r.rows, np.float32).reshape(-1, WIDTH + 2) for r in sorted(blocks, key=lambda r: r.block)])
+            rows, past = found[:, :-1].copy(), past + found[:, -1]
         state.unpersist()
-    return LogBilinear(lexicon.value.classes, sizes, rows)
+    return LogBilinear(shares, rows)
+
+
+def all_log_sums(spark: SparkSession, model: LogBilinear) -> np.ndarray:
+    """``log_sums`` of every word, worked out by many tasks."""
+    held, blocks = spark.sparkContext.broadcast(model), -(-model.words // (8 * CONTEXTS))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch["id"].to_pylist():
+                contexts = np.arange(block * 8 * CONTEXTS, min(held.value.words, (block + 1) * 8 * CONTEXTS))
+                yield pa.RecordBatch.from_pydict({"id": [block], "sums": [held.value.log_sums(contexts).tobytes()]})
+
+    rows = spark.range(0, blocks, 1, blocks).mapInArrow(sums, "id long, sums binary").collect()
+    held.unpersist()
+    return np.concatenate([np.frombuffer(r.sums, np.float32) for r in sorted(rows, key=lambda r: r.id)])
 
 
-def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", batches: int = 8000) -> DataFrame:
+def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", steps: int = 8000) -> DataFrame:
     """Score every text with models learned from the rows that are not ``held_out``.
 
     Returns the key, ``held_out``, ``n_tokens`` (words and one end),
@@ -310,30 +287,31 @@ def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
     ``base_score`` and ``score``: the decimal logarithms of the text's
     probability by smoothed word counts and by the log-bilinear model.  A null
     text is an empty one, which has just its end; a null ``held_out`` counts
-    as false.  Without training texts all tokens are unknown.  ``batches`` is
-    the least number of training steps; larger corpora take more.
+    as false.  Without training texts all tokens are unknown.  ``steps`` is the
+    least number of training steps; larger corpora take more.
     """
     sc = docs.sparkSession.sparkContext
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    texts = rows.filter("not held_out").select("text")
-    counts = stored(word_counts(texts), "word-counts")
+    texts = rows.filter("not held_out").select("key", "text")
+    counts = stored(word_counts(texts.select("text")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     held_words = min(HELD_WORDS, max(FIRST_WORDS, total // TOKENS_A_WORD))
     lexicon = sc.broadcast(Lexicon({r.word.encode(): r.n for r in frequent_words(counts, held_words)}))
 
     @F.arrow_udf("int")
     def other(words: pa.Array) -> pa.Array:
-        """The shared class of a word that is not held."""
+        """The shared number of a word that is not held."""
         held = lexicon.value
         return pa.array([None if w in held.numbers else held.shared(w) for w in (x.as_py().encode() for x in words)], pa.int32())
 
-    # The words not held share a number in each class with one place for unknown words.
+    # The words not held share their numbers with one place each for unknown words.
     others = np.full(SHARED, 0.5)
     for r in counts.groupBy(other("word").alias("c")).agg(F.sum(F.col("n") + 0.5).alias("n")).filter("c is not null").collect():
         others[r.c] += r.n
     sizes = np.concatenate([lexicon.value.counts[:-SHARED] + 0.5, others])
-    model = sc.broadcast(fit_model(texts, lexicon, sizes, total, batches))
+    model = fit_model(texts, lexicon, sizes / sizes.sum(), total, steps)
     within = np.concatenate([np.zeros(len(sizes) - SHARED), np.log10(others)])
+    scorer = sc.broadcast(Scorer(model, all_log_sums(docs.sparkSession, model), within))
     spread = float(np.log10(total + 0.5 * (distinct + 1)))
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -343,7 +321,7 @@ def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
                 read = [held.read(text.as_py()) for text in part["text"]]
                 lengths = [len(own) for own, _ in read]
                 bases = [held.logs[own].sum() - len(own) * spread for own, _ in read]
-                scores = [score for some in together([own for own, _ in read]) for score in model.value.scores(some, within)]
+                scores = [score for some in together([own for own, _ in read]) for score in scorer.value.scores(some)]
                 rare = [[w.decode("utf-8", "replace") for w in others] for _, others in read]
                 yield pa.RecordBatch.from_arrays(
                     [part["key"], part["digest"], part["held_out"], pa.array(lengths, pa.int64()), pa.array(bases, pa.float64()),

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from roverwx.llm.chat import CLOSE, OPEN, chat_windows, conversation_digests, turn_tokens, turns_of
-from roverwx.llm.lm_scoring import END, Lexicon, LogBilinear, Trainer, scored, tokens
+from roverwx.llm.lm_scoring import END, Lexicon, LogBilinear, Scorer, Trainer, scored, tokens
 from roverwx.llm.quality_rules import quality_verdicts, text_statistics
 
 
@@ -87,7 +87,7 @@ def test_scores(spark):
 
     rows = [(i, text()) for i in range(600)] + [(700, None), (701, "never seen words"), (702, "É A"), (702, "É A")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = scored(docs, held_out=F.col("doc_id") % 4 == 1, batches=1500).collect()
+    got = scored(docs, held_out=F.col("doc_id") % 4 == 1, steps=1500).collect()
     assert len(got) == len(rows)
     counts = Counter(t for i, text in rows if i % 4 != 1 for t in tokens(text))
     total, distinct, texts = sum(counts.values()), len(counts), dict(rows)
@@ -97,20 +97,22 @@ def test_scores(spark):
         assert math.isclose(r.base_score, sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in own), rel_tol=1e-9)
     held_out = [r for r in got if r.held_out and r.doc_id < 600]
     assert sum(r.score for r in held_out) > 0.5 * sum(r.base_score for r in held_out)
-    assert scored(docs.limit(0), held_out=F.lit(False), batches=5).count() == 0
-    assert scored(docs.limit(5), held_out=F.lit(True), batches=5).filter("n_known = 0").count() == 5
+    assert scored(docs.limit(0), held_out=F.lit(False), steps=5).count() == 0
+    assert scored(docs.limit(5), held_out=F.lit(True), steps=5).filter("n_known = 0").count() == 5
 
 
 def test_model_is_normalised():
     import numpy as np
 
     lexicon = Lexicon({END: 50} | {f"w{i}".encode(): 2000 - i for i in range(1500)})
-    model = LogBilinear(lexicon.classes, lexicon.counts + 0.5)
-    trainer = Trainer(model, np.ones(len(model.rows), np.float32), 1)
-    trainer.read([lexicon.read(f"w{i} w{i * 7 % 1500} unheld{i}")[0] for i in range(1500)], 3)
+    sizes = lexicon.counts + 0.5
+    model = LogBilinear(sizes / sizes.sum())
+    Trainer(model, np.ones(len(model.rows), np.float32), 1).read([lexicon.read(f"w{i} w{i * 7 % 1500} unheld{i}")[0] for i in range(1500)], 3)
     every = np.arange(model.words)
-    for second, first in ((0, 0), (3, 1400), (model.words - 1, 700)):
-        logs = model.log_probabilities(np.full(len(every), second), np.full(len(every), first), every)
+    scorer = Scorer(model, model.log_sums(every), np.zeros(model.words))
+    for first in (0, 700, model.words - 1):
+        alone = scorer.scores([np.array([first], np.int32)])[0]
+        logs = scorer.scores([np.array([first, word], np.int32) for word in every]) - alone
         assert np.isclose((10.0 ** logs).sum(), 1, atol=1e-4)
 
 
