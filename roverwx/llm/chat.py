@@ -68,7 +68,7 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> Da
     target in characters.
 
     A window holds at most ``budget`` tokens; only a turn that is too long for
-    that stands in a window of its own, whole.  Turns of equal number are
+    that beside the system turn exceeds it, whole and without history.  Turns of equal number are
     ordered by role and text, those without number come last, null roles and
     texts are empty, and rows with a null ``conv_id`` form one conversation.
     """
@@ -94,7 +94,10 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> Da
     block = F.floor(F.col("start") / span)
     near = F.when(F.col("start") % span <= history, F.array(block, block - 1)).otherwise(F.array(block))
     ahead = W.partitionBy("conv", "block").orderBy("start").rangeBetween(1, history)
-    later = F.collect_list(F.when(F.col("window") == F.col("start"), F.col("start"))).over(ahead)
+    # A long turn leaves less room for history, or none.
+    room = F.greatest(F.lit(0), F.least(F.lit(history), budget - F.coalesce("system_tokens", F.lit(0)) - F.when(F.col("long"), F.col("tokens")).otherwise(0)))
+    opens = F.when(F.col("window") == F.col("start"), F.struct("start", room.alias("room")))
+    later = F.transform(F.filter(F.collect_list(opens).over(ahead), lambda w: w.start - F.col("start") <= w.room), lambda w: w.start)
     shared = (
         placed.withColumn("block", F.explode(near)).withColumn("later", F.when(leads, F.array().cast("array<bigint>")).otherwise(later))
         .filter(F.col("block") == block)

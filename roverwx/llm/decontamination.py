@@ -3,8 +3,8 @@
 A document that shares a run of words with a benchmark item is compared with
 it by greedy string tiling: the longest run of words found in both and not yet
 covered becomes a tile, again and again, down to a least length.  Runs are
-found by running Karp-Rabin: hashes of all windows of one length, then of half
-that length.  Tiles may stand in any order, so a passage whose sentences were
+found by running Karp-Rabin: sums over the words give the hash of any window,
+and the greatest length at which both sides share one is found by halving.  Tiles may stand in any order, so a passage whose sentences were
 moved around is covered like one that was copied straight; the item has leaked
 if its tiles cover enough of it.
 """
@@ -12,7 +12,7 @@ if its tiles cover enough of it.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from itertools import repeat
 
 import numpy as np
@@ -28,44 +28,67 @@ WORD = re.compile(r"\w+")
 #: Text of the benchmark that the workers hold at a time; larger benchmarks are compared in several passes.
 BLOCK_BYTES = 16 << 20
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def window_hashes(ids: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and Karp-Rabin hash of each window of ``length`` ids that are all free."""
-    if len(ids) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = np.zeros(len(ids) - length + 1, np.uint64)
-    for i in range(length):
-        hashes = hashes * BASE + ids[i:len(ids) - length + 1 + i].astype(np.uint64)
-    taken = np.concatenate([[0], np.cumsum(~free)])
-    starts = np.flatnonzero(taken[length:] == taken[:-length])
-    return starts, hashes[starts]
-
-
-def tiled(text: np.ndarray, item: np.ndarray, least: int) -> int:
-    """How many words of ``item`` greedy tiles of at least ``least`` words find in ``text``; ids below 0 match nothing."""
-    text_free, item_free, length = text >= 0, np.ones(len(item), bool), len(item)
-    while length >= least:
-        text_at, text_hashes = window_hashes(text, text_free, length)
-        item_at, item_hashes = window_hashes(item, item_free, length)
-        best = (0, 0, 0)
-        starts = defaultdict(list)
-        for at, h in zip(item_at.tolist(), item_hashes.tolist()):
-            starts[h].append(at)
-        common = np.isin(text_hashes, item_hashes)
-        for t, h in zip(text_at[common].tolist(), text_hashes[common].tolist()):
-            for i in starts[h]:
-                n = 0
-                while t + n < len(text) and i + n < len(item) and text_free[t + n] and item_free[i + n] and text[t + n] == item[i + n]:
-                    n += 1
-                best = max(best, (n, -t, -i))
-        n, t, i = best[0], -best[1], -best[2]
-        if n >= length:
-            text_free[t:t + n] = item_free[i:i + n] = False
+BASE = 0x9E3779B97F4A7C15
+
+
+class Words:
+    """Numbers that stand for words, with running hashes of their windows; ``free`` ones are not yet covered."""
+
+    def __init__(self, ids: np.ndarray, free: np.ndarray):
+        self.ids, self.free = ids, free
+        powers = lambda base: np.cumprod(np.array([1] + [base] * len(ids), np.uint64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((ids + 2).astype(np.uint64) * powers(BASE)[:-1])])
+        self.shifts = powers(pow(BASE, -1, 1 << 64))
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and Karp-Rabin hash of each window of ``length`` free words."""
+        if len(self.ids) < length:
+            return np.empty(0, np.int64), np.empty(0, np.uint64)
+        taken = np.concatenate([[0], np.cumsum(~self.free)])
+        starts = np.flatnonzero(taken[length:] == taken[:-length])
+        return starts, (self.sums[starts + length] - self.sums[starts]) * self.shifts[starts]
+
+    def cover(self, start: int, length: int) -> None:
+        self.free[start:start + length] = False
+
+
+def longest_shared(text: Words, item: Words, least: int, most: int) -> int:
+    """Length of the longest free run that both have, 0 below ``least``: what holds for a length holds for all shorter ones."""
+    found = 0
+    while least <= most:
+        length = (least + most) // 2
+        if np.isin(item.windows(length)[1], text.windows(length)[1]).any():
+            found, least = length, length + 1
         else:
-            length = length // 2 if length // 2 > least else least if length > least else 0
-    return int((~item_free).sum())
+            most = length - 1
+    return found
+
+
+def tiled(text_ids: np.ndarray, item_ids: np.ndarray, least: int) -> int:
+    """How many words of an item greedy tiles of at least ``least`` words find in a text; ids below 0 match nothing.
+
+    Of equally long tiles the one that comes first in the text is taken, then
+    the one that comes first in the item.
+    """
+    text, item = Words(text_ids, text_ids >= 0), Words(item_ids, np.ones(len(item_ids), bool))
+    most = min(len(text_ids), len(item_ids))
+    while length := longest_shared(text, item, least, most):
+        text_at, text_hashes = text.windows(length)
+        item_at, item_hashes = item.windows(length)
+        waiting = defaultdict(deque)
+        for at, h in zip(item_at.tolist(), item_hashes.tolist()):
+            waiting[h].append(at)
+        shared, behind = np.isin(text_hashes, item_hashes), 0
+        for t, h in zip(text_at[shared].tolist(), text_hashes[shared].tolist()):
+            starts = waiting[h]
+            while t >= behind and starts:
+                i = starts.popleft()  # what is covered or differs now will not fit later texts of this hash either
+                if item.free[i:i + length].all() and (text_ids[t:t + length] == item_ids[i:i + length]).all():
+                    text.cover(t, length)
+                    item.cover(i, length)
+                    behind = t + length
+        most = length - 1
+    return int((~item.free).sum())
 
 
 class Items:

@@ -6,13 +6,15 @@ share a path, and so do the entries of a menu.  Text length and punctuation
 per block are therefore averaged over each path, smoothed along the page and
 multiplied; the paths that come near the best one hold running text.  The
 smallest element around them is the article, and all of its blocks are kept,
-headings and short paragraphs too.  Lists of links are left out unless they
+headings and short paragraphs too.  Where a page marks its article, by an
+``article`` element or a main heading, only the paths inside are compared, so
+that comments and other stories do not count, however long they are.  Lists of links are left out unless they
 stand in an ``article`` element, where they are its sources.
 
 Elements that are something else, such as ``nav`` or ``footer``, never take
 part.  Nor do those whose class, id or role says so, such as a ``div`` of class
-``comments``, unless they are articles or hold most of the page's running text:
-wrappers are often named after one of their parts.
+``comments``, unless they hold the article: wrappers are often named after one
+of their parts.
 """
 
 from __future__ import annotations
@@ -42,8 +44,10 @@ OTHER = frozenset("head nav aside footer form button select noscript template sv
 #: Words in the class, id or role of such elements.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice notices alert nav navbar "
-    "navigation menu breadcrumb breadcrumbs sidebar aside complementary footer contentinfo comment comments reply replies respond share sharing social "
+    "navigation menu breadcrumb breadcrumbs sidebar aside complementary footer contentinfo share sharing social "
     "related recommended newsletter subscribe subscription popup modal overlay pager pagination widget toolbar copyright login search hidden".split())
+#: Words in the class or id of what readers wrote, which may be much longer than the article.
+COMMENT_NAMES = frozenset("comment comments commentlist reply replies respond disqus discussion".split())
 #: The same outside articles only, where they name a page's head and not an article's.
 PAGE_HEAD = frozenset(("header", "masthead", "topbar"))
 #: What an element's start ends, up to the nearest of the elements that may hold both.
@@ -63,7 +67,7 @@ class Page:
     """The text blocks of one page, and the elements that hold them."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.paths, self.apart, self.named = ["root"], [0], [""], [False], [False]
+        self.tags, self.parents, self.paths, self.apart, self.named, self.comments = ["root"], [0], [""], [False], [False], [False]
         self.open, self.blocks, self.text, self.links, self.in_link = [0], [], [], 0, False
         at = 0
         for mark in MARKUP.finditer(source):
@@ -73,24 +77,55 @@ class Page:
                 self.tag(mark[3].lower(), bool(mark[2]), mark[4])
         self.read(source[at:])
         self.close_block()
-        if any(self.named):
+        if any(self.named) or any(self.comments):
             self.drop_named()
 
     def drop_named(self) -> None:
-        """Drop the blocks of elements with a name of ``OTHER_NAMES``, save articles and what holds most of the running text."""
-        held = [0] * len(self.tags)
-        for element, text, links in self.blocks:
-            held[element] += len(text) * (links < LINKS and bool(MARKS.search(text)))
-        own, articles = held.copy(), "article" in self.tags
-        for element in range(len(held) - 1, 0, -1):
-            held[self.parents[element]] += held[element]
+        """Drop the blocks of comments and of elements with a name of ``OTHER_NAMES``, save what holds the article.
+
+        An element named after comments holds the article if it has a main
+        heading or an article that is no comment, or if there is no running
+        text elsewhere; any other one if it has most of the running text.
+        """
+        own, held = self.running_text()
+        articles = "article" in self.tags
+        heads = [tag in ("h1", "main") or tag == "article" and not comment for tag, comment in zip(self.tags, self.comments)]
+        for element in range(len(heads) - 1, 0, -1):
+            heads[self.parents[element]] |= heads[element]
         for element in range(1, len(held)):
             # A single text beside an article wraps nothing, however short the article is.
             small = 2 * held[element] <= held[0] or (articles and held[element] == own[element])
             other = self.named[element] and self.tags[element] != "article" and small
+            if self.comments[element]:
+                other = not heads[element] and held[element] < held[0]
             self.apart[element] = self.apart[element] or self.apart[self.parents[element]] or other
         self.blocks = [block for block in self.blocks if not self.apart[block[0]]]
 
+    def running_text(self) -> tuple[list[int], list[int]]:
+        """Length of the sentences directly in each element, and of all in it."""
+        own = [0] * len(self.tags)
+        for element, text, links in self.blocks:
+            own[element] += len(text) * (links < LINKS and bool(MARKS.search(text)))
+        held = own.copy()
+        for element in range(len(held) - 1, 0, -1):
+            held[self.parents[element]] += held[element]
+        return own, held
+
+    def main_element(self) -> int | None:
+        """The article that the page is about: with a main heading, if any has one, and the most running text.
+
+        Pages without articles have a main heading; the nearest element around
+        it that also holds running text is the article then.
+        """
+        held = self.running_text()[1]
+        heads = [e for e, tag in enumerate(self.tags) if tag == "h1" and not self.apart[e]]
+        around = {e for head in heads for e in self.within(head)}
+        articles = [e for e, tag in enumerate(self.tags) if tag == "article" and held[e] and not any(self.tags[a] == "article" for a in self.within(e)[:-1])]
+        if articles:
+            return max(articles, key=lambda e: (e in around, held[e]))
+        chains = [[e for e in self.within(head)[::-1] if held[e] and self.tags[e] not in PARTS] for head in heads]
+        return max((chain[0] for chain in chains if chain), key=lambda e: held[e], default=None)
+
     def read(self, text: str) -> None:
         if text and not self.apart[self.open[-1]]:
             self.text.append(html.unescape(text))
@@ -122,6 +157,7 @@ class Page:
             self.paths.append(f"{self.paths[parent]}/{name}")
             self.apart.append(self.apart[parent] or name in OTHER)
             self.named.append(self.is_other(name, rest))
+            self.comments.append("=" in rest and name not in ("html", "body", "main") and bool(self.names(rest) & COMMENT_NAMES))
 
     def close(self, names: set[str], within: set[str]) -> None:
         """End the innermost open element of these names, unless one of ``within`` is further in."""
@@ -132,12 +168,16 @@ class Page:
             if tag in names or tag in within:
                 return
 
+    def names(self, rest: str) -> set[str]:
+        """The words in an element's class, id and role."""
+        return {w.lower() for m in NAMED.finditer(rest) for w in NAME_PART.findall(m[2] or m[3] or m[4] or m[5] or "")}
+
     def is_other(self, name: str, rest: str) -> bool:
         if name in OTHER:
             return True
         if name in ("html", "body", "main") or ("=" not in rest and "hidden" not in rest and name != "header"):
             return False
-        words = {w.lower() for m in NAMED.finditer(rest) for w in NAME_PART.findall(m[2] or m[3] or m[4] or m[5] or "")} | {name}
+        words = self.names(rest) | {name}
         in_article = any(self.tags[i] in ("article", "main") for i in self.open)
         return bool(words & OTHER_NAMES) or (not in_article and bool(words & PAGE_HEAD))
 
@@ -159,6 +199,9 @@ def main_text(source: str | None) -> str:
     page = Page(source or "")
     if not page.blocks:
         return ""
+    main = page.main_element()
+    inside = [main is None or main in page.within(element) for element, *_ in page.blocks]
+    page.blocks = [block for block, own in zip(page.blocks, inside) if own]
     by_path = defaultdict(list)
     for number, (element, text, links) in enumerate(page.blocks):
         by_path[page.paths[element]].append((number, len(text), len(MARKS.findall(text)), links * len(text)))

@@ -37,13 +37,13 @@ END = b"\n"
 #: Vectors that the words not held share by their endings, and numbers in a vector.
 SHARED, WIDTH = 256, 24
 #: Most frequent words whose counts and vectors every worker holds; the counts of all others are joined.
-HELD_WORDS = 100_000
+HELD_WORDS = 65_000
 #: Held words of a small corpus, and training tokens for each word of a larger one.
 FIRST_WORDS, TOKENS_A_WORD = 20_000, 1000
 #: Rounds of training, about how many tokens one group has, and tokens of one step.
-ROUNDS, GROUP_TOKENS, BATCH = 4, 4_000_000, 1024
+ROUNDS, GROUP_TOKENS, BATCH = 4, 2_000_000, 1024
 #: Tokens that are scored together, context words that are normalised together, rows of the parameters that are averaged together.
-SCORED_TOKENS, CONTEXTS, ROWS = 300_000, 128, 512
+SCORED_TOKENS, CONTEXTS, ROWS = 50_000, 32, 512
 #: Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 300_000
 
@@ -126,7 +126,7 @@ def in_line(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one array, each behind an end, and the places of their own tokens."""
     lengths = np.array([len(text) for text in texts])
     line = np.concatenate([part for text in texts for part in (np.zeros(1, np.int32), text)])
-    return line, np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1), lengths)
+    return line, np.arange(lengths.sum(), dtype=np.int32) + np.repeat(np.arange(1, len(texts) + 1, dtype=np.int32), lengths)
 
 
 class LogBilinear:
@@ -266,12 +266,12 @@ def fit_model(texts: DataFrame, lexicon: Broadcast[Lexicon], shares: np.ndarray,
 
 def all_log_sums(spark: SparkSession, model: LogBilinear) -> np.ndarray:
     """``log_sums`` of every word, worked out by many tasks."""
-    held, blocks = spark.sparkContext.broadcast(model), -(-model.words // (8 * CONTEXTS))
+    held, blocks = spark.sparkContext.broadcast(model), -(-model.words // (32 * CONTEXTS))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch["id"].to_pylist():
-                contexts = np.arange(block * 8 * CONTEXTS, min(held.value.words, (block + 1) * 8 * CONTEXTS))
+                contexts = np.arange(block * 32 * CONTEXTS, min(held.value.words, (block + 1) * 32 * CONTEXTS))
                 yield pa.RecordBatch.from_pydict({"id": [block], "sums": [held.value.log_sums(contexts).tobytes()]})
 
     rows = spark.range(0, blocks, 1, blocks).mapInArrow(sums, "id long, sums binary").collect()
@@ -317,7 +317,7 @@ def scored(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = lexicon.value
         for batch in rows:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
                 read = [held.read(text.as_py()) for text in part["text"]]
                 lengths = [len(own) for own, _ in read]
                 bases = [held.logs[own].sum() - len(own) * spread for own, _ in read]

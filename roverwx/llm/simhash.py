@@ -169,11 +169,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, most: int = MOST_BITS) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the least key.
 
-    Of several rows with that key one stays.  Null keys come after all others,
-    in the order of their texts' hashes.
+    Null keys come after all others; of several rows with that key the one with
+    the least hash stays.
     """
-    stand_in = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64(text), F.lit(1 << 40))
-    rows = docs.select(whole_row(docs).alias("row"), F.coalesce(F.col(key).cast("long"), stand_in).alias("who"), F.col(text).alias("text"))
-    first = near_duplicates(rows, "who", "text", shingle, most).filter("who = component_id").select("who").distinct()
-    turn = F.row_number().over(W.partitionBy("who").orderBy(F.xxhash64("row")))
-    return rows.select("row", "who").join(first, "who", "left_semi").withColumn("turn", turn).filter("turn = 1").select("row.*")
+    rows = docs.select(whole_row(docs).alias("row"), F.col(text).alias("text")).withColumn("digest", F.xxhash64("row"))
+    who = F.struct(F.col("row")[key].isNull().alias("unnamed"), F.col("row")[key].alias("key"), "digest")
+    first = near_duplicates(rows.select(who.alias("who"), "text"), "who", "text", shingle, most).filter("who = component_id").select("who.digest").distinct()
+    turn = F.row_number().over(W.partitionBy("digest").orderBy("digest"))
+    return rows.drop("text").join(first, "digest", "left_semi").withColumn("turn", turn).filter("turn = 1").select("row.*")

@@ -42,6 +42,8 @@ def test_conversations_read_back(spark):
     full = windows.withColumn("turns", turns_of(F.col("text"))).withColumn(
         "tokens", F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + turn_tokens(t.text)))
     assert full.filter("tokens > 120 and size(turns) - repeated_turns > 1").count() == 0
+    long = chat_windows(spark.createDataFrame([(1, 0, "system", "s " * 10), (1, 1, "user", "u " * 25), (1, 2, "assistant", "a " * 80)], turns.schema), budget=120, history=30)
+    assert [r.repeated_turns for r in long.orderBy("first_turn").collect()] == [0, 1]
     later = full.filter("conv_id = 0 and first_turn > 0").collect()
     assert later and all(r.turns[0].role == "system" and r.repeated_turns >= 1 for r in later)
     assert chat_windows(turns.limit(0)).count() == 0
