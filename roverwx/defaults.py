@@ -77,3 +77,6 @@ WIND_SPEED_CLASSES = 6
 
 # Local solar time strings are parsed onto this date.
 TIME_OF_DAY_DATE = (1900, 1, 1)
+
+# Deliveries from this time on count as new.
+NEW_DELIVERIES_SINCE = "2026-01-01 00:00:00"

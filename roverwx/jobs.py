@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roverwx import defaults as D
 from roverwx import session
-from roverwx.plans import archive, climate, dropouts, quality, reports, weather
+from roverwx.plans import archive, cleaning, climate, deliveries as changes, dropouts, quality, reports, weather
 from roverwx.plans import consolidate as cons
 from roverwx.plans import optimize as opt
 from roverwx.sources import archive_csv
@@ -23,7 +23,7 @@ from roverwx.sources import tables as tb
 from roverwx.sources.sinks import read_consolidated_csv, write_clustered, write_csv_export
 from roverwx.streaming import daily
 from roverwx.streaming.ingest import FolderIngest, deliveries, run_ingest
-from roverwx.streaming.rollup import file_stream
+from roverwx.streaming.rollup import file_stream, state_of_files
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +34,12 @@ def pressure_cycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pressure_distribution_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """100-bin histogram of plausible pressure readings from a seeded 2,000,000-row sample."""
+    """100-bin histogram of plausible pressure readings over all rows."""
     return reports.pressure_distribution_histogram(tb.derived_env(spark, folder))
 
 
 def pressure_distribution_density(spark: SparkSession, folder: str) -> DataFrame:
-    """Kernel density of the same sampled pressures, scaled to the histogram's counts."""
+    """Kernel density of the same pressures, scaled to the histogram's counts."""
     return reports.pressure_distribution_density(tb.derived_env(spark, folder))
 
 
@@ -452,12 +452,10 @@ def _upsert(spark: SparkSession, folder: str, level: str, name: str) -> DataFram
     target = tb.load(spark, folder, "derived_env" if level == "DER" else "calibrated_env")
     table = session.state_dir(spark, name, f"{folder} {archive.table_version(target)}")
     new_rows = clean(result.rows, keep=["anchor_path"]).withColumnRenamed("anchor_path", opt.SOURCE).select(*columns, opt.SOURCE)
-    try:
-        spark.read.parquet(table)
-    except AnalysisException:  # the first merge starts the managed table
+    if opt.last_version(spark, table) is None:  # the first merge starts the managed table
         opt.store_by_sol(opt.conform(target, new_rows.select(*columns).schema), table)
     opt.upsert_sols(new_rows, table)
-    return spark.read.parquet(table).select(*columns)
+    return opt.read_by_sol(spark, table).select(*columns)
 
 
 def upsert_derived_sols(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,13 +492,14 @@ def ingest_calibrated_stream(spark: SparkSession, folder: str, state: str | None
 
 def pressure_cycle_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The daily pressure cycle kept current from a stream of derived rows; ``state`` as for the ingest."""
-    state = state or session.state_dir(spark, "pressure_cycle_stream", folder)
+    state = state_of_files(tb.derived_env(spark, folder), state or session.state_dir(spark, "pressure_cycle_stream", folder))
     return daily.pressure_cycle(file_stream(spark, folder, "derived_env"), tb.season_calendar(spark, folder), state)
 
 
 def coverage_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Per-sol coverage kept current from a stream of derived rows; ``state`` as for the ingest."""
-    return daily.coverage(file_stream(spark, folder, "derived_env"), state or session.state_dir(spark, "coverage_stream", folder))
+    state = state_of_files(tb.derived_env(spark, folder), state or session.state_dir(spark, "coverage_stream", folder))
+    return daily.coverage(file_stream(spark, folder, "derived_env"), state)
 
 
 # ------------------------------------------------------------- weather analyses
@@ -538,3 +537,43 @@ def dropout_files(spark: SparkSession, folder: str) -> DataFrame:
 def lost_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per companion file, the readings that fall between the anchor's ticks."""
     return dropouts.lost_readings(tb.product_files(spark, folder), tb.raw_products(spark, folder, "DER"))
+
+
+def wind_energy_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cube of wind speed by hour of local true solar time in each season."""
+    return weather.wind_energy_by_hour(tb.derived_env(spark, folder), tb.season_calendar(spark, folder))
+
+
+def daily_water_vapour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sol the water vapour in the air and how close the ground came to frost."""
+    return weather.daily_water_vapour(tb.derived_env(spark, folder))
+
+
+def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Both stored tables as one with a single row per tick; what was removed is written beside it, with reasons."""
+    run = session.work_dir(spark, "clean_observations")
+    tables = {"derived": tb.derived_env(spark, folder), "calibrated": tb.calibrated_env(spark, folder)}
+    ranked = {name: session.stored(cleaning.ranked_rows(df), f"ranked-{name}") for name, df in tables.items()}
+    cleaning.clean_observations(ranked["derived"], ranked["calibrated"]).write.parquet(f"{run}/table")
+    for name, df in tables.items():
+        cleaning.quarantined(name, df, ranked[name]).write.mode("append").parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/table")
+
+
+# ------------------------------------------------------------- effects of deliveries
+
+def version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readings the reprocessing of each outdated product file changed, and by how much."""
+    return changes.version_changes(tb.product_files(spark, folder), {level: tb.raw_products(spark, folder, level) for level in ("DER", "CAL")})
+
+
+def delivery_impact(spark: SparkSession, folder: str, since: str = D.NEW_DELIVERIES_SINCE) -> DataFrame:
+    """Sols of both consolidated tables that the deliveries from ``since`` on changed."""
+    parts = []
+    for name, level in (("derived", "DER"), ("calibrated", "CAL")):
+        raw = tb.raw_products(spark, folder, level)
+        consolidate, clean = (cons.consolidate_derived, opt.clean_derived) if level == "DER" else (cons.consolidate_calibrated, opt.clean_calibrated)
+        typed = lambda files: clean(consolidate(files, raw).rows, keep=["dir"])
+        found = changes.delivery_impact(tb.product_files(spark, folder), typed, since)
+        parts.append(found.select(F.lit(name).alias("table_name"), "*"))
+    return parts[0].union(parts[1])

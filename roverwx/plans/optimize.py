@@ -11,7 +11,10 @@ partition overwrite, which is in place and gives the same table when rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roverwx import defaults as D
@@ -60,15 +63,16 @@ def clean_calibrated(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def narrow_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Number ``columns`` as smallint if all values are whole and below 32767, as int if whole, else as float.
+    """Number ``columns`` as smallint if all values are whole and fit below 32767, as int if whole and fitting, else as float.
 
     One aggregate over the whole table decides for every column.
     """
     if not columns:
         return df
-    found = df.agg(*[F.struct(F.max(c).alias("most"), F.coalesce(F.bool_and(F.col(c) == F.floor(c)), F.lit(True)).alias("whole")).alias(c)
+    found = df.agg(*[F.struct(F.min(c).alias("least"), F.max(c).alias("most"), F.coalesce(F.bool_and(F.col(c) == F.floor(c)), F.lit(True)).alias("whole")).alias(c)
                      for c in columns]).first()
-    kind = lambda v: "float" if not v.whole else "smallint" if (v.most or 0) < 32767 else "int"
+    fits = lambda v, most: -most <= (v.least or 0) and (v.most or 0) < most
+    kind = lambda v: "smallint" if v.whole and fits(v, 32767) else "int" if v.whole and fits(v, (1 << 31) - 1) else "float"
     return df.withColumns({c: F.col(c).cast(kind(found[c])) for c in columns})
 
 
@@ -89,27 +93,56 @@ def _partitioned(df: DataFrame) -> DataFrame:
     return df.withColumn(PART, F.when(F.col("sol") == -1, F.lit("unknown")).otherwise(group))
 
 
-def store_by_sol(df: DataFrame, path: str) -> str:
+def last_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the last finished version of the table at ``path``; None if there is none."""
+    try:
+        return spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def read_by_sol(spark: SparkSession, path: str) -> DataFrame:
+    """The last finished version of the table at ``path``."""
+    held = spark.read.parquet(f"{path}/versions").where(F.col("version") == last_version(spark, path)).select("run", PART)
+    return spark.read.parquet(f"{path}/data").join(F.broadcast(held), ["run", PART], "left_semi").drop("run")
+
+
+def _write_version(rows: DataFrame, path: str) -> None:
+    """Write whole partitions beside the old ones, then name all that make up the new version in one last small file."""
+    spark, before, run = rows.sparkSession, last_version(rows.sparkSession, path), uuid.uuid4().hex
+    write_clustered(rows, f"{path}/data/run={run}", partition_by=[PART], mode="errorifexists")
+    new = rows.select(PART).distinct().withColumn("run", F.lit(run))
+    if before is not None:
+        old = spark.read.parquet(f"{path}/versions").where(F.col("version") == before)
+        new = new.unionByName(old.join(new.select(PART), PART, "left_anti").select(PART, "run"))
+    new.withColumn("version", F.lit((before or 0) + 1)).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def store_by_sol(df: DataFrame, path: str) -> None:
     """Stores a new table partitioned by groups of sols, ready for sol-level merges.
 
-    ``path`` must not hold a table yet, so no old partition can remain in it.
+    ``path`` must not hold a finished table yet; what a stopped attempt left is ignored.
     """
-    return write_clustered(_partitioned(df.withColumn(SOURCE, F.lit(None).cast("string"))), path, partition_by=[PART], mode="errorifexists")
+    if last_version(df.sparkSession, path) is not None:
+        raise ValueError(f"{path} holds a table already")
+    _write_version(_partitioned(df.withColumn(SOURCE, F.lit(None).cast("string"))), path)
 
 
-def upsert_sols(new_rows: DataFrame, path: str) -> str:
+def upsert_sols(new_rows: DataFrame, path: str) -> None:
     """Replaces every sol of ``new_rows`` in the table at ``path`` and adds the rest.
 
     ``new_rows`` carries the anchor file of each row as ``_source``.  Rows of an
     unknown sol (-1) replace only those that the same file brought before, so
     merging a file again, alone or in a larger delivery, repeats nothing.
 
-    Only the partitions that hold a delivered sol are rewritten (dynamic
-    partition overwrite), from their other rows and the new ones.
+    Only the partitions that hold a delivered sol are written again, from their
+    other rows and the new ones.  Readers see the old version until all of them
+    are, so a merge that stops half way changes nothing and can run again.
     """
     new = stored(_partitioned(new_rows), "merge-delivery")
     key = F.when(F.col("sol") >= 0, F.concat(F.lit("sol "), F.col("sol"))).otherwise(F.concat(F.lit("file "), F.col(SOURCE)))
-    parts = [r[0] for r in new.select(PART).distinct().collect()]
-    old = new.sparkSession.read.parquet(path).where(F.col(PART).isin(parts)).withColumn("_key", key)
+    old = read_by_sol(new.sparkSession, path).join(F.broadcast(new.select(PART).distinct()), PART, "left_semi").withColumn("_key", key)
     kept = old.join(new.select(key.alias("_key")).distinct(), "_key", "left_anti").select(*new.columns)
-    return write_clustered(kept.unionByName(new), path, partition_by=[PART])
+    merged = stored(kept.unionByName(new), "merged-partitions")
+    if not merged.isEmpty():
+        _write_version(merged, path)

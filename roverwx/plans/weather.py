@@ -36,6 +36,40 @@ def diurnal_humidity(derived: DataFrame, calendar: DataFrame) -> DataFrame:
         F.sum("rows").alias("n_rows"), F.sum("n").alias("n"), (F.sum("total") / F.nullif(F.sum("n"), F.lit(0))).alias("mean_humidity"))
 
 
+def wind_energy_by_hour(derived: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``(season, hour, n_rows, n, mean_speed_cubed)`` by hour of local true solar time.
+
+    The power in the wind grows with the cube of its speed, so the mean of the
+    cubes is taken, to which single gusts add much.
+    """
+    speed = as_double("HORIZONTAL_WIND_SPEED")
+    timed = derived.where(F.col("LTST_datetime").isNotNull())
+    per_sol = timed.groupBy(F.col("sol").cast("int").alias("sol"), F.hour("LTST_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(speed).alias("n"), F.sum(speed * speed * speed).alias("total"))
+    return label_seasons(per_sol, calendar).groupBy("season", "hour").agg(
+        F.sum("rows").alias("n_rows"), F.sum("n").alias("n"), (F.sum("total") / F.nullif(F.sum("n"), F.lit(0))).alias("mean_speed_cubed"))
+
+
+def ice_saturation(kelvin: Column) -> Column:
+    """Pressure of water vapour saturated over ice, in pascal (Murphy and Koop, 2005), above 110 K."""
+    return F.exp(9.550426 - 5723.265 / kelvin + 3.53068 * F.log(kelvin) - 0.00728332 * kelvin)
+
+
+def daily_water_vapour(derived: DataFrame, coldest: float = 110.0, limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
+    """Per sol, mean vapour pressure and share of water in the air, and the greatest humidity at the ground's temperature.
+
+    A ``max_ground_humidity`` of 100 or more means frost.
+    """
+    temp, pressure, ground = as_double("HUMIDITY_LOCAL_TEMP"), as_double("PRESSURE"), as_double("SURFACE_TEMPERATURE")
+    readings = derived.select(F.col("sol").cast("int").alias("sol"), as_double("LOCAL_RELATIVE_HUMIDITY").alias("humidity"), temp.alias("temp"),
+                              pressure.alias("pressure"), F.when(ground > coldest, ground).alias("ground"))
+    readings = readings.where(F.col("humidity").isNotNull() & (F.col("temp") > coldest) & (F.col("pressure") > 0) & (F.col("pressure") < limit))
+    vapour = readings.withColumn("vapour", F.col("humidity") / 100 * ice_saturation(F.col("temp")))
+    return vapour.groupBy("sol").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("vapour").alias("mean_vapour_pressure"), F.avg(1e6 * F.col("vapour") / F.col("pressure")).alias("mean_ppm"),
+        F.count("ground").alias("n_surface"), F.max(100 * F.col("vapour") / ice_saturation(F.col("ground"))).alias("max_ground_humidity"))
+
+
 def downsampled_weather(derived: DataFrame, calibrated: DataFrame, seconds: int = 600,
                         pressure_limit: float = D.PRESSURE_READING_LIMIT) -> DataFrame:
     """Mean weather of both tables per sol and interval of ``seconds`` clock seconds.

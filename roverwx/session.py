@@ -47,15 +47,16 @@ def build_session(master: str = "local[*]", app_name: str = "roverwx", shuffle_p
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of this session, if one is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return spark.sparkContext.getCheckpointDir() or root
-    return None
+    """The shared checkpoint folder, if one is configured.
+
+    The setting itself counts: Spark adds a folder of its own to it in every
+    application, and state kept there would be lost with the application.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getConf().get(CHECKPOINT_KEY, None)
+    if root and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root or context.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_rollup(stream: DataFrame, keys: list[Column], aggs: list[Column], state_dir: str) -> DataFrame:
@@ -29,6 +30,27 @@ def run_rollup(stream: DataFrame, keys: list[Column], aggs: list[Column], state_
         return stream.sparkSession.createDataFrame([], rollup.schema)
 
 
+def state_of_files(table: DataFrame, state_dir: str) -> str:
+    """The folder for the running state over the files behind ``table``, below ``state_dir``.
+
+    Files may be added; where one that was counted is gone or was written anew,
+    a new state starts, so that no row counts twice.
+    """
+    spark, known_at = table.sparkSession, f"{state_dir.rstrip('/')}/files"
+    names = ["file_path", "file_size", "file_modification_time"]
+    files = table.select(*[f"_metadata.{n}" for n in names]).distinct()
+    try:
+        known = spark.read.parquet(known_at)
+        run = known.agg(F.max("run")).first()[0] or 0
+    except AnalysisException:  # nothing has been counted yet
+        known, run = spark.createDataFrame([], files.schema).withColumn("run", F.lit(0)), 0
+    counted = known.where(F.col("run") == run)
+    if not counted.join(files, names, "left_anti").isEmpty():
+        run, counted = run + 1, known.limit(0)
+    files.join(counted, names, "left_anti").withColumn("run", F.lit(run)).write.mode("append").parquet(known_at)
+    return f"{state_dir.rstrip('/')}/run-{run}"
+
+
 def file_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stored table of ``folder``, one file or a folder of part files, read as a stream of its files."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema

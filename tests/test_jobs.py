@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roverwx import jobs
@@ -32,16 +31,46 @@ def test_upsert_replaces_whole_sols_and_is_idempotent(spark, scratch):
     # the same delivery again, then a larger one that holds it
     for more in ([], [], [(95.0, 95.0, -1, "b")]):
         opt.upsert_sols(new(more), path)
-        assert _bag(spark.read.parquet(path).select("SCLK", "PRESSURE", "sol")) == Counter(kept + [r[:3] for r in rows + more])
+        assert _bag(opt.read_by_sol(spark, path).select("SCLK", "PRESSURE", "sol")) == Counter(kept + [r[:3] for r in rows + more])
 
 
 def test_a_table_is_not_stored_over_another(spark, scratch):
     target = spark.createDataFrame([(1.0, 1.0, 1)], SCHEMA)
     opt.store_by_sol(target, f"{scratch}/table")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(ValueError):
         opt.store_by_sol(target, f"{scratch}/table")
 
 
+def test_a_merge_that_stops_half_way_changes_nothing_and_can_run_again(spark, scratch, monkeypatch):
+    target = spark.createDataFrame([(1.0, 1.0, 1), (2.0, 2.0, 2), (40.0, 4.0, 40)], SCHEMA)
+    new = spark.createDataFrame([(20.0, 20.0, 2, "a")], SCHEMA + ", _source string")
+    path, write = f"{scratch}/table", opt.write_clustered
+
+    def stopped(*args, **options):
+        write(*args, **options)
+        raise KeyboardInterrupt
+
+    bag = lambda: _bag(opt.read_by_sol(spark, path).select("SCLK"))
+    for step, before in ((lambda: opt.store_by_sol(target, path), None), (lambda: opt.upsert_sols(new, path), Counter([(1.0,), (2.0,), (40.0,)]))):
+        with monkeypatch.context() as patched:
+            patched.setattr(opt, "write_clustered", stopped)
+            with pytest.raises(KeyboardInterrupt):
+                step()
+        assert opt.last_version(spark, path) is None if before is None else bag() == before
+        step()
+    assert bag() == Counter([(1.0,), (20.0,), (40.0,)])
+
+
+def test_whole_numbers_are_narrowed_by_both_ends(spark):
+    rows = spark.createDataFrame([(-40000.0, 7.0, 0.5, 3e9), (7.0, None, 1.0, 0.0)], "a double, b double, c double, d double")
+    assert [kind for _, kind in opt.narrow_numbers(rows, rows.columns).dtypes] == ["int", "smallint", "float", "float"]
+
+
+def test_season_boxes_without_a_cap_use_all_rows(spark, sf0001):
+    calibrated, calendar = tb.calibrated_env(spark, sf0001), tb.season_calendar(spark, sf0001)
+    assert _bag(reports.temperature_by_season_box(calibrated, calendar, cap=None)) == _bag(reports.temperature_by_season_box(calibrated, calendar))
+
+
 def test_sols_beyond_the_small_integers_are_unknown(spark):
     sols = spark.createDataFrame([("0075",), ("40000",), (None,), ("x",)], "sol string").select(opt.stored_sol().alias("s")).collect()
     assert [r.s for r in sols] == [75, -1, -1, -1]
