@@ -30,8 +30,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WEIGHT = "_w"
-
 
 def _small(df: DataFrame, bounded_groups: bool) -> DataFrame:
     """A table of one row per group, broadcast if the caller vouches that the groups are few."""
@@ -49,14 +47,9 @@ def one_group_key(df: DataFrame) -> Column:
     return F.hash(F.col(df.columns[0])).bitwiseAND(F.lit(0))
 
 
-def weighted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``(keys, value, _w)``: distinct non-null values per group with their counts."""
-    return (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(WEIGHT)))
-
-
-#: Grid points of a density that are summed in one aggregate.
-BLOCK = 20
+#: Cells of a density per bandwidth, and terms kept of each cell's series.  A value lies within a quarter of a
+#: bandwidth of its cell's centre, so what the series leaves out stays below 1e-11 of a kernel's height.
+CELLS, TERMS = 2, 12
 #: Slices of the value range per doubling of the value.
 SLICES = 512
 
@@ -175,8 +168,12 @@ def kde(df: DataFrame, keys: list[str], value: str, points: int = 100, cut: floa
     """Gaussian kernel density on an even grid: ``(keys, i, x, density, _n, _min, _max)``.
 
     ``grid_from='extended'`` spans ``[min - cut*h, max + cut*h]``; ``'range'``
-    spans ``[min, max]``.  The kernel is summed over weighted distinct values,
-    which gives the same sum as over all rows.
+    spans ``[min, max]``.
+
+    This is a fast Gauss transform.  With ``d`` the distance of a value from the
+    centre of its cell and ``s`` that of a grid point, both in bandwidths, the
+    kernel is ``exp(-s^2/2) * sum_k s^k * exp(-d^2/2) * d^k / k!``.  Each row adds
+    to the few sums over ``d`` of its cell, and the curve comes from the cells.
     """
     st = _density_stats(df, keys, value)
     if grid_from == "extended":
@@ -184,18 +181,25 @@ def kde(df: DataFrame, keys: list[str], value: str, points: int = 100, cut: floa
         stop = F.col("_max") + cut * F.col("_h")
     else:
         start, stop = F.col("_min"), F.col("_max")
-    st = st.select("*", start.alias("_start"), ((stop - start) / (points - 1)).alias("_step"))
-    # A row is repeated once per block of grid points and adds to all points of the block in one aggregate.
-    wv = weighted_values(df, keys, value).join(_small(st, bounded_groups), keys).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), F.lit(points - 1), F.lit(BLOCK))))
-    x = lambda i: F.col("_start") + i * F.col("_step")
-    kernel = lambda i: F.col(WEIGHT) * F.exp(-0.5 * F.pow((x(F.col("_block") + i) - F.col(value)) / F.col("_h"), 2))
-    shape = ["_n", "_h", "_min", "_max", "_start", "_step", "_block"]
-    sums = wv.groupBy(*keys, *shape).agg(*[F.sum(kernel(i)).alias(f"_{i}") for i in range(BLOCK)])
+    st = st.select("*", start.alias("_start"), ((stop - start) / (points - 1)).alias("_step")).drop("_sd")
+    shape = [c for c in st.columns if c not in keys]
+
+    def distance(x):
+        return (x - F.col("_min")) / F.col("_h")
+
+    near = df.where(F.col(value).isNotNull()).select(*keys, value).join(_small(st, bounded_groups), keys).select(
+        *keys, *shape, distance(F.col(value)).alias("_at")).withColumn("_cell", F.round(F.col("_at") * CELLS))
+    near = near.withColumn("_d", F.col("_at") - F.col("_cell") / CELLS).withColumn("_m", F.exp(-0.5 * F.col("_d") * F.col("_d")))
+    moments = [F.sum(reduce(lambda m, _: m * F.col("_d"), range(k), F.col("_m"))) / math.factorial(k) for k in range(TERMS)]
+    cells = near.groupBy(*keys, *shape, "_cell").agg(*[m.alias(f"_m{k}") for k, m in enumerate(moments)])
+
+    x = F.col("_start") + F.col("i") * F.col("_step")
+    on_grid = cells.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn("_s", distance(x) - F.col("_cell") / CELLS)
+    series = reduce(lambda total, k: total * F.col("_s") + F.col(f"_m{k}"), reversed(range(TERMS)), F.lit(0.0))
+    curve = on_grid.groupBy(*keys, *shape, "i").agg(F.sum(F.exp(-0.5 * F.col("_s") * F.col("_s")) * series).alias("_sum"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return sums.select(*keys, *shape, F.posexplode(F.array(*[f"_{i}" for i in range(BLOCK)])).alias("_at", "_s")).withColumn(
-        "i", F.col("_block") + F.col("_at")).where(F.col("i") < points).select(
-        *keys, "i", x(F.col("i")).alias("x"), (F.col("_s") / norm).alias("density"), "_n", "_min", "_max")
+    # Far from all values the sum is a rounding error around zero.
+    return curve.select(*keys, "i", x.alias("x"), (F.greatest(F.col("_sum"), F.lit(0.0)) / norm).alias("density"), "_n", "_min", "_max")
 
 
 def wind_rose(df: DataFrame, keys: list[str], speed: str, direction: str, sectors: int = 16,

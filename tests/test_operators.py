@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +106,27 @@ def test_kde_integrates_to_one(spark):
     assert abs(sum(r.density for r in dens) * step - 1.0) < 1e-3
 
 
+def test_kde_equals_the_direct_sum_over_all_values(spark):
+    rnd = random.Random(3)
+    groups = {"even": [rnd.gauss(700, 20) for _ in range(2000)], "far": [rnd.gauss(0, 1) for _ in range(500)] + [4000.0, -90.0],
+              "two": [1.0, 2.0], "ties": [5.0] * 300 + [6.0]}
+    df = values(spark, [x for xs in groups.values() for x in xs], group=[g for g, xs in groups.items() for _ in xs])
+    for grid in ("extended", "range"):
+        curves = dist.kde(df, ["g"], "v", 60, grid_from=grid).collect()
+        assert len(curves) == 60 * len(groups)
+        for g, xs in groups.items():
+            h = statistics.stdev(xs) * len(xs) ** -0.2
+            pairs = [(r.density, sum(math.exp(-0.5 * ((r.x - v) / h) ** 2) for v in xs) / (len(xs) * h * math.sqrt(2 * math.pi)))
+                     for r in curves if r.g == g]
+            assert max(abs(got - want) for got, want in pairs) < 1e-9 * max(want for _, want in pairs)
+
+
+def test_kde_shuffles_by_cell_and_not_by_value(spark):
+    plan = dist.kde(values(spark, [1, 2, 4], group="aab"), ["g"], "v", bounded_groups=True)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert any("_cell#" in keys for keys in shuffles) and not any(re.search(r"\bv#", keys) for keys in shuffles)
+
+
 def test_kde_needs_spread(spark):
     assert dist.single_group(dist.kde)(values(spark, [3, 3, 3]), "v").count() == 0
     assert dist.single_group(dist.kde)(values(spark, [3]), "v").count() == 0
@@ -144,7 +168,6 @@ def test_positions_are_dense_and_ordered(spark):
 
 
 def test_gaps_across_buckets_match_brute_force(spark):
-    import random
     rnd = random.Random(7)
     rows = [(s, float(rnd.randrange(0, 20000))) for s in (1, 2) for _ in range(300)] + [(3, None)]
     df = spark.createDataFrame(rows, "sol int, SCLK double")
