@@ -47,9 +47,9 @@ def one_group_key(df: DataFrame) -> Column:
     return F.hash(F.col(df.columns[0])).bitwiseAND(F.lit(0))
 
 
-#: Cells of a density per bandwidth, and terms kept of each cell's series.  A value lies within a quarter of a
-#: bandwidth of its cell's centre, so what the series leaves out stays below 1e-11 of a kernel's height.
-CELLS, TERMS = 2, 12
+#: Cells of a density per bandwidth, and terms kept of each cell's series.  Kernels reach 39 bandwidths before they
+#: are zero in double precision; up to there the series leaves out less than 1e-11 of each kernel's value.
+CELLS, TERMS = 32, 12
 #: Slices of the value range per doubling of the value.
 SLICES = 512
 
@@ -198,8 +198,7 @@ def kde(df: DataFrame, keys: list[str], value: str, points: int = 100, cut: floa
     series = reduce(lambda total, k: total * F.col("_s") + F.col(f"_m{k}"), reversed(range(TERMS)), F.lit(0.0))
     curve = on_grid.groupBy(*keys, *shape, "i").agg(F.sum(F.exp(-0.5 * F.col("_s") * F.col("_s")) * series).alias("_sum"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    # Far from all values the sum is a rounding error around zero.
-    return curve.select(*keys, "i", x.alias("x"), (F.greatest(F.col("_sum"), F.lit(0.0)) / norm).alias("density"), "_n", "_min", "_max")
+    return curve.select(*keys, "i", x.alias("x"), (F.col("_sum") / norm).alias("density"), "_n", "_min", "_max")
 
 
 def wind_rose(df: DataFrame, keys: list[str], speed: str, direction: str, sectors: int = 16,

@@ -118,7 +118,7 @@ def test_kde_equals_the_direct_sum_over_all_values(spark):
             h = statistics.stdev(xs) * len(xs) ** -0.2
             pairs = [(r.density, sum(math.exp(-0.5 * ((r.x - v) / h) ** 2) for v in xs) / (len(xs) * h * math.sqrt(2 * math.pi)))
                      for r in curves if r.g == g]
-            assert max(abs(got - want) for got, want in pairs) < 1e-9 * max(want for _, want in pairs)
+            assert all(math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-300) for got, want in pairs)
 
 
 def test_kde_shuffles_by_cell_and_not_by_value(spark):
