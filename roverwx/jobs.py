@@ -22,7 +22,7 @@ from roverwx.sources import archive_csv
 from roverwx.sources import tables as tb
 from roverwx.sources.sinks import read_consolidated_csv, write_clustered, write_csv_export
 from roverwx.streaming import daily
-from roverwx.streaming.ingest import FolderIngest, deliveries, run_ingest
+from roverwx.streaming.ingest import FolderIngest, deliveries, run_ingest, stored_rows
 from roverwx.streaming.rollup import file_stream, state_of_files
 
 log = logging.getLogger(__name__)
@@ -323,16 +323,19 @@ def match_companions(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------- consolidation and storage
 
-def _with_anchors(result: cons.Consolidation, level: str) -> cons.Consolidation:
-    if result.anchors.isEmpty():
+def _require_anchors(anchors: DataFrame, level: str) -> None:
+    if anchors.isEmpty():
         raise ValueError(f"no {level} anchor file found in the archive listing")
+
+
+def _consolidated(listing: DataFrame, raw: dict[str, DataFrame], level: str) -> cons.Consolidation:
+    result = (cons.consolidate_derived if level == "DER" else cons.consolidate_calibrated)(listing, raw)
+    _require_anchors(result.anchors, level)
     return result
 
 
 def _consolidate(spark: SparkSession, folder: str, level: str) -> cons.Consolidation:
-    pf = tb.product_files(spark, folder)
-    raw = tb.raw_products(spark, folder, level)
-    return _with_anchors(cons.consolidate_derived(pf, raw) if level == "DER" else cons.consolidate_calibrated(pf, raw), level)
+    return _consolidated(tb.product_files(spark, folder), tb.raw_products(spark, folder, level), level)
 
 
 def _write_consolidation(spark: SparkSession, result: cons.Consolidation, name: str) -> tuple[str, DataFrame]:
@@ -386,8 +389,7 @@ def consolidate_archive(spark: SparkSession, root: str, level: str, every_column
     consolidation from stored tables.
     """
     listing, raw = archive_csv.read_archive(spark, root, level, every_column)
-    result = (cons.consolidate_derived if level == "DER" else cons.consolidate_calibrated)(listing, raw)
-    run, rows = _write_consolidation(spark, _with_anchors(result, level), "consolidate_archive")
+    run, rows = _write_consolidation(spark, _consolidated(listing, raw, level), "consolidate_archive")
     write_csv_export(rows, f"{run}/export_csv")
     return rows
 
@@ -445,16 +447,29 @@ def optimize_calibrated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
-    """Merges the folder's files into a managed copy of its stored table, made on the first call."""
-    result = _consolidate(spark, folder, level)
-    clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
+    """Merges the folder's files into a managed copy of its stored table, made on the first call.
+
+    The files behind each merged anchor are kept beside the table, so a later
+    call reads only the sols for which the listing shows other files.  They
+    are noted last: a merge that stops before is done again.
+    """
     columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
     target = tb.load(spark, folder, "derived_env" if level == "DER" else "calibrated_env")
     table = session.state_dir(spark, name, f"{folder} {archive.table_version(target)}")
-    new_rows = clean(result.rows, keep=["anchor_path"]).withColumnRenamed("anchor_path", opt.SOURCE).select(*columns, opt.SOURCE)
-    if opt.last_version(spark, table) is None:  # the first merge starts the managed table
-        opt.store_by_sol(opt.conform(target, new_rows.select(*columns).schema), table)
-    opt.upsert_sols(new_rows, table)
+    listing = tb.product_files(spark, folder)
+    chosen = session.stored(changes.chosen_files(listing, level), "chosen-files")
+    _require_anchors(chosen, level)
+    merged = opt.merged_anchors(spark, table)
+    files = session.stored(changes.files_to_merge(chosen, merged), "files-to-merge")
+    if not files.isEmpty():
+        delivery = listing.join(files, "path", "left_semi")
+        result = _consolidated(delivery, stored_rows(tb.raw_products(spark, folder, level))(delivery), level)
+        clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
+        new_rows = clean(result.rows, keep=["anchor_path"]).withColumnRenamed("anchor_path", opt.SOURCE).select(*columns, opt.SOURCE)
+        if opt.last_version(spark, table) is None:  # the first merge starts the managed table
+            opt.store_by_sol(opt.conform(target, new_rows.select(*columns).schema), table)
+        opt.upsert_sols(new_rows, table)
+        opt.note_merged_anchors(chosen, table)
     return opt.read_by_sol(spark, table).select(*columns)
 
 

@@ -1,4 +1,4 @@
-"""What newer deliveries changed: in the readings of a file, and in the consolidated tables."""
+"""What newer deliveries changed: in the readings of a file, in the consolidated tables, and in the files behind each sol."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from roverwx import defaults as D
 from roverwx.functions.clock import parse_clock
 from roverwx.functions.units import as_double
-from roverwx.plans.archive import discover_files
+from roverwx.plans import consolidate as cons
+from roverwx.plans.archive import ANCHOR_OF_LEVEL, COMPANIONS_OF_LEVEL, discover_files
+from roverwx.plans.optimize import stored_sol
 
 
 def version_changes(product_files: DataFrame, raw: dict[str, dict[str, DataFrame]]) -> DataFrame:
@@ -72,3 +74,32 @@ def delivery_impact(product_files: DataFrame, typed_rows: Callable[[DataFrame],
         F.sum(F.greatest(more, F.lit(0))).alias("n_added"), F.sum(F.greatest(-more, F.lit(0))).alias("n_removed"))
     status = F.when(F.col("n_before") == 0, "new").when(F.col("n_after") == 0, "gone").otherwise("changed")
     return sols.where("n_added + n_removed > 0").select("sol", status.alias("status"), "n_before", "n_after", "n_added", "n_removed")
+
+
+def chosen_files(product_files: DataFrame, level: str) -> DataFrame:
+    """Per anchor the files that consolidation reads for it: ``(anchor_path, sol, paths, fingerprint)``.
+
+    The fingerprint changes when another companion is chosen, or when the
+    listing shows a new size, time or header for one of the files.
+    """
+    anchors = cons.find_anchors(product_files, level, ANCHOR_OF_LEVEL[level])
+    companions = cons.choose_companions(product_files, anchors, level, COMPANIONS_OF_LEVEL[level])
+    files = anchors.select("anchor_path", "sol_text", F.col("anchor_path").alias("path")).union(
+        companions.where("companion_path is not null").select("anchor_path", "sol_text", "companion_path"))
+    state = product_files.select("path", F.xxhash64("path", "bytes", "modified_at", "header").alias("_state"))
+    return files.join(state, "path").groupBy("anchor_path", stored_sol("sol_text").alias("sol")).agg(
+        F.collect_set("path").alias("paths"), F.xxhash64(F.sort_array(F.collect_list("_state"))).alias("fingerprint"))
+
+
+def files_to_merge(chosen: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The files ``(path)`` of all sols whose anchors differ from those ``merged`` before (None: all files).
+
+    A merge replaces whole sols, so an anchor that did not change is read
+    again when another one of its sol did.
+    """
+    if merged is not None:
+        before = merged.select("anchor_path", F.col("sol").alias("_sol"), F.col("fingerprint").alias("_before"))
+        sols = chosen.join(before, "anchor_path", "full").where(~F.col("fingerprint").eqNullSafe(F.col("_before"))).select(
+            F.coalesce("sol", "_sol").alias("sol")).distinct()
+        chosen = chosen.join(sols, "sol", "left_semi")
+    return chosen.select(F.explode("paths").alias("path")).distinct()

@@ -146,3 +146,19 @@ def upsert_sols(new_rows: DataFrame, path: str) -> None:
     merged = stored(kept.unionByName(new), "merged-partitions")
     if not merged.isEmpty():
         _write_version(merged, path)
+
+
+def merged_anchors(spark: SparkSession, path: str) -> DataFrame | None:
+    """The anchors whose files the table at ``path`` holds, as last noted; None before the first merge."""
+    try:
+        noted = spark.read.parquet(f"{path}/anchors")
+    except AnalysisException:
+        return None
+    return noted.where(F.col("merge") == noted.agg(F.max("merge")).first()[0])
+
+
+def note_merged_anchors(chosen: DataFrame, path: str) -> None:
+    """Note that the table at ``path`` holds the rows of all ``chosen`` anchors' files."""
+    before = merged_anchors(chosen.sparkSession, path)
+    number = 1 if before is None else (before.agg(F.max("merge")).first()[0] or 0) + 1
+    chosen.select("anchor_path", "sol", "fingerprint", F.lit(number).alias("merge")).write.mode("append").parquet(f"{path}/anchors")

@@ -7,12 +7,14 @@ import json
 import os
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from roverwx import jobs
 from roverwx.plans import cleaning
+from roverwx.plans import consolidate as cons
 from roverwx.plans.deliveries import version_changes
 from roverwx.sources import tables as tb
 from tests.test_consolidate import Archive, anc
@@ -50,6 +52,37 @@ def test_sols_that_a_delivery_changed(spark, scratch):
     assert got == {("derived", 2, "changed", 2, 2, 1, 1), ("derived", 3, "gone", 2, 0, 0, 2), ("derived", 5, "new", 0, 1, 1, 0)}
 
 
+def test_a_merge_reads_only_the_sols_with_other_files(spark, scratch, monkeypatch):
+    a = Archive()
+    for sol in (1, 2, 3):
+        a.add("DER", sol, "ANCILLARY", [anc(str(100 * sol), sol), anc(str(100 * sol + 1), sol)])
+        a.add("DER", sol, "PS", [(str(100 * sol), None, 700.0)])
+    late = [a.add("DER", 2, "PS", [("200", None, 800.0)], version=2), a.add("DER", 4, "ANCILLARY", [anc("400", 4)])]
+    files, raw = a.frames(spark)
+    for folder, listing in (("growing", files.where(~F.col("path").isin(late))), ("whole", files)):
+        listing.write.parquet(f"{scratch}/{folder}/product_files.parquet")
+        for sensor, name in [*tb.RAW_DERIVED.items(), *tb.RAW_CALIBRATED.items()]:
+            raw[sensor].write.parquet(f"{scratch}/{folder}/{name}.parquet")
+        old = spark.createDataFrame([(9, 900.0, 650.0), (2, 1.0, 1.0)], "sol smallint, SCLK double, PRESSURE float")
+        old.write.parquet(f"{scratch}/{folder}/derived_env.parquet")
+
+    read = []
+    consolidate = cons.consolidate_derived
+
+    def watched(listing, raw):
+        read.append({(r.path, s) for s, df in raw.items() for r in df.select("path").distinct().collect()})
+        return consolidate(listing, raw)
+
+    monkeypatch.setattr(cons, "consolidate_derived", watched)
+    bag = lambda folder: Counter(tuple(r) for r in jobs.upsert_derived_sols(spark, f"{scratch}/{folder}").collect())
+    first = bag("growing")
+    assert bag("growing") == first and len(read) == 1 and len(read[0]) == 6
+    files.where(F.col("path").isin(late)).write.mode("append").parquet(f"{scratch}/growing/product_files.parquet")
+    second = bag("growing")
+    assert {path.split("WE__")[1][:4] for path, _ in read[1]} == {"0002", "0004"} and len(read[1]) == 3
+    assert second != first and second == bag("whole")
+
+
 def test_removed_rows_and_values_are_kept_aside(spark):
     rows = [(1, 5.0, 700.0, 1.0), (1, 5.0, 700.0, None), (1, 5.0, 700.0, 1.0), (1, None, 1.0, 1.0), (1, 6.0, 9e9, 2.0), (1, 7.0, None, float("nan"))]
     df = spark.createDataFrame(rows, "sol smallint, SCLK double, PRESSURE float, HORIZONTAL_WIND_SPEED float")
