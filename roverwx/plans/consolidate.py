@@ -34,6 +34,7 @@ from roverwx.functions.clock import is_bad_clock, parse_clock
 from roverwx.functions.names import header_names, manifest_columns, matches_product, sol_token
 from roverwx.functions.names import PRODUCT_PATTERN
 from roverwx.functions.units import clear_sentinel
+from roverwx.operators.clockless import RIGHT, in_every_lane, in_one_lane, is_spare, same_lane
 from roverwx.session import stored
 
 # Measurement columns each derived product contributes.
@@ -119,12 +120,13 @@ def choose_companions(product_files: DataFrame, anchors: DataFrame, level: str,
 
 
 def bad_clock_files(raw: dict[str, DataFrame]) -> DataFrame:
-    """``(path, _bad_clock)`` for every raw file, true when any clock text is unreadable."""
+    """``(path, _bad_clock, _clockless)`` for every raw file: has it an unreadable clock text, and a row without a clock?"""
     union = None
     for df in raw.values():
         part = df.select("path", "SCLK")
         union = part if union is None else union.unionByName(part)
-    return union.groupBy("path").agg((F.count_if(is_bad_clock(F.col("SCLK"))) > 0).alias("_bad_clock"))
+    return union.groupBy("path").agg((F.count_if(is_bad_clock(F.col("SCLK"))) > 0).alias("_bad_clock"),
+                                    (F.count_if(parse_clock(F.col("SCLK")).isNull()) > 0).alias("_clockless"))
 
 
 def reject_reason(header: Column, required: list[str] | None, any_of: list[str] | None,
@@ -147,7 +149,7 @@ def reject_reason(header: Column, required: list[str] | None, any_of: list[str]
 
 def _checked_files(anchors: DataFrame, chosen: DataFrame, bad: DataFrame, anchor_sensor: str,
                    required: dict[str, list[str]], any_of: dict[str, list[str]]) -> DataFrame:
-    """Every chosen file ``(anchor_path, sensor, path, file_name, header, reason)``."""
+    """Every chosen file ``(anchor_path, sensor, path, file_name, header, clockless, reason)``."""
     files = anchors.select("anchor_path", F.lit(anchor_sensor).alias("sensor"),
                            F.col("anchor_path").alias("path"), F.col("anchor_name").alias("file_name"),
                            "header")
@@ -161,7 +163,8 @@ def _checked_files(anchors: DataFrame, chosen: DataFrame, bad: DataFrame, anchor
         reason = F.when(F.col("sensor") == sensor, r).otherwise(reason)
     # One row per chosen file, read by both the rows and the rejects: written
     # out so the clock check over every raw row runs once.
-    return stored(files.select("anchor_path", "sensor", "path", "file_name", "header", reason.alias("reason")), "checked-files")
+    return stored(files.select("anchor_path", "sensor", "path", "file_name", "header", F.coalesce("_clockless", F.lit(False)).alias("clockless"),
+                               reason.alias("reason")), "checked-files")
 
 
 def _rejects(checked: DataFrame) -> DataFrame:
@@ -193,6 +196,7 @@ def consolidate_derived(product_files: DataFrame, raw: dict[str, DataFrame]) ->
         good_anchors.select(F.col("anchor_path").alias("path"), "anchor_path", "dir", "sol_text"), "path")
     rows = anchor_rows.select("anchor_path", "dir", "sol_text", parse_clock(F.col("SCLK")).alias("_clk"),
                               "LTST", F.col("SOLAR_ZENITHAL_ANGLE").cast("double").alias("SOLAR_ZENITHAL_ANGLE"))
+    rows = in_one_lane(rows, "_clk")
     for sensor in D.DERIVED_COMPANIONS:
         files = usable.where(F.col("sensor") == sensor).select("anchor_path", "path", "header")
         fields = DERIVED_FIELDS[sensor]
@@ -201,8 +205,8 @@ def consolidate_derived(product_files: DataFrame, raw: dict[str, DataFrame]) ->
             F.col("anchor_path").alias("_a"), parse_clock(F.col("SCLK")).alias("_c"), *values)
         if sensor == "WS":
             comp = comp.select("_a", "_c", *[clear_sentinel(c).alias(c) for c in fields])
-        cond = (F.col("anchor_path") == F.col("_a")) & F.col("_clk").eqNullSafe(F.col("_c"))
-        rows = rows.join(comp, cond, "left").drop("_a", "_c")
+        cond = (F.col("anchor_path") == F.col("_a")) & F.col("_clk").eqNullSafe(F.col("_c")) & same_lane()
+        rows = rows.join(in_every_lane(comp, "_c"), cond, "left").drop("_a", "_c", RIGHT)
     out = rows.select(F.col("_clk").alias("SCLK"), "LTST", "SOLAR_ZENITHAL_ANGLE",
                       *[c for s in ("PS", "RHS", "TIRS", "WS") for c in DERIVED_FIELDS[s]],
                       F.col("sol_text").alias("sol"), "dir", "anchor_path")
@@ -231,10 +235,12 @@ def consolidate_calibrated(product_files: DataFrame, raw: dict[str, DataFrame])
     ats = raw["ATS"].withColumnRenamed("path", "anchor_path").join(good_anchors.select("anchor_path"), "anchor_path", "left_semi").select(
         "anchor_path", parse_clock(F.col("SCLK")).alias("_clk"), *fields("ATS", "RDS", "ats"))
     files = usable.where(F.col("sensor") == "RDS").select("anchor_path", "path").join(good_anchors.select("anchor_path"), "anchor_path", "left_semi")
-    rds = raw["RDS"].join(files, "path").select(
-        F.col("anchor_path").alias("_a"), parse_clock(F.col("SCLK")).alias("_c"), *fields("RDS", "ATS", "rds"))
-    j = ats.join(rds, (F.col("anchor_path") == F.col("_a")) & F.col("_clk").eqNullSafe(F.col("_c")), "full")
-    values = [c for c in ats.columns + rds.columns if c not in ("anchor_path", "_clk", "_a", "_c")]
+    awaiting = usable.where((F.col("sensor") == "ATS") & F.col("clockless")).select("anchor_path", F.lit(True).alias("_awaited")).distinct()
+    rds = raw["RDS"].join(files.join(awaiting, "anchor_path", "left"), "path").select(
+        F.col("anchor_path").alias("_a"), parse_clock(F.col("SCLK")).alias("_c"), "_awaited", *fields("RDS", "ATS", "rds"))
+    cond = (F.col("anchor_path") == F.col("_a")) & F.col("_clk").eqNullSafe(F.col("_c")) & same_lane()
+    j = in_one_lane(ats, "_clk").join(in_every_lane(rds, "_c", F.col("_awaited")), cond, "full").where(~is_spare("_c", F.col("_awaited")))
+    values = [c for c in ats.columns + rds.columns if c not in ("anchor_path", "_clk", "_a", "_c", "_awaited")]
     out = j.select(F.coalesce("_clk", "_c").alias("SCLK"), *values, F.coalesce("anchor_path", "_a").alias("anchor_path")).join(
         good_anchors.withColumnRenamed("sol_text", "sol"), "anchor_path")
     first = [c for c in CALIBRATED_COLUMNS if c in out.columns]

@@ -15,6 +15,7 @@ from roverwx import defaults as D
 from roverwx.functions.units import as_double, kelvin_to_celsius
 from roverwx.operators.ordering import consecutive_gaps
 from roverwx.operators.reshape import unpivot_channels, unpivot_counts
+from roverwx.operators.clockless import in_every_lane, in_one_lane, is_spare, same_lane
 from roverwx.operators.sampling import sample_rows
 from roverwx.operators.seasons import label_seasons, seasons
 
@@ -148,10 +149,13 @@ def fused_observations(derived: DataFrame, calibrated: DataFrame) -> DataFrame:
 
     Repeated keys multiply rows; the clock and sol come from whichever side has them.
     """
+    # One row per sol, of which a smallint has at most 65,536.
+    awaiting = derived.where(F.col("SCLK").isNull()).select(F.col("sol").alias("_asol"), F.lit(True).alias("_awaited")).distinct()
     d = derived.select(F.col("SCLK").alias("_dclk"), F.col("sol").alias("_dsol"), *DERIVED_FUSED)
     c = calibrated.select(F.col("SCLK").alias("_cclk"), F.col("sol").alias("_csol"), *CALIBRATED_FUSED)
-    cond = F.col("_dclk").eqNullSafe(F.col("_cclk")) & F.col("_dsol").eqNullSafe(F.col("_csol"))
-    j = d.join(c, cond, "full")
+    c = c.join(F.broadcast(awaiting), F.col("_csol").eqNullSafe(F.col("_asol")), "left")
+    cond = F.col("_dclk").eqNullSafe(F.col("_cclk")) & F.col("_dsol").eqNullSafe(F.col("_csol")) & same_lane()
+    j = in_one_lane(d, "_dclk").join(in_every_lane(c, "_cclk", F.col("_awaited")), cond, "full").where(~is_spare("_cclk", F.col("_awaited")))
     return j.select(F.coalesce("_dclk", "_cclk").alias("SCLK"), F.coalesce("_dsol", "_csol").alias("sol"),
                     *DERIVED_FUSED, *CALIBRATED_FUSED)
 
