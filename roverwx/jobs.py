@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roverwx import defaults as D
@@ -346,11 +346,11 @@ def _write_consolidation(spark: SparkSession, result: cons.Consolidation, name:
     return run, spark.read.parquet(f"{run}/rows")
 
 
-def _materialise_consolidation(spark: SparkSession, folder: str, level: str, name: str):
+def _materialise_consolidation(spark: SparkSession, folder: str, level: str, name: str, count: Observation | None = None):
     """Runs consolidation, stores rows and rejects, writes the CSV export; returns the run's folder, rows and columns."""
     run, rows = _write_consolidation(spark, _consolidate(spark, folder, level), name)
     columns = cons.DERIVED_COLUMNS if level == "DER" else cons.CALIBRATED_COLUMNS
-    write_csv_export(rows.select(*columns), f"{run}/export_csv")
+    write_csv_export(rows.select(*columns), f"{run}/export_csv", count=count)
     if level == "CAL":
         counts = cons.file_counts(tb.product_files(spark, folder)).first()
         log.info("found %s anchor (ATS) files and %s radiation (RDS) files", counts[0], counts[1])
@@ -394,16 +394,18 @@ def consolidate_archive(spark: SparkSession, root: str, level: str, every_column
     return rows
 
 
-def _store_typed(spark: SparkSession, folder: str, level: str, name: str) -> tuple[str, list[str]]:
-    """Consolidates one level and stores it typed; returns the run's folder and the table's columns."""
-    run, rows, _ = _materialise_consolidation(spark, folder, level, name)
+def _store_typed(spark: SparkSession, folder: str, level: str, name: str) -> tuple[str, list[str], dict[str, int]]:
+    """Consolidates one level and stores it typed; returns the run's folder, the table's columns and the rows written per format."""
+    counts = {"csv": Observation(), "parquet": Observation()}
+    run, rows, _ = _materialise_consolidation(spark, folder, level, name, counts["csv"])
     clean = opt.clean_derived if level == "DER" else opt.clean_calibrated
-    write_clustered(clean(rows), f"{run}/table")
-    return run, opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
+    write_clustered(clean(rows), f"{run}/table", count=counts["parquet"])
+    columns = opt.DERIVED_TABLE_COLUMNS if level == "DER" else opt.CALIBRATED_TABLE_COLUMNS
+    return run, columns, {stored_as: count.get["n_rows"] for stored_as, count in counts.items()}
 
 
 def _optimize(spark: SparkSession, folder: str, level: str, name: str) -> DataFrame:
-    run, columns = _store_typed(spark, folder, level, name)
+    run, columns, _ = _store_typed(spark, folder, level, name)
     log.info("storage: %s", archive.storage_sizes(spark, {"csv": f"{run}/export_csv", "parquet": f"{run}/table"}).collect())
     return spark.read.parquet(f"{run}/table").select(*columns)
 
@@ -412,9 +414,8 @@ def storage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and bytes of both consolidated tables, stored as CSV and as Parquet."""
     parts = []
     for name, level in (("derived", "DER"), ("calibrated", "CAL")):
-        run, _ = _store_typed(spark, folder, level, "storage_report")
+        run, _, rows = _store_typed(spark, folder, level, "storage_report")
         sizes = archive.storage_sizes(spark, {"csv": f"{run}/export_csv", "parquet": f"{run}/table"})
-        rows = {"csv": spark.read.text(f"{run}/export_csv").count(), "parquet": spark.read.parquet(f"{run}/table").count()}
         n_rows = F.when(F.col("format") == "csv", F.lit(rows["csv"])).otherwise(F.lit(rows["parquet"])).cast("long")
         parts.append(sizes.select(F.lit(name).alias("table_name"), "format", n_rows.alias("n_rows"), "bytes", "gib"))
     return parts[0].union(parts[1])

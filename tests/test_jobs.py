@@ -187,3 +187,11 @@ def test_plans_push_sol_filters_and_avoid_python_and_cartesian(spark, sf001, cap
         text = _plan(getattr(jobs, name)(spark, sf001), capsys)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_storage_report_counts_the_rows_it_wrote(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    got = {(r.table_name, r.format): r.n_rows for r in jobs.storage_report(spark, path).collect()}
+    rows = {"derived": jobs.consolidate_derived(spark, path).count(), "calibrated": jobs.consolidate_calibrated(spark, path).count()}
+    assert got == {(name, stored_as): n for name, n in rows.items() for stored_as in ("csv", "parquet")}
