@@ -6,7 +6,8 @@ The stream carries rows of the archive's file listing.  Every micro-batch:
 2. finds the folders those files belong to and recomputes each such folder
    from every file of it that has arrived so far (consolidation and typing,
    as in the batch jobs), because a late file can change which companion a
-   sol uses or bring an anchor after its companions;
+   sol uses or bring an anchor after its companions; a file that arrived
+   again counts as it arrived last;
 3. writes the folder's new rows and rejects under ``batch_id=<n>``, and last
    a marker listing the folders it replaced.
 
@@ -25,10 +26,11 @@ growing archive tree into the listing stream.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable, Union
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roverwx.plans import consolidate as cons
@@ -36,6 +38,7 @@ from roverwx.plans import optimize as opt
 from roverwx.sources import archive_csv
 
 LISTING_COLUMNS = ["file_id", "path", "dir", "file_name", "bytes", "modified_at", "header"]
+FILE_STATE = ["path", "bytes", "modified_at", "header"]  # a file with other values here was delivered anew
 
 RawReader = Callable[[DataFrame], dict]
 
@@ -55,12 +58,15 @@ def stored_rows(raw: dict[str, DataFrame]) -> RawReader:
 def deliveries(listing: DataFrame, landing: str, parts: int = 3) -> DataFrame:
     """The file listing as a stream in ``modified_at`` order.
 
-    Files that ``landing`` does not hold yet are added to it in ``parts``
-    deliveries, oldest first, and the stream takes one delivery file at a time.
+    Files that ``landing`` does not hold yet, or holds with another size, time
+    or header, are added to it in ``parts`` deliveries, oldest first, and the
+    stream takes one delivery file at a time.
     """
     spark = listing.sparkSession
     try:
-        waiting = listing.join(spark.read.parquet(landing).select("path"), "path", "left_anti")
+        landed = spark.read.parquet(landing).select(*[F.col(c).alias(f"landed_{c}") for c in FILE_STATE])
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"landed_{c}")) for c in FILE_STATE])
+        waiting = listing.join(landed, same, "left_anti")
     except AnalysisException:  # nothing has landed yet
         waiting = listing
     age = F.unix_seconds(F.col("modified_at").cast("timestamp"))
@@ -133,7 +139,9 @@ class FolderIngest:
         if not batch.isEmpty():
             arrived = self.spark.read.parquet(f"{self.state}/arrived").where(F.col("batch_id") <= batch_id)
             dirs = batch.select("dir").distinct()
-            files = arrived.join(dirs, "dir", "left_semi").drop("batch_id")
+            touched = arrived.join(dirs, "dir", "left_semi")
+            last = touched.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+            files = touched.join(last, ["path", "batch_id"], "left_semi").drop("batch_id")
             result = self.consolidate(files, self.read_raw(files))
             rows = self.clean(result.rows, keep=["dir"])
             rows.write.mode("overwrite").parquet(f"{self.state}/table/batch_id={batch_id}")

@@ -130,3 +130,29 @@ def test_registered_streams_resume_on_tables_of_several_files(spark, sf0001, scr
         assert rounded(cycle) == rounded(jobs.pressure_cycle(spark, folder)), number
         assert rounded(coverage) == rounded(jobs.coverage_all_sols(spark, folder)), number
         assert _bag(table.fillna(-99)) == _bag(jobs.optimize_derived(spark, folder).fillna(-99)), number
+
+
+def test_files_delivered_anew_replace_what_they_brought(spark, scratch):
+    """The second delivery rewrites one companion under its old name and gives another a header without its readings."""
+    def deliver(number: int, pressure: float, humidity_header: str | None) -> str:
+        a, folder = Archive(), f"{scratch}/delivery-{number}"
+        a.add("DER", 1, "ANCILLARY", [anc("100", 1), anc("101", 1)])
+        a.add("DER", 1, "PS", [("100", None, pressure)])
+        a.add("DER", 2, "ANCILLARY", [anc("200", 2)])
+        a.add("DER", 2, "RHS", [("200", 1.5, 190.0)])
+        files, raw = a.frames(spark)
+        header = F.when(F.col("file_name").contains("RHS"), F.coalesce(F.lit(humidity_header), "header")).otherwise(F.col("header"))
+        changed = F.col("file_name").contains("_PS_") & F.lit(number > 0)
+        files = files.withColumns({"header": header, "bytes": F.when(changed, F.col("bytes") + 1).otherwise(F.col("bytes"))})
+        for name, df in {"product_files": files, **{table: raw[sensor] for sensor, table in tb.RAW_DERIVED.items()}}.items():
+            df.write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    state = f"{scratch}/state"
+    for number, (pressure, header) in enumerate([(700.0, None), (800.0, "SCLK,OTHER")]):
+        folder = deliver(number, pressure, header)
+        table = jobs.ingest_derived_stream(spark, folder, state)
+        assert _bag(table) == _bag(jobs.optimize_derived(spark, folder)), number
+        assert [r.PRESSURE for r in table.where("SCLK = 100").collect()] == [pressure]
+    arrived = spark.read.parquet(f"{state}/arrived")
+    assert Counter(r["count"] for r in arrived.groupBy("path").count().collect()) == {1: 2, 2: 2}
