@@ -2,12 +2,14 @@
 
 The statistics of a text become a vector of logarithms and shares.  For every
 language and source, a minimum-covariance-determinant estimate finds centre
-and spread of the ordinary texts: it starts from medians and quartiles and
-repeatedly refits on the rows that lie closest by Mahalanobis distance.  Texts
-far from the centre on that scale are rejected.
-
-One fit step is one aggregation: the rows are summed up by group and class of
-distance, and the next estimate adds up the classes that hold the closest rows.
+and spread of the ordinary texts: from several starts it repeatedly refits on
+the rows that lie closest by Mahalanobis distance, and goes on with the start
+whose covariance has the least determinant.  Texts far from the centre on that
+scale are rejected.
+
+One fit step is one aggregation for all starts: the rows are summed up by group
+and class of distance, and the next estimate adds up the classes that hold the
+closest rows, the last of them in part.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from roverwx.session import stored
 CORE = 0.75
 #: Covariance of the 75% of normal rows closest to the centre, in 5 dimensions, is smaller than that of all by this factor.
 CORE_FACTOR = 1.41
-STEPS = 3
+#: Fit steps of every start, and further ones of the best.
+TRIAL_STEPS, LAST_STEPS = 2, 2
 #: Every group borrows this many rows' weight from all groups together, so small groups have estimates too.
 BORROWED = 100.0
 #: Least standard deviation of each component; smaller differences mean nothing.
@@ -85,12 +88,12 @@ def distance(parts: list[str]) -> Column:
 
 
 def factored(sums: DataFrame, by: list[str], parts: list[str]) -> DataFrame:
-    """Centre and Cholesky factor of each group from its count ``n``, sums ``s_i`` and products ``p_i_j``."""
+    """Centre and Cholesky factor of each group and ``start`` from its count ``n``, sums ``s_i`` and products ``p_i_j``."""
     size, pairs = len(parts), [(i, j) for i in range(len(parts)) for j in range(i + 1)]
-    everyone = W.partitionBy(F.lit(0))
+    everyone = W.partitionBy("start")
     total = F.sum("n").over(everyone)
     mean = lambda c: (F.col(c) + BORROWED * F.sum(c).over(everyone) / total) / (F.col("n") + BORROWED)
-    fitted = sums.select(*by, *[mean(f"s_{i}").alias(f"m_{i}") for i in range(size)], *[mean(f"p_{i}_{j}").alias(f"p_{i}_{j}") for i, j in pairs])
+    fitted = sums.select(*by, "start", *[mean(f"s_{i}").alias(f"m_{i}") for i in range(size)], *[mean(f"p_{i}_{j}").alias(f"p_{i}_{j}") for i, j in pairs])
     for i, j in pairs:
         spread = (F.col(f"p_{i}_{j}") - F.col(f"m_{i}") * F.col(f"m_{j}")) * CORE_FACTOR + (LEAST_SPREAD[parts[i]] ** 2 if i == j else 0.0)
         rest = spread - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
@@ -98,29 +101,65 @@ def factored(sums: DataFrame, by: list[str], parts: list[str]) -> DataFrame:
     return fitted.drop(*[f"p_{i}_{j}" for i, j in pairs])
 
 
-def first_estimate(rows: DataFrame, by: list[str], parts: list[str]) -> DataFrame:
-    """Medians as the centre and quartile distances as independent spreads, exact on values rounded to hundredths."""
+def first_estimates(rows: DataFrame, by: list[str], parts: list[str]) -> DataFrame:
+    """Three starts for each group, with medians as the centre and quartile distances as spreads.
+
+    They differ in the correlations: none, those of all rows, and those of
+    scores that level off, so that far rows weigh little.  Medians and
+    quartiles are exact on values rounded to hundredths.
+    """
+    size, pairs = range(len(parts)), [(i, j) for i in range(len(parts)) for j in range(i + 1)]
     quarters = rows.groupBy(*by).agg(*[F.percentile(F.round(c, 2), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in parts])
-    wide = lambda i, c: F.greatest((F.col(c)[2] - F.col(c)[0]) / 1.35, F.lit(LEAST_SPREAD[c]))
-    return quarters.select(*by, *[F.col(c)[1].alias(f"m_{i}") for i, c in enumerate(parts)], *[
-        (wide(i, c) if i == j else F.lit(0.0)).alias(f"l_{i}_{j}") for i, c in enumerate(parts) for j in range(i + 1)])
+    scales = stored(quarters.select(*by, *[F.col(c)[1].alias(f"m_{i}") for i, c in enumerate(parts)], *[
+        F.greatest((F.col(c)[2] - F.col(c)[0]) / 1.35, F.lit(LEAST_SPREAD[c])).alias(f"w_{i}") for i, c in enumerate(parts)]), "outlier-scales")
+    score = [(F.col(c) - F.col(f"m_{i}")) / F.col(f"w_{i}") for i, c in enumerate(parts)]
+    kinds = {1: score, 2: [F.tanh(z) for z in score]}
+    products = rows.join(scales, by).groupBy(*by).agg(F.count("*").alias("n"), *[
+        F.sum(z[i] * z[j]).alias(f"c{kind}_{i}_{j}") for kind, z in kinds.items() for i, j in pairs])
+
+    def related(kind: int, i: int, j: int) -> Column:
+        if i == j or kind == 0:
+            return F.lit(float(i == j))
+        return F.col(f"c{kind}_{i}_{j}") / (F.sqrt(F.col(f"c{kind}_{i}_{i}") * F.col(f"c{kind}_{j}_{j}")) + 1e-9)
+
+    known = stored(products.join(scales, by), "outlier-scales")
+    starts = [known.select(*by, F.lit(kind).alias("start"), "n", *[(F.col("n") * F.col(f"m_{i}")).alias(f"s_{i}") for i in size], *[
+        (F.col("n") * (F.col(f"m_{i}") * F.col(f"m_{j}") + F.col(f"w_{i}") * F.col(f"w_{j}") * related(kind, i, j))).alias(f"p_{i}_{j}")
+        for i, j in pairs]) for kind in (0, *kinds)]
+    return factored(reduce(DataFrame.unionByName, starts), by, parts)
+
+
+def refitted(rows: DataFrame, estimates: DataFrame, by: list[str], parts: list[str]) -> DataFrame:
+    """Every estimate fitted anew on the share ``CORE`` of its group's rows that lie closest to it."""
+    near = rows.join(estimates, by).withColumn("ring", F.ceil(F.log2(distance(parts) + 2.0 ** -10) * FINENESS).cast("int"))
+    size, own = range(len(parts)), [*by, "start"]
+    rings = near.groupBy(*own, "ring").agg(
+        F.count("*").alias("n"), *[F.sum(parts[i]).alias(f"s_{i}") for i in size],
+        *[F.sum(F.col(parts[i]) * F.col(parts[j])).alias(f"p_{i}_{j}") for i in size for j in range(i + 1)])
+    group = W.partitionBy(*own)
+    inside = F.coalesce(F.sum("n").over(group.orderBy("ring").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    # All starts of a group rest on the same weight of rows, which makes their determinants comparable.
+    core = rings.withColumn("share", F.least(F.lit(1.0), (CORE * F.sum("n").over(group) - inside) / F.col("n"))).filter("share > 0")
+    sums = core.groupBy(*own).agg(*[F.sum(F.col(c) * F.col("share")).alias(c) for c in rings.columns if c not in (*own, "ring")])
+    return stored(factored(sums, by, parts), "outlier-estimates")
+
+
+def least_determinant(estimates: DataFrame, by: list[str], parts: list[str]) -> DataFrame:
+    """The estimate of each group whose covariance has the least determinant; the first of equal ones."""
+    size = reduce(Column.__add__, [F.log(f"l_{i}_{i}") for i in range(len(parts))])
+    rest = [c for c in estimates.columns if c not in by]
+    return estimates.groupBy(*by).agg(F.min_by(F.struct(*rest), F.struct(size, F.col("start"))).alias("best")).select(*by, "best.*").withColumn("start", F.lit(0))
 
 
 def with_distances(rows: DataFrame, by: list[str], parts: list[str]) -> DataFrame:
     """Add ``distance`` to ``rows``, whose columns ``by`` hold no nulls."""
-    estimate = stored(first_estimate(rows, by, parts), "outlier-estimate")
-    for _ in range(STEPS):
-        near = rows.join(estimate, by).withColumn("ring", F.ceil(F.log2(distance(parts) + 2.0 ** -10) * FINENESS).cast("int"))
-        size = range(len(parts))
-        rings = near.groupBy(*by, "ring").agg(
-            F.count("*").alias("n"), *[F.sum(parts[i]).alias(f"s_{i}") for i in size],
-            *[F.sum(F.col(parts[i]) * F.col(parts[j])).alias(f"p_{i}_{j}") for i in size for j in range(i + 1)])
-        group = W.partitionBy(*by)
-        inside = F.coalesce(F.sum("n").over(group.orderBy("ring").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-        core = rings.withColumn("core", inside < CORE * F.sum("n").over(group)).filter("core").drop("core", "ring")
-        sums = core.groupBy(*by).agg(*[F.sum(c).alias(c) for c in core.columns if c not in by])
-        estimate = stored(factored(sums, by, parts), "outlier-estimate")
-    return rows.join(estimate, by).withColumn("distance", distance(parts)).drop(*[c for c in estimate.columns if c not in by])
+    estimates = stored(first_estimates(rows, by, parts), "outlier-estimates")
+    for _ in range(TRIAL_STEPS):
+        estimates = refitted(rows, estimates, by, parts)
+    estimates = stored(least_determinant(estimates, by, parts), "outlier-estimates")
+    for _ in range(LAST_STEPS):
+        estimates = refitted(rows, estimates, by, parts)
+    return rows.join(estimates, by).withColumn("distance", distance(parts)).drop(*[c for c in estimates.columns if c not in by])
 
 
 def quality_verdicts(docs: DataFrame, key: str = "doc_id", least_words: int = 50, most_repeats: int = 50) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roverwx.llm.chat import CLOSE, OPEN, chat_windows, conversation_digests, turn_tokens, turns_of
 from roverwx.llm.lm_scoring import END, Lexicon, LogBilinear, Scorer, Trainer, scored, tokens
-from roverwx.llm.quality_rules import quality_verdicts, text_statistics
+from roverwx.llm.quality_rules import CORE, CORE_FACTOR, CUTOFF, LEAST_SPREAD, quality_verdicts, text_statistics, with_distances
 
 
 def test_conversations_read_back(spark):
@@ -78,6 +78,39 @@ def test_outliers_are_rejected_in_every_group(spark):
     assert quality_verdicts(empty).count() == 0
 
 
+def test_distances_match_a_search_from_many_starts(spark):
+    """Correlated rows with a fifth of them off the common line, which no component shows alone."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    parts = list(LEAST_SPREAD)
+    rows = rng.normal(size=(600, 5)) @ rng.normal(size=(5, 5)) * 2
+    rows[:, 1] = 3 * rows[:, 0] + rng.normal(size=600) / 10
+    rows[:120, 1] = -3 * rows[:120, 0] + 4
+    floor = np.diag([v * v for v in LEAST_SPREAD.values()])
+
+    def fit(core: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return core.mean(0), np.cov(core.T, bias=True) * CORE_FACTOR + floor
+
+    def distances(centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        away = rows - centre
+        return (away @ np.linalg.inv(spread) * away).sum(1)
+
+    best = None
+    for _ in range(100):
+        centre, spread = fit(rows[rng.choice(600, 8, replace=False)])
+        for _ in range(30):
+            centre, spread = fit(rows[np.argsort(distances(centre, spread))[:int(CORE * 600)]])
+        if best is None or np.linalg.det(spread) < np.linalg.det(best[1]):
+            best = centre, spread
+    want = distances(*best)
+    table = spark.createDataFrame([(i, "g", *map(float, row)) for i, row in enumerate(rows)], ["i", "by", *parts])
+    got = np.array([r.distance for r in with_distances(table, ["by"], parts).orderBy("i").collect()])
+    assert np.mean((got < CUTOFF) == (want < CUTOFF)) > 0.99
+    assert np.median(np.abs(got / want - 1)) < 0.1
+    assert (got[:120] >= CUTOFF).sum() > 60 and (got[120:] >= CUTOFF).sum() == 0
+
+
 def test_scores(spark):
     """Order matters to the model and not to the counts, so held-out texts in order score better than by counts."""
     rng = random.Random(9)
