@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from roverwx.plans import consolidate as cons
 from roverwx.plans import optimize as opt
+from roverwx.session import stored
 from roverwx.sources import archive_csv
 
 LISTING_COLUMNS = ["file_id", "path", "dir", "file_name", "bytes", "modified_at", "header"]
@@ -141,7 +142,7 @@ class FolderIngest:
             dirs = batch.select("dir").distinct()
             touched = arrived.join(dirs, "dir", "left_semi")
             last = touched.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
-            files = touched.join(last, ["path", "batch_id"], "left_semi").drop("batch_id")
+            files = stored(touched.join(last, ["path", "batch_id"], "left_semi").drop("batch_id"), "touched-files")
             result = self.consolidate(files, self.read_raw(files))
             rows = self.clean(result.rows, keep=["dir"])
             rows.write.mode("overwrite").parquet(f"{self.state}/table/batch_id={batch_id}")
