nearest_air_temperature: look up the following reading in one pass

Symptom: CPU time grew with the square of the record's length and of the rows in an hour.
Evidence: On 4.6 million derived rows, 396 of 465 task CPU seconds went into two windows whose frames reach to the end; Spark works such a frame out anew for every row.
Fix: The next reading now comes from lead, and the hours around from lag and lead, ignoring nulls, with the same sort and shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 429 s, shuffle 1.37 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 91 -> 10 s, peak JVM execution memory of a task 277 -> 268 MB; at 6 GB of input CPU 8090 -> 1352 s, shuffle 7.84 -> 7.05 GB, spill 0.12 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 810 -> 20 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 1228 -> 446 s, shuffle 1.37 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 85 -> 9 s, peak JVM execution memory of a task 277 -> 268 MB.

@@ -148,16 +148,14 @@ def nearest_air_temperature(derived: DataFrame, calibrated: DataFrame) -> DataFr
     readings = calibrated.select(as_double("SCLK").alias("clock"), kelvin_to_celsius("ATS_LOCAL_TEMP1").alias("temp")).dropna().groupBy(
         "clock").agg(F.min("temp").alias("temp"))
     clocks = derived.select(as_double("SCLK").alias("clock")).dropna().distinct()
-    line = clocks.withColumn("asked", F.lit(True)).join(readings, "clock", "full").withColumn("hour", F.floor(F.col("clock") / HOUR))
-    read = F.when(F.col("temp").isNotNull(), F.struct("clock", "temp"))
-    in_hour = Window.partitionBy("hour").orderBy("clock")
+    line = clocks.withColumn("asked", F.lit(True)).join(readings, "clock", "full").select(
+        "clock", "asked", F.floor(F.col("clock") / HOUR).alias("hour"), F.when(F.col("temp").isNotNull(), F.struct("clock", "temp")).alias("read"))
+    # lead takes one pass over the rows; a frame up to the end would be worked out anew for every row.
     near = line.withColumns({
-        "before": F.last(read, ignorenulls=True).over(in_hour.rowsBetween(Window.unboundedPreceding, 0)),
-        "after": F.first(read, ignorenulls=True).over(in_hour.rowsBetween(0, Window.unboundedFollowing))})
-    hours = line.groupBy("hour").agg(F.min(read).alias("first"), F.max(read).alias("last"))
-    all_hours = Window.orderBy("hour")
-    hours = hours.select("hour", F.last("last", ignorenulls=True).over(all_hours.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-                         F.first("first", ignorenulls=True).over(all_hours.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+        "before": F.last("read", ignorenulls=True).over(Window.partitionBy("hour").orderBy("clock").rowsBetween(Window.unboundedPreceding, 0)),
+        "after": F.expr("lead(read) IGNORE NULLS OVER (PARTITION BY hour ORDER BY clock)")})
+    hours = line.groupBy("hour").agg(F.min("read").alias("first"), F.max("read").alias("last")).select(
+        "hour", F.expr("lag(last) IGNORE NULLS OVER (ORDER BY hour)").alias("earlier"), F.expr("lead(first) IGNORE NULLS OVER (ORDER BY hour)").alias("later"))
     before, after = F.coalesce("before", "earlier"), F.coalesce("after", "later")
     nearer = F.when(before.isNull() | (after["clock"] - F.col("clock") < F.col("clock") - before["clock"]), after).otherwise(before)
     found = near.where("asked").join(hours, "hour").select(F.col("clock").alias("_clock"), nearer.alias("_near"))

@@ -78,6 +78,15 @@ def test_nearest_air_temperature(spark):
     assert {r.temp_c for r in weather.nearest_air_temperature(derived, calibrated.limit(0)).collect()} == {None}
 
 
+def test_nearest_air_temperature_takes_one_pass_over_the_hours(spark):
+    derived = spark.createDataFrame([(3600.0 * h, h) for h in (0, 1, 2, 7, 9)] + [(3600.0 * 7, 7)], "SCLK double, sol int")
+    calibrated = spark.createDataFrame([(3600.0 * 2 + 5, 210.0), (3600.0 * 8 - 5, 220.0), (3600.0 * 8, None)], "SCLK double, ATS_LOCAL_TEMP1 double")
+    found = weather.nearest_air_temperature(derived, calibrated)
+    assert sorted((r.sol, r.seconds_apart) for r in found.collect()) == [(0, 7205.0), (1, 3605.0), (2, 5.0), (7, 3595.0), (7, 3595.0), (9, 3605.0)]
+    # Spark works a frame that ends with the partition out anew for each row.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_year_fit(spark):
     wave = lambda s: 750 + 30 * math.cos(2 * math.pi * s / 668) - 12 * math.sin(4 * math.pi * s / 668)
     rows = [(s, wave(s) + (9 if s == 800 else 0)) for s in range(0, 1500, 40)] + [(-1, 5.0), (3, 9000.0), (40, None), (40, NAN)]
