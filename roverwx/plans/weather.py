nearest_air_temperature: gather clocks and readings in one aggregation

Symptom: Clocks and readings were shuffled and joined twice before the nearest reading was looked up.
Evidence: The plan had the outer join of clocks and readings once for the rows and once for the hours around them, each with shuffles and sorts of its own: 13 exchanges and 10 sorts in all.
Fix: Clocks and readings are grouped by clock in one aggregation whose shuffle both uses share; the first and last reading of an hour are found by hash aggregation instead of sorting.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 429 s, shuffle 1.37 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 91 -> 10 s, peak JVM execution memory of a task 277 -> 268 MB; at 6 GB of input CPU 8090 -> 1352 s, shuffle 7.84 -> 7.05 GB, spill 0.12 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 810 -> 20 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 1228 -> 446 s, shuffle 1.37 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 85 -> 9 s, peak JVM execution memory of a task 277 -> 268 MB.

@@ -145,20 +145,26 @@ def nearest_air_temperature(derived: DataFrame, calibrated: DataFrame) -> DataFr
     Only distinct clocks are compared.  The last reading before and the first
     after a clock come from its hour, or else from the nearest hour with readings.
     """
-    readings = calibrated.select(as_double("SCLK").alias("clock"), kelvin_to_celsius("ATS_LOCAL_TEMP1").alias("temp")).dropna().groupBy(
-        "clock").agg(F.min("temp").alias("temp"))
-    clocks = derived.select(as_double("SCLK").alias("clock")).dropna().distinct()
-    line = clocks.withColumn("asked", F.lit(True)).join(readings, "clock", "full").select(
-        "clock", "asked", F.floor(F.col("clock") / HOUR).alias("hour"), F.when(F.col("temp").isNotNull(), F.struct("clock", "temp")).alias("read"))
+    def reading(clock: Column, temp: Column) -> Column:
+        return F.when(clock.isNotNull(), F.struct(clock.alias("clock"), temp.alias("temp")))
+
+    clocks = derived.select(as_double("SCLK").alias("clock"), F.lit(None).cast("double").alias("temp"), F.lit(True).alias("asked"))
+    readings = calibrated.select(as_double("SCLK").alias("clock"), kelvin_to_celsius("ATS_LOCAL_TEMP1").alias("temp"), F.lit(False).alias("asked"))
+    line = clocks.union(readings.where(F.col("temp").isNotNull())).where(F.col("clock").isNotNull()).groupBy("clock").agg(
+        F.min("temp").alias("temp"), F.max("asked").alias("asked")).withColumn("hour", F.floor(F.col("clock") / HOUR))
+    temp, read_at = F.col("temp"), F.when(F.col("temp").isNotNull(), F.col("clock"))
     # lead takes one pass over the rows; a frame up to the end would be worked out anew for every row.
-    near = line.withColumns({
+    near = line.withColumn("read", reading(read_at, temp)).withColumns({
         "before": F.last("read", ignorenulls=True).over(Window.partitionBy("hour").orderBy("clock").rowsBetween(Window.unboundedPreceding, 0)),
         "after": F.expr("lead(read) IGNORE NULLS OVER (PARTITION BY hour ORDER BY clock)")})
-    hours = line.groupBy("hour").agg(F.min("read").alias("first"), F.max("read").alias("last")).select(
-        "hour", F.expr("lag(last) IGNORE NULLS OVER (ORDER BY hour)").alias("earlier"), F.expr("lead(first) IGNORE NULLS OVER (ORDER BY hour)").alias("later"))
+    # With "asked" and a left join, hours read the same columns and rows of the line as its windows, so it is shuffled once for both.
+    hours = line.groupBy("hour").agg(reading(F.min(read_at), F.min_by(temp, read_at)).alias("first"),
+                                     reading(F.max(read_at), F.max_by(temp, read_at)).alias("last"), F.max("asked").alias("wanted"))
+    hours = hours.select("hour", "wanted", F.expr("lag(last) IGNORE NULLS OVER (ORDER BY hour)").alias("earlier"),
+                         F.expr("lead(first) IGNORE NULLS OVER (ORDER BY hour)").alias("later")).where("wanted")
     before, after = F.coalesce("before", "earlier"), F.coalesce("after", "later")
     nearer = F.when(before.isNull() | (after["clock"] - F.col("clock") < F.col("clock") - before["clock"]), after).otherwise(before)
-    found = near.where("asked").join(hours, "hour").select(F.col("clock").alias("_clock"), nearer.alias("_near"))
+    found = near.where("asked").join(hours, "hour", "left").select(F.col("clock").alias("_clock"), nearer.alias("_near"))
     joined = derived.join(found, as_double("SCLK") == F.col("_clock"), "left")
     return joined.select(*derived.columns, F.col("_near.temp").alias("temp_c"), F.col("_near.clock").alias("temp_sclk"),
                          F.abs(F.col("_near.clock") - F.col("_clock")).alias("seconds_apart"))

@@ -83,8 +83,11 @@ def test_nearest_air_temperature_takes_one_pass_over_the_hours(spark):
     calibrated = spark.createDataFrame([(3600.0 * 2 + 5, 210.0), (3600.0 * 8 - 5, 220.0), (3600.0 * 8, None)], "SCLK double, ATS_LOCAL_TEMP1 double")
     found = weather.nearest_air_temperature(derived, calibrated)
     assert sorted((r.sol, r.seconds_apart) for r in found.collect()) == [(0, 7205.0), (1, 3605.0), (2, 5.0), (7, 3595.0), (7, 3595.0), (9, 3605.0)]
+    plan, run = found._jdf.queryExecution().optimizedPlan().toString(), found._jdf.queryExecution().executedPlan().toString()
     # Spark works a frame that ends with the partition out anew for each row.
-    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedfollowing" not in plan.lower()
+    # Clocks and readings are brought together without a join, once for the rows and the hours around them.
+    assert plan.count("Join ") == 2 and "ReusedExchange" in run
 
 
 def test_year_fit(spark):
