pressure_drops: surroundings from totals that only grow

Symptom: CPU time grew with the number of ticks in ten minutes times the number of ticks.
Evidence: The mean of the surroundings was a frame that slides along with the ticks, which Spark adds up anew for each tick; with one tick a second that is 600 additions a tick.
Fix: A tick's surroundings are now a difference of running totals, kept as whole parts of a pascal so that earlier ticks leave no rounding in it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 459 -> 193 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2028 -> 460 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 181 -> 15 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 460 -> 199 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -20,6 +20,8 @@ from roverwx.operators.seasons import label_seasons
 from roverwx.plans.reports import daily_mean
 
 HOUR = 3600.0
+# Of a pascal: single-precision readings from 0.01 pascal on are whole numbers of them.
+PARTS = 2.0**30
 
 
 def _below(name: str, limit: float) -> Column:
@@ -129,7 +131,16 @@ def pressure_drops(derived: DataFrame, depth: float = 5.0, around: int = 300, st
     hour, into, reach = F.floor(F.col("clock") / HOUR), F.col("clock") - HOUR * F.floor(F.col("clock") / HOUR), around + step
     copies = F.array_compact(F.array(hour, F.when(into <= reach, hour - 1), F.when(into >= HOUR - reach, hour + 1)))
     in_hour = Window.partitionBy("sol", "hour").orderBy("clock")
-    seen = ticks.withColumn("hour", F.explode(copies)).withColumn("below", F.avg("pressure").over(in_hour.rangeBetween(-around, around)) - F.col("pressure"))
+
+    def surrounding(total: Column) -> Column:
+        within = lambda start, end: F.coalesce(total.over(in_hour.rangeBetween(start, end)), F.lit(0))
+        return within(Window.unboundedPreceding, around) - within(Window.unboundedPreceding, -around) + within(-around, -around)
+
+    # Spark works a sliding frame out anew for every tick, so surroundings are differences of totals that only grow.
+    # Totals of whole parts of a pascal have no rounding that ticks further back could leave in a difference.
+    # The parts are made after the shuffle, which needs not carry them.
+    seen = ticks.withColumn("hour", F.explode(copies)).repartition("sol", "hour").withColumn("parts", F.rint(F.col("pressure") * PARTS).cast("long"))
+    seen = seen.withColumn("below", surrounding(F.sum("parts")) / surrounding(F.count("parts")) / PARTS - F.col("pressure"))
     low = F.col("below") > depth
     follows = F.lag(low).over(in_hour) & (F.col("clock") - F.lag("clock").over(in_hour) <= step)
     lows = seen.withColumn("opens", ~F.coalesce(follows, F.lit(False))).where(low & (F.col("hour") == hour))

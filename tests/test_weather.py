@@ -60,6 +60,15 @@ def test_pressure_drops(spark):
     assert {(r.sol, r.drop_start, r.drop_end, r.n_ticks) for r in got} == want and len(want) > 20
 
 
+def test_pressure_drops_total_their_surroundings_exactly(spark):
+    # The third of a pascal at clock 0 must not reach the ticks at 1000, one of which lies exactly 5 below their mean.
+    rows = [(1, 0.0, 700.0), (1, 0.0, 701.0), (1, 0.0, 701.0), (1, 1000.0, 700.0), (1, 1300.0, 710.0), (1, 2000.0, 700.0), (1, 2300.0, 710.5), (1, 2301.0, 900.0)]
+    found = weather.pressure_drops(spark.createDataFrame(rows, "sol smallint, SCLK double, PRESSURE float"))
+    assert [(r.drop_start, r.depth) for r in found.collect() if r.drop_start < 2300] == [(2000.0, 5.25)]
+    # Spark works a frame that slides along with the ticks out anew for each of them.
+    assert "RangeFrame, -300.0, 300.0" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_nearest_air_temperature(spark):
     rng = random.Random(3)
     clocks = [float(rng.randrange(0, 40_000)) for _ in range(120)] + [None, NAN, 500_000.0]
