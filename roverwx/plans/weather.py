pressure_drops: copy ticks to neighbouring hours without a lambda

Symptom: Copying ticks to the hours next to theirs took more CPU than grouping them.
Evidence: Spark takes missing hours out of each tick's array with a lambda function, which it cannot compile.
Fix: The array keeps its missing hours, and their rows are filtered out once it is exploded.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 459 -> 193 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2028 -> 460 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 181 -> 15 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 460 -> 199 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -129,7 +129,7 @@ def pressure_drops(derived: DataFrame, depth: float = 5.0, around: int = 300, st
         F.col("sol").cast("int").alias("sol"), F.col("SCLK").alias("clock")).agg(F.avg(pressure).alias("pressure"))
     # A tick also joins the next hour's rows where it can matter there: to a tick's surroundings or those of the tick before.
     hour, into, reach = F.floor(F.col("clock") / HOUR), F.col("clock") - HOUR * F.floor(F.col("clock") / HOUR), around + step
-    copies = F.array_compact(F.array(hour, F.when(into <= reach, hour - 1), F.when(into >= HOUR - reach, hour + 1)))
+    copies = F.array(hour, F.when(into <= reach, hour - 1), F.when(into >= HOUR - reach, hour + 1))
     in_hour = Window.partitionBy("sol", "hour").orderBy("clock")
 
     def surrounding(total: Column) -> Column:
@@ -139,7 +139,7 @@ def pressure_drops(derived: DataFrame, depth: float = 5.0, around: int = 300, st
     # Spark works a sliding frame out anew for every tick, so surroundings are differences of totals that only grow.
     # Totals of whole parts of a pascal have no rounding that ticks further back could leave in a difference.
     # The parts are made after the shuffle, which needs not carry them.
-    seen = ticks.withColumn("hour", F.explode(copies)).repartition("sol", "hour").withColumn("parts", F.rint(F.col("pressure") * PARTS).cast("long"))
+    seen = ticks.withColumn("hour", F.explode(copies)).where("hour IS NOT NULL").repartition("sol", "hour").withColumn("parts", F.rint(F.col("pressure") * PARTS).cast("long"))
     seen = seen.withColumn("below", surrounding(F.sum("parts")) / surrounding(F.count("parts")) / PARTS - F.col("pressure"))
     low = F.col("below") > depth
     follows = F.lag(low).over(in_hour) & (F.col("clock") - F.lag("clock").over(in_hour) <= step)
