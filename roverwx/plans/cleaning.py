clean_observations: find all rows removed before ranking in one scan

Symptom: The derived table was read three times for one cleaned table and its quarantine.
Evidence: The quarantine had one scan for rows without a clock and another for implausible pressures, though a row can have only one of these reasons.
Fix: One scan gives each such row its reason.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 618 s, shuffle 3.59 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2963 -> 2037 s, shuffle 20.62 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 20.78 -> 18.07 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 859 -> 616 s, shuffle 3.63 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -56,12 +56,14 @@ def quarantined(name: str, df: DataFrame, ranked: DataFrame, limit: float = D.PR
     Rows go for ``no_clock`` or as ``repeated_tick``; of rows with an
     ``implausible_pressure`` only that value goes.
     """
-    row = F.to_json(F.struct(*df.columns)).alias("row")
-    record = lambda rows, reason, n: rows.select(F.lit(name).alias("table_name"), *TICK, F.lit(reason).alias("reason"), row, n.cast("long").alias("n"))
-    gone = record(df.where(F.col("SCLK").isNull() | F.isnan("SCLK")), "no_clock", F.lit(1))
-    spare = F.col("_n") - (F.col("_rank") == 1).cast("int")
-    gone = gone.union(record(ranked.where(spare > 0), "repeated_tick", spare))
+    timed = F.col("SCLK").isNotNull() & ~F.isnan("SCLK")
+    reason = F.when(~timed, F.lit("no_clock"))
     if "PRESSURE" in df.columns:
-        timed = df.where(F.col("SCLK").isNotNull() & ~F.isnan("SCLK") & ~F.isnan("PRESSURE") & ~_plausible(df, limit))
-        gone = gone.union(record(timed, "implausible_pressure", F.lit(1)))
-    return gone
+        reason = reason.when(~F.isnan("PRESSURE") & ~_plausible(df, limit), F.lit("implausible_pressure"))
+    spare = F.col("_n") - (F.col("_rank") == 1).cast("int")
+
+    def record(rows: DataFrame, n: Column) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), *TICK, "reason", F.to_json(F.struct(*df.columns)).alias("row"), n.cast("long").alias("n"))
+
+    gone = record(df.withColumn("reason", reason).where("reason IS NOT NULL"), F.lit(1))
+    return gone.union(record(ranked.where(spare > 0).withColumn("reason", F.lit("repeated_tick")), spare))

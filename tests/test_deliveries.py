@@ -93,6 +93,16 @@ def test_removed_rows_and_values_are_kept_aside(spark):
     assert gone == {("implausible_pressure", 1, 2.0), ("no_clock", 1, 1.0), ("repeated_tick", 1, 1.0), ("repeated_tick", 1, None)}
 
 
+def test_removed_rows_are_read_once(spark, scratch):
+    # Rows without a clock keep that reason whatever their pressure, and repeated ones are recorded one by one.
+    rows = [(1, None, 9e9), (1, None, 9e9), (1, float("nan"), None), (2, 5.0, float("nan")), (2, 6.0, None), (2, 7.0, 0.0), (2, 7.0, 0.0)]
+    spark.createDataFrame(rows, "sol smallint, SCLK double, PRESSURE float").write.parquet(f"{scratch}/rows")
+    spark.createDataFrame(rows[:0], "sol smallint, SCLK double, PRESSURE float, _n bigint, _rank int").write.parquet(f"{scratch}/ranked")
+    gone = cleaning.quarantined("derived", spark.read.parquet(f"{scratch}/rows"), spark.read.parquet(f"{scratch}/ranked"))
+    assert Counter((r.reason, r.n) for r in gone.collect()) == {("no_clock", 1): 3, ("implausible_pressure", 1): 2}
+    assert gone._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 2
+
+
 RUN = """
 import sys
 from roverwx import jobs
