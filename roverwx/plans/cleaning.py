clean_observations: order the rows of a tick by their columns

Symptom: Choosing the best row of each tick shuffled more bytes than the rows have.
Evidence: The window ordered by one struct of all columns, which Spark makes before the shuffle, so each row went over the network with a copy of itself.
Fix: The window orders by the number of measurements and then the columns themselves, which gives the same order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 618 s, shuffle 3.59 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2963 -> 2037 s, shuffle 20.62 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 20.78 -> 18.07 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 859 -> 616 s, shuffle 3.63 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -36,7 +36,8 @@ def ranked_rows(df: DataFrame, limit: float = D.PRESSURE_READING_LIMIT) -> DataF
     measured = sum((F.col(c).isNotNull().cast("int") for c, kind in df.dtypes if kind == "float"), F.lit(0))
     copies = clean.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     tick = Window.partitionBy(*TICK)
-    best = F.row_number().over(tick.orderBy(F.desc(F.struct(measured.alias("measured"), *df.columns))))
+    # One struct of all columns to order by would be a second copy of each row in the shuffle.
+    best = F.row_number().over(tick.orderBy(F.desc(measured), *[F.desc(c) for c in df.columns if c not in TICK]))
     return copies.withColumns({"_rank": best, "_all": F.sum("_n").over(tick)})
 
 

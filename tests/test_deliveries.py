@@ -89,6 +89,8 @@ def test_removed_rows_and_values_are_kept_aside(spark):
     ranked = cleaning.ranked_rows(df)
     kept = {tuple(r) for r in ranked.where("_rank = 1").select("SCLK", "PRESSURE", "HORIZONTAL_WIND_SPEED", "_all").collect()}
     assert kept == {(5.0, 700.0, 1.0, 3), (6.0, None, 2.0, 1), (7.0, None, None, 1)}
+    # Rows are ordered by their columns, without a copy of themselves to order by.
+    assert "struct(" not in ranked._jdf.queryExecution().optimizedPlan().toString()
     gone = {(r.reason, r.n, json.loads(r.row).get("HORIZONTAL_WIND_SPEED")) for r in cleaning.quarantined("derived", df, ranked).collect()}
     assert gone == {("implausible_pressure", 1, 2.0), ("no_clock", 1, 1.0), ("repeated_tick", 1, 1.0), ("repeated_tick", 1, None)}
 
